@@ -7,7 +7,6 @@ them, so no full sort of the detection table is needed.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from costlens import config
 from costlens.functions.columns import day_number, ratio, trim_zeros
 from costlens.operators.detection import SERIES, series_window
+from costlens.operators.subjects import restrict
 
 
 def is_anomalous(z: str = "map_spread_z", k: float = config.Z_LIMIT) -> Column:
@@ -62,13 +62,10 @@ def systemic_candidates(
     )
 
 
-def site_breakdown(detected: DataFrame, org: str, article: str, day: dt.date) -> DataFrame:
-    """Anomalous sites of one org, article and day: stock, mean z and impact."""
+def site_breakdown(detected: DataFrame, subject: DataFrame) -> DataFrame:
+    """Anomalous sites of the subject's org, article and day: stock, mean z and impact."""
     return (
-        detected.filter(
-            (F.col("org") == org) & (F.col("article") == article) & (F.col("day") == F.lit(day))
-            & is_anomalous()
-        )
+        restrict(detected.filter(is_anomalous()), subject, ["org", "article", "day"])
         .groupBy("site")
         .agg(
             F.sum("qty").alias("qty"),
@@ -101,11 +98,11 @@ def ranked_ends(breakdown: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def signed_breadth(detected: DataFrame, org: str, article: str) -> DataFrame:
-    """Per day: sites above minus sites below their peers, and total impact."""
+def signed_breadth(detected: DataFrame, subject: DataFrame) -> DataFrame:
+    """Per day: sites above minus sites below their peers, and total impact, for one org and article."""
     z = F.col("map_spread_z")
     return (
-        detected.filter((F.col("org") == org) & (F.col("article") == article))
+        restrict(detected, subject, ["org", "article"])
         .groupBy("day", "description")
         .agg(
             (count_if(z > config.Z_LIMIT) - count_if(z < -config.Z_LIMIT)).alias("breadth"),
@@ -114,12 +111,12 @@ def signed_breadth(detected: DataFrame, org: str, article: str) -> DataFrame:
     )
 
 
-def series_history(detected: DataFrame, site: str, article: str) -> DataFrame:
-    """One site's history of one article (zero-trimmed match) with an anomaly marker."""
+def series_history(detected: DataFrame, subject: DataFrame) -> DataFrame:
+    """The subject site's history of its article (zero-trimmed match) with an anomaly marker."""
+    keyed = detected.withColumn("_trimmed", trim_zeros("article"))
+    wanted = subject.select("site", trim_zeros("article").alias("_trimmed"))
     return (
-        detected.filter(
-            (F.col("site") == site) & (trim_zeros("article") == trim_zeros(F.lit(article)))
-        )
+        restrict(keyed, wanted, ["site", "_trimmed"])
         .select(
             "day", "org", "uom", "map", "peer_map", "map_spread", "spread_ma", "spread_std",
             "map_spread_z", "map_dollar_impact",
@@ -129,15 +126,18 @@ def series_history(detected: DataFrame, site: str, article: str) -> DataFrame:
     )
 
 
+def cost_jump(ratio_floor: float = 1.1) -> Column:
+    """Anomalous row whose cost rose above `ratio_floor` times the previous cost, on a selling article."""
+    rose = F.coalesce(ratio("map", "lag_map") > ratio_floor, F.lit(False))
+    return is_anomalous() & rose & F.coalesce(F.col("org_sales") > 0, F.lit(False))
+
+
 def top_cost_jumps(
-    detected: DataFrame, day: dt.date, ratio_floor: float = 1.1, n: int = 100
+    detected: DataFrame, subject: DataFrame, ratio_floor: float = 1.1, n: int = 100
 ) -> DataFrame:
-    """Largest peer-spread departures of a day where cost rose above a ratio on a selling article."""
-    rose = F.coalesce(ratio("map", "lag_map") > ratio_floor, F.lit(False))
+    """Largest peer-spread departures of the subject day where cost jumped on a selling article."""
     return (
-        detected.filter(
-            (F.col("day") == F.lit(day)) & is_anomalous() & rose & (F.col("org_sales") > 0)
-        )
+        restrict(detected.filter(cost_jump(ratio_floor)), subject, ["day"])
         .orderBy(F.desc(F.abs(F.col("map_dollar_impact"))), "org", "site", "article", "uom")
         .limit(n)
         .select("org", "site", "article", "uom", "map", "lag_map", "map_spread_z", "map_dollar_impact")

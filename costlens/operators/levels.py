@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costlens import config
 from costlens.functions.columns import error_probability, movement_impact
 from costlens.operators.review import anomalous_site_rows, once_per_series_day
+from costlens.operators.subjects import restrict
 
 
 def rolled_level_anomalies(detected: DataFrame, k: float = config.Z_LIMIT) -> DataFrame:
@@ -79,10 +80,10 @@ def posting_vs_movement(detected: DataFrame, postings: DataFrame) -> DataFrame:
     ).withColumn("gap", F.col("net_posting") - F.coalesce(F.col("movement_impact"), F.lit(0.0)))
 
 
-def level_history(detected: DataFrame, series_key: str) -> DataFrame:
-    """One series' scored history by day, then channel with NULL first."""
+def level_history(detected: DataFrame, subject: DataFrame) -> DataFrame:
+    """The subject series' scored history by day, then channel with NULL first."""
     return (
-        detected.filter(F.col("series_key") == series_key)
+        restrict(detected, subject, ["series_key"])
         .select(
             "day", "channel", "value", "qty", "map", "map_ma", "map_std", "map_z_score",
             "asp", "asp_z_score", "net_posting",

@@ -25,6 +25,7 @@ from costlens.functions.columns import (
     sign_label,
 )
 from costlens.operators.dims import article_flags, bounded_broadcast
+from costlens.operators.subjects import restrict
 
 
 def with_review_measures(df: DataFrame) -> DataFrame:
@@ -151,28 +152,32 @@ def facet_filter(
     return df
 
 
+def flagged_row(min_impact: float = config.REVIEW_MIN_IMPACT, k: float = config.Z_LIMIT) -> Column:
+    """A site row the drill-down flags: abs(z) >= k and abs(movement impact) >= min_impact."""
+    return (
+        (F.col("level") == "Site")
+        & (F.abs(F.col("map_z_score")) >= k)
+        & (F.abs(movement_impact()) >= min_impact)
+    )
+
+
 def article_drilldown(
     view: DataFrame,
-    org: str,
-    article: str,
-    day: dt.date,
+    subject: DataFrame,
     min_impact: float = config.REVIEW_MIN_IMPACT,
     k: float = config.Z_LIMIT,
 ) -> DataFrame:
-    """History of the article's flagged sites beside its other sites' pooled cost and price.
+    """History of the subject article's flagged sites beside its other sites' pooled figures.
 
-    Flagged sites have a row on `day` with abs(z) >= k and abs(impact) >=
-    `min_impact`.  The pooled figures cover every day of the other sites and
-    are scalar subqueries, so no row is paired with another.
+    `subject` holds one (org, article, day).  Flagged sites have a row on that
+    day with abs(z) >= k and abs(impact) >= `min_impact`.  The pooled cost and
+    price cover every day of the other sites and are scalar subqueries, so no
+    row is paired with another.
     """
-    rows = view.filter(
-        (F.col("level") == "Site") & (F.col("org") == org) & (F.col("article") == article)
-    )
-    flagged = rows.filter(
-        (F.col("day") == F.lit(day))
-        & (F.abs(F.col("map_z_score")) >= k)
-        & (F.abs(movement_impact()) >= min_impact)
-    ).select("site").distinct()
+    rows = restrict(view.filter(F.col("level") == "Site"), subject, ["org", "article"])
+    flagged = restrict(rows.filter(flagged_row(min_impact, k)), subject, ["day"]).select(
+        "site"
+    ).distinct()
     others = rows.join(flagged, "site", "left_anti")
     pooled = others.agg(
         F.avg("asp").alias("others_asp"),
@@ -197,9 +202,9 @@ def site_timeseries(drill: DataFrame) -> DataFrame:
     )
 
 
-def net_impact_by_site(drill: DataFrame, day: dt.date) -> DataFrame:
-    """Net movement impact per flagged site on the selected day."""
-    return drill.filter(F.col("day") == F.lit(day)).groupBy("site").agg(
+def net_impact_by_site(drill: DataFrame, subject: DataFrame) -> DataFrame:
+    """Net movement impact per flagged site on the subject day."""
+    return restrict(drill, subject, ["day"]).groupBy("site").agg(
         F.sum("movement_impact").alias("impact")
     )
 
@@ -213,13 +218,13 @@ HISTOGRAM_WIDTHS: dict[str, float] = {
 }
 
 
-def impact_histogram(drill: DataFrame, day: dt.date, measure: str = "movement_impact") -> DataFrame:
-    """Counts per fixed-width bin, sign and site of one measure on the selected day."""
+def impact_histogram(drill: DataFrame, subject: DataFrame, measure: str = "movement_impact") -> DataFrame:
+    """Counts per fixed-width bin, sign and site of one measure on the subject day."""
     width = HISTOGRAM_WIDTHS[measure]
     x = F.col(measure)
     sign = sign_label(x, "$0", ">$0", "<$0") if measure == "map_diff" else sign_label(x)
     return (
-        drill.filter((F.col("day") == F.lit(day)) & x.isNotNull())
+        restrict(drill.filter(x.isNotNull()), subject, ["day"])
         .groupBy(F.floor(x / width).cast("long").alias("bin"), sign.alias("sign"), "site")
         .agg(F.count(F.lit(1)).alias("count"))
     )

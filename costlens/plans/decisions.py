@@ -61,7 +61,8 @@ def decision_records(t: Tables) -> DataFrame:
         "resolution_description", "adjustment_description", "comment",
     )
     both = submitted.unionByName(stamped)
-    return both.select(F.to_json(F.struct(*both.columns)).alias("record"))
+    keep_nulls = {"ignoreNullFields": "false"}
+    return both.select(F.to_json(F.struct(*both.columns), keep_nulls).alias("record"))
 
 
 def record_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

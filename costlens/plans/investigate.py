@@ -1,7 +1,8 @@
 """Investigation jobs over the peer-spread run.
 
-The single-article reports take the org, article, site and day to look at as
-parameters; their defaults point at the article stocked at every site.
+The single-subject reports take the org, article, site or day to look at as
+parameters.  Left unset, they look at the busiest subject: the one with the
+most anomalous rows, ties to the smallest key.
 """
 
 from __future__ import annotations
@@ -10,15 +11,20 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlens.operators import investigate
+from costlens.operators import investigate, subjects
 from costlens.plans import build
 from costlens.sources.tables import Tables
 
-# Default subject of the single-article reports.
-FOCUS_ORG = "1005"
-FOCUS_ARTICLE = "100003"
-FOCUS_SITE = "0001"
-FOCUS_DAY = dt.date(2026, 8, 27)
+DAY_DDL = "day date"
+
+
+def detection_subject(
+    detected: DataFrame, keys: list[str], ddl: str, values: dict, cond=None
+) -> DataFrame:
+    """The report subject: the given values, else the busiest key among anomalous rows."""
+    if all(v is not None for v in values.values()):
+        return subjects.named(detected.sparkSession, values, ddl)
+    return subjects.busiest(detected, keys, investigate.is_anomalous() if cond is None else cond)
 
 
 def widespread_anomalies(spark: SparkSession, data_dir: str, min_impact: float = 10_000.0) -> DataFrame:
@@ -52,47 +58,73 @@ def systemic_candidates(
 def site_breakdown(
     spark: SparkSession,
     data_dir: str,
-    org: str = FOCUS_ORG,
-    article: str = FOCUS_ARTICLE,
-    day: dt.date = FOCUS_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
 ) -> DataFrame:
     """Anomalous sites of one org, article and day, largest stock first."""
-    df = investigate.site_breakdown(build.detected(Tables(spark, data_dir)), org, article, day)
+    det = build.detected(Tables(spark, data_dir))
+    subject = detection_subject(
+        det, ["org", "article", "day"], "org string, article string, day date",
+        {"org": org, "article": article, "day": day},
+    )
+    df = investigate.site_breakdown(det, subject)
     return df.orderBy(df["qty"].desc(), df["site"].asc())
 
 
 def ranked_site_ends(
     spark: SparkSession,
     data_dir: str,
-    org: str = FOCUS_ORG,
-    article: str = FOCUS_ARTICLE,
-    day: dt.date = FOCUS_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
     n: int = 5,
 ) -> DataFrame:
     """First and last n sites of the site breakdown."""
-    br = investigate.site_breakdown(build.detected(Tables(spark, data_dir)), org, article, day)
-    return investigate.ranked_ends(br, n)
+    det = build.detected(Tables(spark, data_dir))
+    subject = detection_subject(
+        det, ["org", "article", "day"], "org string, article string, day date",
+        {"org": org, "article": article, "day": day},
+    )
+    return investigate.ranked_ends(investigate.site_breakdown(det, subject), n)
 
 
 def signed_breadth(
-    spark: SparkSession, data_dir: str, org: str = FOCUS_ORG, article: str = FOCUS_ARTICLE
+    spark: SparkSession, data_dir: str, org: str | None = None, article: str | None = None
 ) -> DataFrame:
     """Daily balance of sites above versus below their peers, with total impact."""
-    return investigate.signed_breadth(build.detected(Tables(spark, data_dir)), org, article)
+    det = build.detected(Tables(spark, data_dir))
+    subject = detection_subject(
+        det, ["org", "article"], "org string, article string", {"org": org, "article": article}
+    )
+    return investigate.signed_breadth(det, subject)
 
 
 def series_history(
-    spark: SparkSession, data_dir: str, site: str = FOCUS_SITE, article: str = FOCUS_ARTICLE
+    spark: SparkSession, data_dir: str, site: str | None = None, article: str | None = None
 ) -> DataFrame:
     """One site's history of one article with an anomaly marker."""
-    return investigate.series_history(build.detected(Tables(spark, data_dir)), site, article)
+    det = build.detected(Tables(spark, data_dir))
+    subject = detection_subject(
+        det, ["site", "article"], "site string, article string", {"site": site, "article": article}
+    )
+    return investigate.series_history(det, subject)
 
 
 def top_cost_jumps(
-    spark: SparkSession, data_dir: str, day: dt.date = FOCUS_DAY, ratio: float = 1.1, n: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    day: dt.date | None = None,
+    ratio: float = 1.1,
+    n: int = 100,
 ) -> DataFrame:
-    """The day's largest departures where cost rose over a ratio on a selling article."""
-    return investigate.top_cost_jumps(build.detected(Tables(spark, data_dir)), day, ratio, n)
+    """The day's largest departures where cost rose over a ratio on a selling article.
+
+    Left unset, the day is the one with the most such jumps.
+    """
+    det = build.detected(Tables(spark, data_dir))
+    subject = detection_subject(det, ["day"], DAY_DDL, {"day": day}, investigate.cost_jump(ratio))
+    return investigate.top_cost_jumps(det, subject, ratio, n)
 
 
 def approx_anomalous_sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens import config
-from costlens.operators import review
+from costlens.operators import review, subjects
 from costlens.plans import build
 from costlens.sources.tables import Tables
 
-# Default subject of the drill-down: an org and article with flagged sites on
-# the default review day.
-DRILL_ORG = "1005"
-DRILL_ARTICLE = "100003"
 
 VIEW_COLUMNS = [
     "level", "series_key", "day", "org", "state", "site", "department", "category",
@@ -128,59 +124,84 @@ def single_value_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return review.single_value_attributes(build.queue(Tables(spark, data_dir)))
 
 
+def drill_subject(
+    view: DataFrame,
+    org: str | None,
+    article: str | None,
+    day: dt.date | None,
+    min_impact: float,
+) -> DataFrame:
+    """The drill-down subject: the given (org, article, day), else the one with most flagged sites."""
+    if org is not None and article is not None and day is not None:
+        return subjects.named(
+            view.sparkSession, {"org": org, "article": article, "day": day},
+            "org string, article string, day date",
+        )
+    return subjects.busiest(view, ["org", "article", "day"], review.flagged_row(min_impact))
+
+
 def drilldown(
     t: Tables,
-    org: str = DRILL_ORG,
-    article: str = DRILL_ARTICLE,
-    day: dt.date = config.REVIEW_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
     min_impact: float = config.REVIEW_MIN_IMPACT,
-) -> DataFrame:
-    return review.article_drilldown(build.view(t), org, article, day, min_impact)
+) -> tuple[DataFrame, DataFrame]:
+    """The drill-down rows and their subject."""
+    v = build.view(t)
+    subject = drill_subject(v, org, article, day, min_impact)
+    return review.article_drilldown(v, subject, min_impact), subject
 
 
 def article_drilldown(
     spark: SparkSession,
     data_dir: str,
-    org: str = DRILL_ORG,
-    article: str = DRILL_ARTICLE,
-    day: dt.date = config.REVIEW_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
     min_impact: float = config.REVIEW_MIN_IMPACT,
 ) -> DataFrame:
-    """History of an article's flagged sites beside its other sites' pooled cost and price."""
-    df = drilldown(Tables(spark, data_dir), org, article, day, min_impact)
+    """History of an article's flagged sites beside its other sites' pooled cost and price.
+
+    Left unset, the subject is the (org, article, day) with the most flagged
+    site rows, ties to the smallest key.
+    """
+    df, _ = drilldown(Tables(spark, data_dir), org, article, day, min_impact)
     return df.select(*DRILL_COLUMNS).orderBy("org", "site", "day")
 
 
 def site_timeseries(
     spark: SparkSession,
     data_dir: str,
-    org: str = DRILL_ORG,
-    article: str = DRILL_ARTICLE,
-    day: dt.date = config.REVIEW_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
 ) -> DataFrame:
     """Per site and day of the drill-down: cost, price, impact, postings, stock."""
-    return review.site_timeseries(drilldown(Tables(spark, data_dir), org, article, day))
+    df, _ = drilldown(Tables(spark, data_dir), org, article, day)
+    return review.site_timeseries(df)
 
 
 def net_impact_by_site(
     spark: SparkSession,
     data_dir: str,
-    org: str = DRILL_ORG,
-    article: str = DRILL_ARTICLE,
-    day: dt.date = config.REVIEW_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
 ) -> DataFrame:
     """Net movement impact per flagged site on the selected day."""
-    return review.net_impact_by_site(drilldown(Tables(spark, data_dir), org, article, day), day)
+    df, subject = drilldown(Tables(spark, data_dir), org, article, day)
+    return review.net_impact_by_site(df, subject)
 
 
 def impact_histogram(
     spark: SparkSession,
     data_dir: str,
     measure: str = "movement_impact",
-    org: str = DRILL_ORG,
-    article: str = DRILL_ARTICLE,
-    day: dt.date = config.REVIEW_DAY,
+    org: str | None = None,
+    article: str | None = None,
+    day: dt.date | None = None,
 ) -> DataFrame:
     """Histogram of one drill-down measure on the selected day, by sign and site."""
-    drill = drilldown(Tables(spark, data_dir), org, article, day)
-    return review.impact_histogram(drill, day, measure)
+    df, subject = drilldown(Tables(spark, data_dir), org, article, day)
+    return review.impact_histogram(df, subject, measure)

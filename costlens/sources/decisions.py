@@ -214,7 +214,10 @@ def record_field_types(records: DataFrame, record_col: str = "record") -> DataFr
     parsed = records.select(F.try_parse_json(F.col(record_col)).alias("_v")).filter(
         F.col("_v").isNotNull()
     )
-    fields = parsed.selectExpr("variant_explode(_v) as (pos, field, value)")
+    spark = records.sparkSession
+    fields = parsed.lateralJoin(spark.tvf.variant_explode(F.col("_v").outer())).select(
+        F.col("key").alias("field"), "value"
+    )
     is_null = F.col("value").isNull() | F.is_variant_null(F.col("value"))
     merged = fields.groupBy("field").agg(
         F.schema_of_variant_agg(F.when(~is_null, F.col("value"))).alias("variant_type"),
