@@ -95,6 +95,18 @@ def round_half_up(c: ColumnLike, places: int) -> Column:
     return F.floor(col(c) * scale + 0.5) / scale
 
 
+def snap(c: ColumnLike, places: int = 9) -> Column:
+    """Round to `places` decimals with one IEEE formula (floor(x * 10^p + 0.5) / 10^p).
+
+    Rolling statistics take snapped inputs: values that differ only in the
+    last bits of a double (a flat series) then have a standard deviation of
+    exactly 0 on any engine and any summation order, instead of rounding
+    noise that would score as a departure.
+    """
+    scale = float(10**places)
+    return F.floor(col(c) * scale + 0.5) / scale
+
+
 def relative_change(
     diff: ColumnLike = "map_diff", value: ColumnLike = "map", prev: ColumnLike = "lag_map"
 ) -> Column:

@@ -3,7 +3,9 @@
 The peer spread is cost minus leave-one-out peer cost.  Over each series
 (org, site, article, unit) a calendar-day frame of the last ``days`` days plus
 the day itself gives the spread's mean and sample standard deviation; the
-z-score measures how far today's spread sits from them.  All rolling frames
+z-score measures how far today's spread sits from them.  Statistics take the
+spread snapped to 1e-9, so a flat series has a standard deviation of exactly
+zero whatever the floating-point summation order.  All rolling frames
 and lags share one window specification, so Spark evaluates them in a single
 Window operator after one shuffle on the series key.
 """
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.functions.columns import day_number, lookup, three_state, zscore_null_std
+from costlens.functions.columns import day_number, lookup, snap, three_state, zscore_null_std
 
 SERIES = ["org", "site", "article", "uom"]
 
@@ -55,10 +57,10 @@ def detect_peer_spreads(
         "asp_spread": F.col("asp") - F.col("map"),
     })
     df = df.withColumns({
-        "spread_ma": F.avg("map_spread").over(frame),
-        "spread_std": F.stddev_samp("map_spread").over(frame),
-        "asp_spread_ma": F.avg("asp_spread").over(frame),
-        "asp_spread_std": F.stddev_samp("asp_spread").over(frame),
+        "spread_ma": F.avg(snap("map_spread")).over(frame),
+        "spread_std": F.stddev_samp(snap("map_spread")).over(frame),
+        "asp_spread_ma": F.avg(snap("asp_spread")).over(frame),
+        "asp_spread_std": F.stddev_samp(snap("asp_spread")).over(frame),
         "lag_map": F.lag("map").over(w),
         "lag_map_spread": F.lag("map_spread").over(w),
     })
@@ -121,8 +123,8 @@ def inclusive_spread(baseline: DataFrame, days: int = config.ROLLING_DAYS) -> Da
     frame = series_window().rangeBetween(-days, 0)
     df = baseline.withColumn("org_spread", F.col("map") - F.col("org_map"))
     df = df.withColumns({
-        "org_spread_ma": F.avg("org_spread").over(frame),
-        "org_spread_std": F.stddev_samp("org_spread").over(frame),
+        "org_spread_ma": F.avg(snap("org_spread")).over(frame),
+        "org_spread_std": F.stddev_samp(snap("org_spread")).over(frame),
     })
     return df.withColumn(
         "org_spread_z", zscore_null_std("org_spread", "org_spread_ma", "org_spread_std")

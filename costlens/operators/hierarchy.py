@@ -19,6 +19,7 @@ from costlens.functions.columns import (
     day_number,
     jittered,
     ratio,
+    snap,
     zscore_zero_std,
 )
 from costlens.operators.dims import (
@@ -166,18 +167,18 @@ def score_levels(
 
     The std is taken over jittered values, so a flat series keeps a spread of
     about ``rate`` of its level and tiny moves do not score high.  A missing
-    std scores 0.
+    std scores 0.  Statistics take values snapped to 1e-9 (see ``snap``).
     """
     w = Window.partitionBy("series_key").orderBy(day_number("day"))
     frame = w.rangeBetween(-days, 0)
     df = rolled.withColumns({
-        "_jmap": jittered("map", "series_key", "day", "map", seed, rate),
-        "_jasp": jittered("asp", "series_key", "day", "asp", seed, rate),
+        "_jmap": snap(jittered("map", "series_key", "day", "map", seed, rate)),
+        "_jasp": snap(jittered("asp", "series_key", "day", "asp", seed, rate)),
     })
     df = df.withColumns({
-        "map_ma": F.avg("map").over(frame),
+        "map_ma": F.avg(snap("map")).over(frame),
         "map_std": F.stddev_samp("_jmap").over(frame),
-        "asp_ma": F.avg("asp").over(frame),
+        "asp_ma": F.avg(snap("asp")).over(frame),
         "asp_std": F.stddev_samp("_jasp").over(frame),
         "lag_value": F.lag("value").over(w),
         "lag_qty": F.lag("qty").over(w),

@@ -102,8 +102,10 @@ def detection_ctes(start: str) -> str:
     return f"""{baseline_ctes(start)},
 d1 AS (SELECT *, "map" - peer_map AS map_spread, asp - "map" AS asp_spread FROM baseline),
 d2 AS (
-  SELECT *, avg(map_spread) OVER fr AS spread_ma, stddev_samp(map_spread) OVER fr AS spread_std,
-         avg(asp_spread) OVER fr AS asp_spread_ma, stddev_samp(asp_spread) OVER fr AS asp_spread_std,
+  SELECT *, avg(floor((map_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS spread_ma,
+         stddev_samp(floor((map_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS spread_std,
+         avg(floor((asp_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS asp_spread_ma,
+         stddev_samp(floor((asp_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS asp_spread_std,
          lag("map") OVER w AS lag_map, lag(map_spread) OVER w AS lag_map_spread
   FROM d1
   WINDOW w AS (PARTITION BY org, site, article, uom ORDER BY day),
@@ -133,6 +135,11 @@ detected AS (
   FROM d3)"""
 
 
+def snap(x: str) -> str:
+    """Round to 9 decimals with the same IEEE formula the jobs use."""
+    return f"floor(({x}) * 1000000000.0 + 0.5) / 1000000000.0"
+
+
 def jitter(col: str, measure: str) -> str:
     tag = f"series_key || ':' || strftime(day, '%Y-%m-%d') || ':{measure}:0'"
     return f"{col} * CASE WHEN substr(md5({tag}), 1, 1) < '8' THEN 1.005::DOUBLE ELSE 0.995::DOUBLE END"
@@ -187,10 +194,11 @@ rolled AS (
          value_d::DOUBLE AS value, qty_d::DOUBLE AS qty,
          value_d::DOUBLE / NULLIF(qty_d, 0)::DOUBLE AS "map", asp
   FROM labelled),
-jit AS (SELECT *, {jitter('"map"', 'map')} AS jmap, {jitter('asp', 'asp')} AS jasp FROM rolled),
+jit AS (SELECT *, {snap(jitter('"map"', 'map'))} AS jmap, {snap(jitter('asp', 'asp'))} AS jasp
+        FROM rolled),
 stats AS (
-  SELECT *, avg("map") OVER fr AS map_ma, stddev_samp(jmap) OVER fr AS map_std,
-         avg(asp) OVER fr AS asp_ma, stddev_samp(jasp) OVER fr AS asp_std,
+  SELECT *, avg({snap('"map"')}) OVER fr AS map_ma, stddev_samp(jmap) OVER fr AS map_std,
+         avg({snap('asp')}) OVER fr AS asp_ma, stddev_samp(jasp) OVER fr AS asp_std,
          lag(value) OVER w AS lag_value, lag(qty) OVER w AS lag_qty, lag("map") OVER w AS lag_map
   FROM jit
   WINDOW w AS (PARTITION BY series_key ORDER BY day),
@@ -440,7 +448,8 @@ INCLUSIVE_SPREAD = f"""WITH {baseline_ctes(PEER_START)},
 s AS (
   SELECT *, "map" - org_map AS org_spread FROM baseline),
 st AS (
-  SELECT *, avg(org_spread) OVER fr AS org_spread_ma, stddev_samp(org_spread) OVER fr AS org_spread_std
+  SELECT *, avg(floor((org_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS org_spread_ma,
+         stddev_samp(floor((org_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS org_spread_std
   FROM s WINDOW fr AS (PARTITION BY org, site, article, uom ORDER BY day
                        RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW))
 SELECT day, org, site, article, uom, org_spread, org_spread_ma, org_spread_std,
