@@ -80,9 +80,6 @@ ADJUSTMENTS: tuple[str, ...] = ("Adjustment Required", "No Adjustment Required",
 # Largest single JSON record accepted by the decision log (8 Mi characters).
 MAX_RECORD_CHARS = 8 * 1024 * 1024
 
-# A dimension is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 500_000
-
 
 def window_start(as_of: dt.date, lookback_days: int) -> dt.date:
     """First day of the reporting window [as_of - lookback, as_of]."""

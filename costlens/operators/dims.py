@@ -1,9 +1,11 @@
 """Dimension lookups: article master, hierarchy, site master and attributes.
 
-Dimensions are joined to much larger panels.  A dimension is broadcast only
-after a bounded count proves it small; a larger one is left to the planner,
-which shuffles it (or broadcasts it at run time when adaptive execution
-measures it small).
+Dimensions are joined to much larger panels without join hints: Spark
+broadcasts a side only when its size is below
+``spark.sql.autoBroadcastJoinThreshold`` (estimated from file statistics at
+planning time, or measured from the shuffle by adaptive execution) and
+sort-merge joins it otherwise, so a dimension that outgrows the threshold
+never has to fit in memory.
 """
 
 from __future__ import annotations
@@ -11,19 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens import config
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = config.BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark `df` for broadcast if it has at most `max_rows` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
-    large the table has grown.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def article_labels(articles: DataFrame) -> DataFrame:
     """Article key with description and sales unit; NULL labels become ''."""

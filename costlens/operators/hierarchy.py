@@ -24,7 +24,6 @@ from costlens.functions.columns import (
 )
 from costlens.operators.dims import (
     article_labels,
-    bounded_broadcast,
     hierarchy_labels,
     site_channels,
     site_states,
@@ -82,9 +81,9 @@ def enriched_panel(
         F.coalesce(F.col("stock_at_map"), F.lit(0).cast("decimal(18,2)")).alias("value_d"),
         F.coalesce(F.col("stock_on_hand"), F.lit(0).cast("decimal(18,3)")).alias("qty_d"),
     )
-    labels = bounded_broadcast(article_labels(articles))
-    levels = bounded_broadcast(hierarchy_labels(hierarchy))
-    states = bounded_broadcast(site_states(sites))
+    labels = article_labels(articles)
+    levels = hierarchy_labels(hierarchy)
+    states = site_states(sites)
     df = (
         stock.join(labels, "article", "inner")
         .join(levels, ["article", "org"], "left")
@@ -217,7 +216,7 @@ def attach_postings_and_channels(
     df = scored.join(post, cond, "left").withColumn(
         "net_posting", F.coalesce(F.col("_posting"), F.lit(0.0))
     ).drop("_l_org", "_l_site", "_l_article", "_l_day", "_posting")
-    chan = bounded_broadcast(site_channels(sites)).select(
+    chan = site_channels(sites).select(
         F.col("org").alias("_c_org"), F.col("site").alias("_c_site"), "channel"
     )
     cond = is_site & (df["org"] == chan["_c_org"]) & (df["site"] == chan["_c_site"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from costlens import config
 from costlens.functions.columns import ratio
-from costlens.operators.dims import article_labels, bounded_broadcast
+from costlens.operators.dims import article_labels
 from costlens.operators.prices import attach_price
 
 PEER_GROUP = ["org", "uom", "article", "day"]
@@ -58,7 +58,7 @@ def stock_panel(latest: DataFrame, articles: DataFrame) -> DataFrame:
     The article must match the master exactly (padded keys drop out).  NULL
     measures read as 0; cost is NULL when the quantity is 0.
     """
-    labels = bounded_broadcast(article_labels(articles).select("article", "description"))
+    labels = article_labels(articles).select("article", "description")
     value = F.coalesce(F.col("stock_at_map"), F.lit(0).cast("decimal(18,2)"))
     qty = F.coalesce(F.col("stock_on_hand"), F.lit(0).cast("decimal(18,3)"))
     return latest.join(labels, "article", "inner").select(

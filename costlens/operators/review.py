@@ -24,7 +24,7 @@ from costlens.functions.columns import (
     ratio,
     sign_label,
 )
-from costlens.operators.dims import article_flags, bounded_broadcast
+from costlens.operators.dims import article_flags
 from costlens.operators.subjects import restrict
 
 
@@ -41,7 +41,7 @@ def with_review_measures(df: DataFrame) -> DataFrame:
 
 def review_view(significant: DataFrame, attributes: DataFrame, latest: DataFrame) -> DataFrame:
     """Significant series with article status, indent flag and current decision."""
-    attrs = bounded_broadcast(article_flags(attributes))
+    attrs = article_flags(attributes)
     dec = latest.select(
         F.col("soh_date").alias("_d_day"),
         F.col("article").alias("_d_article"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.operators import investigate, subjects
 from costlens.plans import build
+from costlens.session import materialize
 from costlens.sources.tables import Tables
 
 DAY_DDL = "day date"
@@ -86,7 +87,8 @@ def ranked_site_ends(
         det, ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
     )
-    return investigate.ranked_ends(investigate.site_breakdown(det, subject), n)
+    breakdown = materialize(investigate.site_breakdown(det, subject))
+    return investigate.ranked_ends(breakdown, n)
 
 
 def signed_breadth(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costlens import config
 from costlens.operators import review, subjects
 from costlens.plans import build
+from costlens.session import materialize
 from costlens.sources.tables import Tables
 
 
@@ -96,7 +97,8 @@ def review_facet_filter(
 
 def impact_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue impact per article, org, resolution and level, articles ranked by abs impact."""
-    return review.impact_by_article(build.queue(Tables(spark, data_dir))).select(
+    queue = materialize(build.queue(Tables(spark, data_dir)))
+    return review.impact_by_article(queue).select(
         "article", "org", "resolution_description", "level", "impact", "sites",
         "article_abs_impact", "article_rank",
     )
@@ -104,7 +106,8 @@ def impact_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct anomalous articles per org and resolution, orgs ranked by count."""
-    return review.anomaly_population(build.queue(Tables(spark, data_dir))).select(
+    queue = materialize(build.queue(Tables(spark, data_dir)))
+    return review.anomaly_population(queue).select(
         "org", "resolution_description", "articles", "org_articles", "org_rank"
     )
 
@@ -147,8 +150,8 @@ def drilldown(
     day: dt.date | None = None,
     min_impact: float = config.REVIEW_MIN_IMPACT,
 ) -> tuple[DataFrame, DataFrame]:
-    """The drill-down rows and their subject."""
-    v = build.view(t)
+    """The drill-down rows and their subject; the view is materialised once for its four reads."""
+    v = materialize(build.view(t))
     subject = drill_subject(v, org, article, day, min_impact)
     return review.article_drilldown(v, subject, min_impact), subject
 

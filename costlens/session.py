@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "costlens", shuffle_partitions: int | None = None) -> SparkSession:
@@ -37,3 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
     return path.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write `df` once under the shared checkpoint folder and read it from there.
+
+    For a derived table that a job reads several times (the review view of a
+    drill-down, a capped queue): it is computed once, its lineage is cut, and
+    a lost executor re-reads the files instead of recomputing the pipeline.
+    """
+    path = f"{shared_dir(df.sparkSession)}/costlens/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -1,9 +1,9 @@
 """Typed readers for the input tables.
 
 Each input is a Parquet table named ``<name>.parquet`` under a data folder.
-Readers select the declared columns and cast them to the declared types, so a
-downstream plan never depends on how a file happened to be written; Catalyst
-still prunes unused columns and pushes filters into the scan.
+Readers scan with the declared schema, so a downstream plan never depends on
+how a file happened to be written and planning needs no schema inference;
+Catalyst still prunes unused columns and pushes filters into the scan.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Declared schema of every input table, in column order.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -103,9 +102,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one input table and cast it to its declared schema."""
-    df = spark.read.parquet(table_path(root, name))
-    return df.select([F.col(c).cast(t).alias(c) for c, t in SCHEMAS[name]])
+    """Scan one input table with its declared schema.
+
+    The schema is given, not inferred, so planning reads no file footers
+    however many files a table has.
+    """
+    return spark.read.schema(ddl(name)).parquet(table_path(root, name))
 
 
 @dataclass(frozen=True)
