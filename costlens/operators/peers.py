@@ -1,8 +1,10 @@
 """Peer baseline: each site's stock line beside the rest of its organisation.
 
-A peer group is (org, unit, article, day).  Group totals are window sums over
-the group, so each row keeps its own values and sees the totals without a
-self-join; the leave-one-out peer figures are total minus own row.  Sums and
+A peer group is (org, unit, article, day).  Group totals come from an
+aggregate (partial sums per task, then final) joined back to the rows on the
+group key; the leave-one-out peer figures are total minus own row.  A very
+large group is never held by one task: the partial sums shrink it before the
+shuffle, and adaptive execution splits a skewed join partition.  Sums and
 differences are exact decimals, so a group of one has peer quantity exactly 0
 and a NULL peer cost.
 """
@@ -12,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens import config
@@ -95,14 +97,14 @@ def peer_baseline(
         })
     )
     df = attach_price(df, intervals, "asp")
-    kp = Window.partitionBy(*PEER_GROUP)
-    df = df.withColumns({
-        "org_value_d": F.sum("value_d").over(kp),
-        "org_qty_d": F.sum("qty_d").over(kp),
-        "org_sales_d": F.sum("sales_d").over(kp),
-        "org_units_d": F.sum("units_d").over(kp),
-        "org_asp": F.avg("asp").over(kp),
-    })
+    totals = df.groupBy(*PEER_GROUP).agg(
+        F.sum("value_d").alias("org_value_d"),
+        F.sum("qty_d").alias("org_qty_d"),
+        F.sum("sales_d").alias("org_sales_d"),
+        F.sum("units_d").alias("org_units_d"),
+        F.avg("asp").alias("org_asp"),
+    )
+    df = df.join(totals, PEER_GROUP, "inner")
     df = df.withColumns({
         "peer_value_d": F.col("org_value_d") - F.col("value_d"),
         "peer_qty_d": F.col("org_qty_d") - F.col("qty_d"),
