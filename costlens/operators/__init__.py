@@ -1,0 +1 @@
+"""DataFrame -> DataFrame transformations: prices, facts, peers, detection, hierarchy, review."""

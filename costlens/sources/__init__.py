@@ -1,0 +1 @@
+"""Typed input readers, snapshot and decision handling, and table sinks."""

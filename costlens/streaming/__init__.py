@@ -1,0 +1 @@
+"""Structured Streaming jobs over snapshot loads and reviewer submissions."""
