@@ -105,6 +105,7 @@ JOBS: dict[str, Job] = {
     "stationarity_screen": diagnostics.stationarity_screen,
     "cointegration_screen": diagnostics.cointegration_screen,
     "error_model_fit": diagnostics.error_model_fit,
+    "peer_spread_history": peer.peer_spread_history,
 }
 
 # Tables partitioned by hierarchy level.

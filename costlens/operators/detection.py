@@ -129,3 +129,57 @@ def inclusive_spread(baseline: DataFrame, days: int = config.ROLLING_DAYS) -> Da
     return df.withColumn(
         "org_spread_z", zscore_null_std("org_spread", "org_spread_ma", "org_spread_std")
     )
+
+
+def control_bands(
+    detected: DataFrame, k: float = config.Z_LIMIT, symmetric: bool = False
+) -> DataFrame:
+    """Mean +/- k std bands of both spreads.
+
+    By default the upper band of the margin spread uses the peer spread's
+    std, as the stored run does; ``symmetric=True`` uses its own std.
+    """
+    asp_upper_std = F.col("asp_spread_std") if symmetric else F.col("spread_std")
+    return detected.withColumns({
+        "spread_upper": F.col("spread_ma") + k * F.col("spread_std"),
+        "spread_lower": F.col("spread_ma") - k * F.col("spread_std"),
+        "asp_spread_upper": F.col("asp_spread_ma") + k * asp_upper_std,
+        "asp_spread_lower": F.col("asp_spread_ma") - k * F.col("asp_spread_std"),
+    })
+
+
+# Columns lagged by one row of the series in the stored peer-spread run.
+HISTORY_LAGS = [
+    "value", "qty", "map", "sales", "units", "asp",
+    "org_value", "org_qty", "org_map", "org_sales", "org_units", "org_asp",
+    "peer_value", "peer_qty", "peer_map", "peer_price",
+    "map_spread", "spread_ma", "spread_std", "spread_upper", "spread_lower", "map_spread_z",
+    "asp_spread", "asp_spread_ma", "asp_spread_std", "asp_spread_upper", "asp_spread_lower",
+    "asp_spread_z", "map_dollar_impact",
+]
+
+
+def lag_features(df: DataFrame, cols, keys=SERIES) -> DataFrame:
+    """Previous row of the series (across gaps) for each column, as lag_<col>."""
+    w = series_window(keys)
+    return df.withColumns({f"lag_{c}": F.lag(c).over(w) for c in cols})
+
+
+def period_changes(df: DataFrame, diff_cols, pct_cols) -> DataFrame:
+    """<col>_diff = col - lag_<col>; <col>_perc_diff = col / lag_<col> - 1 (NULL on 0)."""
+    out = {f"{c}_diff": F.col(c) - F.col(f"lag_{c}") for c in diff_cols}
+    out.update({
+        f"{c}_perc_diff": F.try_divide(F.col(c), F.col(f"lag_{c}")) - 1 for c in pct_cols
+    })
+    return df.withColumns(out)
+
+
+def spread_history(detected: DataFrame, k: float = config.Z_LIMIT) -> DataFrame:
+    """The wide scored table: bands, one-row lags of every measure and period changes."""
+    banded = control_bands(detected, k)
+    lagged = lag_features(banded, [c for c in HISTORY_LAGS if c != "map"])
+    return period_changes(
+        lagged,
+        diff_cols=["asp", "org_map", "org_asp", "value"],
+        pct_cols=["map", "asp", "org_map", "org_asp"],
+    )

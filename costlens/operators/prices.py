@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens import config
@@ -52,6 +52,13 @@ def price_intervals(
     )
 
 
+def date_spine(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """One row per day of [start, end], both ends included."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(start), F.lit(end))).alias("day")
+    )
+
+
 def daily_prices(intervals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """The price in force for every day of [start, end] covered by an interval.
 

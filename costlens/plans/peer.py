@@ -118,3 +118,13 @@ def adaptive_cutoff_flags(
 def anomaly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive anomalous days per site series, with length and impact."""
     return investigate.anomaly_runs(build.detected(Tables(spark, data_dir)))
+
+
+def peer_spread_history(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The wide peer-spread table kept for investigation: scores, bands, lags and changes."""
+    return detection.spread_history(build.detected(Tables(spark, data_dir), as_of, lookback))

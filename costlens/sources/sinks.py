@@ -63,3 +63,13 @@ def append_decisions(
     check_record_sizes(validated.select(*DECISION_COLUMNS), limit)
     append_table(validated.filter(F.col("reason").isNull()).select(*DECISION_COLUMNS), log_path)
     append_table(validated.filter(F.col("reason").isNotNull()), quarantine_path)
+
+
+def append_json_records(df: DataFrame, path: str, limit: int = config.MAX_RECORD_CHARS) -> None:
+    """Append rows as newline-delimited JSON records, creating the table if absent.
+
+    The whole append is refused if any record is longer than `limit`
+    characters; NULL fields are written out so every record carries every key.
+    """
+    check_record_sizes(df, limit)
+    df.write.mode("append").option("ignoreNullFields", "false").json(path)

@@ -183,3 +183,19 @@ def test_record_schema_round_trips_the_log_columns(spark, mid_dir):
     }
     assert all(r["load_type"] == "string" for r in fields.values())
     assert fields["comment"]["null_records"] >= 0
+
+
+def test_spread_history_lags_match_pandas_shift(spark, mid_dir):
+    hist = peer.peer_spread_history(spark, mid_dir).toPandas().sort_values(KEYS + ["day"])
+    g = hist.groupby(KEYS, dropna=False)
+    for col in ["value", "org_map", "map_spread_z", "spread_upper"]:
+        want = g[col].shift(1)
+        got = hist[f"lag_{col}"]
+        both = want.notna() | got.notna()
+        assert np.allclose(got[both], want[both], equal_nan=True)
+    pct = hist["map"] / hist["lag_map"] - 1
+    ok = hist["lag_map"].notna() & (hist["lag_map"] != 0) & hist["map"].notna()
+    assert np.allclose(hist.loc[ok, "map_perc_diff"], pct[ok])
+    upper = hist["asp_spread_ma"] + 2 * hist["spread_std"]
+    ok = upper.notna()
+    assert np.allclose(hist.loc[ok, "asp_spread_upper"], upper[ok])
