@@ -2,7 +2,8 @@
 
 These guard the properties that matter on a large cluster: no nested-loop or
 cartesian joins, filters reaching the Parquet scans, one pass for the
-hierarchy roll-up, one window operator per window key, and distributed top-k.
+hierarchy roll-up, one window operator for the rolling statistics, group totals
+as aggregates, and distributed top-k.
 """
 
 from __future__ import annotations
@@ -65,12 +66,13 @@ def test_hierarchy_rollup_is_one_pass(spark, small_dir):
     assert text.count("Expand") == 1
 
 
-def test_peer_windows_share_one_operator_per_key(spark, small_dir):
+def test_peer_rolling_stats_share_one_window_and_totals_aggregate(spark, small_dir):
     text = plan(peer.peer_spread_detection(spark, small_dir))
     windows = [line for line in text.splitlines() if re.search(r"\bWindow \[", line)]
     rolling = [w for w in windows if "stddev_samp" in w]
     assert len(rolling) == 1 and "lag(" in rolling[0]
-    assert len([w for w in windows if "sum(value_d" in w]) == 1
+    assert not [w for w in windows if "sum(value_d" in w]
+    assert any("Aggregate" in line and "sum(value_d" in line for line in text.splitlines())
 
 
 def test_rankings_are_distributed_top_k(spark, small_dir):
