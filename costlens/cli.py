@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costlens.plans import (
     decisions,
     diagnostics,
+    followup,
     hierarchy,
     inputs,
     investigate,
@@ -106,6 +107,9 @@ JOBS: dict[str, Job] = {
     "cointegration_screen": diagnostics.cointegration_screen,
     "error_model_fit": diagnostics.error_model_fit,
     "peer_spread_history": peer.peer_spread_history,
+    "peer_group_size_profile": peer.peer_group_size_profile,
+    "posting_backlog_value": followup.posting_backlog_value,
+    "series_reopen_rate": followup.series_reopen_rate,
 }
 
 # Tables partitioned by hierarchy level.

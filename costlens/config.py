@@ -62,6 +62,11 @@ ERROR_MODEL_B = 4.6957
 # Posting score weight for a "yes" flag; "is_null" scores half of it.
 POSTING_WEIGHT = 0.11
 
+# A manual revaluation is expected within this many days of an anomalous day.
+POSTING_FOLLOW_UP_DAYS = 14
+# A resolved row whose series is anomalous again within this many days reopens.
+REOPEN_DAYS = 7
+
 # Review defaults.
 REVIEW_MIN_IMPACT = 100.0
 REVIEW_QUEUE_ROWS = 10_000

@@ -130,3 +130,35 @@ def peer_baseline(
         ratio("peer_value_d", "peer_qty_d").alias("peer_map"),
         ratio("peer_sales_d", "peer_units_d").alias("peer_price"),
     )
+
+
+def peer_group_profile(panel: DataFrame) -> DataFrame:
+    """Per org, article and day: how many sites stock it and how many stand alone.
+
+    A stock line is lone when it is the only one of its peer group (org,
+    unit, article, day): it has no peers, so it can never be scored against
+    them.  One pass with two grouping sets counts lines per unit and sites per
+    article, whatever the number of units; a second, small aggregate combines
+    them.  Both stages aggregate partially before their shuffle, so a hot
+    article is reduced to one row per task first.
+    """
+    keys = ["org", "article", "day"]
+    counted = panel.groupingSets([[*keys, "uom"], [*keys, "site"]], *keys, "uom", "site").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("uom").alias("_by_site")
+    )
+    by_unit = F.col("_by_site") == 0
+
+    def over_units(c):
+        return F.when(by_unit, c)
+
+    return (
+        counted.groupBy(*keys)
+        .agg(
+            F.count(F.when(~by_unit, F.col("site"))).alias("sites"),
+            F.sum(over_units(F.col("n"))).alias("stock_lines"),
+            F.count(over_units(F.lit(1))).alias("units"),
+            F.count(over_units(F.when(F.col("n") == 1, F.lit(1)))).alias("lone_lines"),
+            F.max(over_units(F.col("n"))).alias("largest_group"),
+        )
+        .withColumn("lone_share", ratio("lone_lines", "stock_lines"))
+    )

@@ -26,6 +26,17 @@ def intervals(t: Tables, as_of: dt.date = config.DEFAULT_AS_OF) -> DataFrame:
     return prices.price_intervals(t.prices(), as_of + ONE_DAY)
 
 
+def stock_panel(
+    t: Tables,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Latest in-scope stock lines of [as_of - lookback, as_of] with article labels."""
+    start = config.window_start(as_of, lookback)
+    latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of)
+    return peers.stock_panel(latest, t.articles())
+
+
 def baseline(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
@@ -33,8 +44,7 @@ def baseline(
 ) -> DataFrame:
     """Peer baseline over [as_of - lookback, as_of]."""
     start = config.window_start(as_of, lookback)
-    latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of)
-    panel = peers.stock_panel(latest, t.articles())
+    panel = stock_panel(t, as_of, lookback)
     sales = daily_sales(t.sales(), start, as_of)
     return peers.peer_baseline(panel, sales, intervals(t, as_of))
 
@@ -69,13 +79,22 @@ def hierarchy_rollup(
     return hierarchy.rollup_levels(hierarchy_panel(t, as_of, lookback))
 
 
+def hierarchy_scored(
+    t: Tables,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Scored levels, one row per series and day (before channels are attached)."""
+    return hierarchy.score_levels(hierarchy_rollup(t, as_of, lookback))
+
+
 def hierarchy_detected(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Scored levels with postings and channels (all columns, lag_asp included)."""
-    scored = hierarchy.score_levels(hierarchy_rollup(t, as_of, lookback))
+    scored = hierarchy_scored(t, as_of, lookback)
     return hierarchy.attach_postings_and_channels(scored, net_postings(t.ledger()), t.sites())
 
 

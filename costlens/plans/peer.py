@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.operators import detection, investigate
+from costlens.operators import detection, investigate, peers
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
 from costlens.sources.tables import Tables
@@ -128,3 +128,19 @@ def peer_spread_history(
 ) -> DataFrame:
     """The wide peer-spread table kept for investigation: scores, bands, lags and changes."""
     return detection.spread_history(build.detected(Tables(spark, data_dir), as_of, lookback))
+
+
+def peer_group_size_profile(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org, article and day: sites stocking the article, stock lines, units, lone
+    lines (sole member of their peer group) and the lone share.
+
+    Peer scores of an article mean little when most of its sites have no
+    peers; this profile shows where the peer-spread detector can be trusted.
+    """
+    panel = build.stock_panel(Tables(spark, data_dir), as_of, lookback)
+    return peers.peer_group_profile(panel)

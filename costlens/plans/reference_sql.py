@@ -750,6 +750,56 @@ SELECT salesorg_id, soh_date, sum(stock_at_map) AS value, sum(stock_on_hand) AS
 FROM latest GROUP BY 1, 2"""
 
 # Reference SQL per job name.
+PEER_GROUP_SIZE_PROFILE = f"""WITH {baseline_ctes(PEER_START)},
+unit_groups AS (SELECT org, article, day, uom, count(*) AS n FROM panel GROUP BY ALL),
+per_day AS (
+  SELECT org, article, day, sum(n) AS stock_lines, count(*) AS units,
+         count(*) FILTER (WHERE n = 1) AS lone_lines, max(n) AS largest_group
+  FROM unit_groups GROUP BY ALL),
+site_counts AS (SELECT org, article, day, count(DISTINCT site) AS sites FROM panel GROUP BY ALL)
+SELECT p.org, p.article, p.day, s.sites, p.stock_lines, p.units, p.lone_lines, p.largest_group,
+       p.lone_lines::DOUBLE / p.stock_lines AS lone_share
+FROM per_day p JOIN site_counts s ON s.org = p.org AND s.article = p.article AND s.day = p.day"""
+
+ANOMALOUS_SITE_ROWS = """anomalous AS (
+  SELECT series_key, day, org, site, article, abs(coalesce(qty, 0) * coalesce(map_diff, 0)) AS money
+  FROM scored WHERE level = 'Site' AND abs(map_z_score) > 2)"""
+
+POSTING_BACKLOG_VALUE = f"""WITH {HIERARCHY_CTES},
+{ANOMALOUS_SITE_ROWS},
+flagged AS (
+  SELECT a.*, EXISTS (SELECT 1 FROM postings p WHERE p.org = a.org AND p.site = a.site
+                      AND p.article = a.article AND p.day BETWEEN a.day AND a.day + 14) AS posted
+  FROM anomalous a),
+weekly AS (
+  SELECT org, date_trunc('week', day)::DATE AS week, count(*) AS anomalous_rows,
+         count(*) FILTER (WHERE NOT posted) AS backlog_rows,
+         coalesce(sum(money) FILTER (WHERE NOT posted), 0) AS backlog_value,
+         sum(money) AS anomalous_value
+  FROM flagged GROUP BY 1, 2)
+SELECT *, CASE WHEN anomalous_value = 0 THEN NULL ELSE backlog_value / anomalous_value END
+  AS backlog_share
+FROM weekly"""
+
+SERIES_REOPEN_RATE = f"""WITH {HIERARCHY_CTES},
+{DECISION_CTES},
+{ANOMALOUS_SITE_ROWS},
+resolved AS (
+  SELECT soh_date AS day, salesorg_id AS org, site, article FROM current_decisions
+  WHERE resolution_description = 'Resolved' AND soh_date BETWEEN {HIERARCHY_START} AND {AS_OF} - 7),
+flagged AS (
+  SELECT r.*, EXISTS (SELECT 1 FROM anomalous a WHERE a.org = r.org AND a.site = r.site
+                      AND a.article = r.article AND a.day > r.day AND a.day <= r.day + 7) AS reopened
+  FROM resolved r),
+departments AS (
+  SELECT Article, SalesOrg, max(coalesce(DepartmentDescription, '')) AS department
+  FROM article_hierarchy GROUP BY 1, 2)
+SELECT f.org, coalesce(d.department, '') AS department, count(*) AS resolved_rows,
+       count(*) FILTER (WHERE reopened) AS reopened_rows,
+       (count(*) FILTER (WHERE reopened))::DOUBLE / count(*) AS reopen_rate
+FROM flagged f LEFT JOIN departments d ON d.Article = f.article AND d.SalesOrg = f.org
+GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -806,4 +856,7 @@ BY_JOB: dict[str, str] = {
     "snapshot_stream_merge": SNAPSHOT_LATEST,
     "stream_daily_stock_totals": STREAM_DAILY_STOCK_TOTALS,
     "decision_log_stream_append": VALID_DECISIONS,
+    "peer_group_size_profile": PEER_GROUP_SIZE_PROFILE,
+    "posting_backlog_value": POSTING_BACKLOG_VALUE,
+    "series_reopen_rate": SERIES_REOPEN_RATE,
 }

@@ -7,6 +7,7 @@ from compare import compare, duckdb_rows
 
 from costlens.plans import (
     decisions,
+    followup,
     hierarchy,
     inputs,
     investigate,
@@ -72,6 +73,9 @@ JOBS = {
     "snapshot_stream_merge": streams.snapshot_stream_merge,
     "stream_daily_stock_totals": streams.stream_daily_stock_totals,
     "decision_log_stream_append": streams.decision_log_stream_append,
+    "peer_group_size_profile": peer.peer_group_size_profile,
+    "posting_backlog_value": followup.posting_backlog_value,
+    "series_reopen_rate": followup.series_reopen_rate,
 }
 
 
@@ -91,7 +95,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     "name",
     ["snapshot_latest", "snapshot_quarantine", "price_intervals", "daily_sales_rollup",
      "net_ledger_postings", "peer_baseline", "hierarchy_rollup", "decision_log_append",
-     "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit"],
+     "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
+     "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
