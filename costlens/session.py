@@ -45,9 +45,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write `df` once under the shared checkpoint folder and read it from there.
 
     For a derived table that a job reads several times (the review view of a
-    drill-down, a capped queue): it is computed once, its lineage is cut, and
-    a lost executor re-reads the files instead of recomputing the pipeline.
+    drill-down, a capped queue, model training rows): it is computed once,
+    its lineage is cut, and a lost executor re-reads the files instead of
+    recomputing the pipeline.  When the session names no shared folder, the
+    plan is returned as it is: every reader recomputes it, which gives the
+    same rows, only slower.
     """
-    path = f"{shared_dir(df.sparkSession)}/costlens/materialized/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return df
+    path = f"{shared_dir(spark)}/costlens/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)

@@ -164,15 +164,64 @@ def test_stationarity_statistic_matches_numpy(spark, mid_dir, detected):
         assert r.t_stat < r.critical
 
 
-def test_error_model_fit_improves_the_likelihood(spark, mid_dir):
+def log_binomial_ll(x, y, a, b):
+    eta = a + b * x
+    if np.any((eta >= 0) & (y == 0)) or np.any(eta > 0):
+        return -math.inf
+    return float((y * eta + (1 - y) * np.log1p(-np.exp(np.minimum(eta, -1e-300)))).sum())
+
+
+def grid_best(x, y, a, b, width=2.0, rounds=12):
+    """Best log-likelihood on ever finer grids around (a, b)."""
+    best = (log_binomial_ll(x, y, a, b), a, b)
+    for _ in range(rounds):
+        for ga in np.linspace(best[1] - width, best[1] + width, 41):
+            for gb in np.linspace(best[2] - width, best[2] + width, 41):
+                v = log_binomial_ll(x, y, ga, gb)
+                if v > best[0]:
+                    best = (v, ga, gb)
+        width /= 4
+    return best[0]
+
+
+def assert_maximum(rows_pdf, fit):
+    """The likelihood is concave, so no better point near the fit means none anywhere."""
+    x, y = rows_pdf["x"].to_numpy(), rows_pdf["y"].to_numpy()
+    assert fit["converged"]
+    assert fit["log_likelihood"] == pytest.approx(log_binomial_ll(x, y, fit["a"], fit["b"]), rel=1e-9)
+    assert grid_best(x, y, fit["a"], fit["b"]) <= fit["log_likelihood"] + 1e-6
+
+
+def test_error_model_fit_reaches_the_maximum_on_review_decisions(spark, mid_dir):
     fit = diag_plans.error_model_fit(spark, mid_dir).first()
     assert fit["rows"] > 0
     assert fit["log_likelihood"] >= fit["start_log_likelihood"]
     t = Tables(spark, mid_dir)
     rows = diagnostics.error_training_rows(build.hierarchy_detected(t), build.current_decisions(t)).toPandas()
-    eta = fit["a"] + fit["b"] * rows["x"]
-    ll = (rows["y"] * eta + (1 - rows["y"]) * np.log1p(-np.exp(eta))).sum()
-    assert ll == pytest.approx(fit["log_likelihood"], rel=1e-9)
+    assert fit["rows"] == len(rows)
+    assert_maximum(rows, fit)
+
+
+def test_error_model_fit_finds_an_interior_maximum(spark):
+    # Rows drawn from p = exp(-2 + x): the maximum lies inside the region p < 1.
+    rng = np.random.default_rng(7)
+    x = np.round(rng.uniform(0, 1, 400), 5)
+    y = (rng.uniform(0, 1, 400) < np.exp(-2 + x)).astype(float)
+    pdf = pd.DataFrame({"x": x, "y": y})
+    fit = diagnostics.fit_error_model(spark.createDataFrame(pdf))
+    assert fit["rows"] == 400 and fit["errors"] == int(y.sum())
+    assert_maximum(pdf, fit)
+    assert fit["a"] + fit["b"] < -1e-3
+
+
+def test_error_model_fit_finds_a_maximum_on_the_edge(spark):
+    # 5 errors in 50 rows at x = 0 and 20 in 20 at x = 1: the likelihood grows
+    # with b until p reaches 1 at x = 1, so the maximum is a = ln(0.1), b = -a.
+    pdf = pd.DataFrame({"x": [0.0] * 50 + [1.0] * 20, "y": [1.0] * 5 + [0.0] * 45 + [1.0] * 20})
+    fit = diagnostics.fit_error_model(spark.createDataFrame(pdf))
+    assert fit["a"] == pytest.approx(math.log(0.1), abs=1e-4)
+    assert fit["a"] + fit["b"] == pytest.approx(0.0, abs=1e-6)
+    assert_maximum(pdf, fit)
 
 
 def test_record_schema_round_trips_the_log_columns(spark, mid_dir):
