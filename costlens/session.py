@@ -29,16 +29,31 @@ def build_session(master: str | None = None, app: str = "costlens", shuffle_part
     return builder.getOrCreate()
 
 
+def configured_dir(spark: SparkSession) -> str | None:
+    """The shared folder the session names, if any.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) comes first;
+    a session that names only Spark's default streaming checkpoint root
+    (``spark.sql.streaming.checkpointLocation``) uses that.
+    """
+    path = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    )
+    return path.rstrip("/") if path else None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Streaming checkpoints and materialised intermediates go there, never to a
     machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    path = configured_dir(spark)
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return path.rstrip("/")
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -52,7 +67,7 @@ def materialize(df: DataFrame) -> DataFrame:
     same rows, only slower.
     """
     spark = df.sparkSession
-    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+    if configured_dir(spark) is None:
         return df
     path = f"{shared_dir(spark)}/costlens/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
