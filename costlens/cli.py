@@ -110,6 +110,7 @@ JOBS: dict[str, Job] = {
     "peer_group_size_profile": peer.peer_group_size_profile,
     "posting_backlog_value": followup.posting_backlog_value,
     "series_reopen_rate": followup.series_reopen_rate,
+    "detector_agreement": investigate.detector_agreement,
 }
 
 # Tables partitioned by hierarchy level.

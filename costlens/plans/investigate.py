@@ -11,7 +11,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlens.operators import investigate, subjects
+from costlens import config
+from costlens.operators import agreement, investigate, subjects
 from costlens.plans import build
 from costlens.session import materialize
 from costlens.sources.tables import Tables
@@ -137,3 +138,22 @@ def approx_anomalous_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def impact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of absolute dollar impact per org."""
     return investigate.impact_quantiles(build.detected(Tables(spark, data_dir)))
+
+
+def detector_agreement(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org and day of the hierarchy horizon: site rows flagged by the peer-spread
+    detector, the hierarchy detector, both or neither, each from its default run.
+
+    Shows how far the two detectors overlap, so reviewers can see what one
+    finds that the other misses.
+    """
+    t = Tables(spark, data_dir)
+    start = config.window_start(as_of, lookback)
+    return agreement.detector_agreement(
+        build.detected(t, as_of), build.hierarchy_scored(t, as_of, lookback), start, as_of
+    )

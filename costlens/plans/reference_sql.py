@@ -800,6 +800,26 @@ SELECT f.org, coalesce(d.department, '') AS department, count(*) AS resolved_row
 FROM flagged f LEFT JOIN departments d ON d.Article = f.article AND d.SalesOrg = f.org
 GROUP BY 1, 2"""
 
+DETECTOR_AGREEMENT = f"""WITH {HIERARCHY_CTES},
+{detection_ctes(PEER_START).replace(LATEST + ",", "").replace(INTERVALS + ",", "")},
+peer AS (
+  SELECT day, org, site, article, bool_or(coalesce(abs(map_spread_z) > 2, false)) AS peer
+  FROM detected WHERE day BETWEEN {HIERARCHY_START} AND {AS_OF} GROUP BY ALL),
+hier_flags AS (
+  SELECT day, org, site, article, bool_or(coalesce(abs(map_z_score) > 2, false)) AS hierarchy
+  FROM scored WHERE level = 'Site' AND day BETWEEN {HIERARCHY_START} AND {AS_OF} GROUP BY ALL),
+paired AS (
+  SELECT coalesce(p.day, h.day) AS day, coalesce(p.org, h.org) AS org,
+         coalesce(p.peer, false) AS peer, coalesce(h.hierarchy, false) AS hierarchy
+  FROM peer p FULL OUTER JOIN hier_flags h
+    ON p.day = h.day AND p.org = h.org AND p.site = h.site AND p.article = h.article)
+SELECT org, day, count(*) AS site_rows,
+       count(*) FILTER (WHERE peer AND hierarchy) AS both,
+       count(*) FILTER (WHERE peer AND NOT hierarchy) AS peer_only,
+       count(*) FILTER (WHERE NOT peer AND hierarchy) AS hierarchy_only,
+       count(*) FILTER (WHERE NOT peer AND NOT hierarchy) AS neither
+FROM paired GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -859,4 +879,5 @@ BY_JOB: dict[str, str] = {
     "peer_group_size_profile": PEER_GROUP_SIZE_PROFILE,
     "posting_backlog_value": POSTING_BACKLOG_VALUE,
     "series_reopen_rate": SERIES_REOPEN_RATE,
+    "detector_agreement": DETECTOR_AGREEMENT,
 }

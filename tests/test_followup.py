@@ -1,4 +1,4 @@
-"""Peer-group profile, posting backlog and reopen rate on hand-built rows.
+"""Peer-group profile, posting backlog, reopen rate and detector agreement on hand-built rows.
 
 Each scenario puts rows on both sides of every boundary (day ranges, group
 sizes, keys that differ in one part) and checks the counts by hand.
@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from costlens.operators import followup, peers
+from costlens.operators import agreement, followup, peers
 
 DAY0 = dt.date(2026, 8, 3)  # a Monday
 PANEL = (
@@ -132,3 +132,28 @@ def test_reopen_rate_looks_a_bounded_number_of_days_ahead(spark):
     unlabelled = got[("1060", "")]
     assert (unlabelled["resolved_rows"], unlabelled["reopened_rows"]) == (1, 1)
     assert len(got) == 2
+
+
+def test_detector_agreement_pairs_flags_per_site_row(spark):
+    peer = spark.createDataFrame([
+        # site 1: flagged in one of its two units, and by the hierarchy: both
+        (day(0), "1060", "1", "A1", "EA", 3.0),
+        (day(0), "1060", "1", "A1", "KG", 0.5),
+        # site 2: peer only
+        (day(0), "1060", "2", "A1", "EA", -2.5),
+        # site 3: NULL z is not a flag; hierarchy flags it
+        (day(0), "1060", "3", "A1", "EA", None),
+        # site 4: only the peer detector saw it, unflagged: neither
+        (day(0), "1060", "4", "A1", "EA", 1.0),
+        # outside the window
+        (day(9), "1060", "1", "A1", "EA", 9.0),
+    ], "day date, org string, site string, article string, uom string, map_spread_z double")
+    hier = spark.createDataFrame([
+        ("Site", day(0), "1060", "1", "A1", 2.5),
+        ("Site", day(0), "1060", "2", "A1", 0.0),
+        ("Site", day(0), "1060", "3", "A1", -4.0),
+        ("Site", day(0), "1060", "5", "A1", 2.0),   # only here, z not above 2: neither
+        ("State", day(0), "1060", "ALL", "A1", 5.0),  # rolled-up rows are ignored
+    ], "level string, day date, org string, site string, article string, map_z_score double")
+    out = agreement.detector_agreement(peer, hier, day(0), day(5)).collect()
+    assert [tuple(r) for r in out] == [("1060", day(0), 5, 1, 1, 1, 2)]
