@@ -2,8 +2,9 @@
 
 These guard the properties that matter on a large cluster: no nested-loop or
 cartesian joins, filters reaching the Parquet scans, one pass for the
-hierarchy roll-up, one window operator for the rolling statistics, group totals
-as aggregates, and distributed top-k.
+hierarchy roll-up and the peer-group profile, one window operator for the
+rolling statistics, group totals as aggregates, day-range joins on equality
+keys, and distributed top-k.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import re
 
 import pytest
 
-from costlens.plans import hierarchy, investigate, peer, review
+from costlens.plans import followup, hierarchy, investigate, peer, review
 
 
 def explained(df, mode: str) -> str:
@@ -36,7 +37,8 @@ def formatted(df) -> str:
     "job",
     [peer.peer_spread_detection, peer.scored_detection, hierarchy.hierarchy_detection,
      hierarchy.significant_series, review.review_queue, review.article_drilldown,
-     investigate.widespread_anomalies],
+     investigate.widespread_anomalies, followup.posting_backlog_value,
+     followup.series_reopen_rate, investigate.detector_agreement],
     ids=lambda j: j.__name__,
 )
 def test_no_nested_loop_or_cartesian_join(spark, small_dir, job):
@@ -78,3 +80,12 @@ def test_peer_rolling_stats_share_one_window_and_totals_aggregate(spark, small_d
 def test_rankings_are_distributed_top_k(spark, small_dir):
     text = plan(investigate.top_widespread(spark, small_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_peer_group_profile_is_one_pass_over_keys_only(spark, small_dir):
+    df = peer.peer_group_size_profile(spark, small_dir)
+    assert plan(df).count("Expand") == 1
+    text = formatted(df)
+    scans = [s for s in text.split("Scan parquet") if "stock_snapshot" in s]
+    schema = re.search(r"ReadSchema: struct<(.*)>", scans[0]).group(1)
+    assert "stock_at_map" not in schema and "stock_on_hand" not in schema
