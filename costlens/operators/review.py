@@ -108,19 +108,26 @@ def review_queue(
     min_impact: float = config.REVIEW_MIN_IMPACT,
     n: int = config.REVIEW_QUEUE_ROWS,
     k: float = config.Z_LIMIT,
+    order: str = "signed",
 ) -> DataFrame:
-    """One day's anomalous rows above an impact floor, most negative impact first.
+    """One day's anomalous rows above an impact floor, capped at n rows.
 
-    The sort is on signed impact, ascending, and the cap applies to it.
+    With ``order="signed"`` the sort is on signed impact, ascending, and the
+    cap applies to it, so a full queue drops the largest increases first.
+    ``order="absolute"`` sorts by absolute impact, largest first, so the cap
+    keeps the largest movements in either direction.
     """
+    if order not in ("signed", "absolute"):
+        raise ValueError(f"order must be 'signed' or 'absolute', not {order!r}")
     key = F.concat(F.col("org"), F.lit("|"), F.col("site"), F.lit("|"), F.col("article"))
     rows = view.filter(
         (F.col("day") == F.lit(day)) & key.like(pattern) & (F.abs(F.col("map_z_score")) >= k)
     )
     rows = with_review_measures(rows).filter(F.abs(F.col("movement_impact")) >= min_impact)
-    return rows.orderBy(
-        F.asc("movement_impact"), F.asc("series_key"), F.asc_nulls_first("channel")
-    ).limit(n)
+    first = (
+        F.asc("movement_impact") if order == "signed" else F.desc(F.abs(F.col("movement_impact")))
+    )
+    return rows.orderBy(first, F.asc("series_key"), F.asc_nulls_first("channel")).limit(n)
 
 
 def facet_filter(

@@ -131,6 +131,7 @@ def queue(
     min_impact: float = config.REVIEW_MIN_IMPACT,
     n: int = config.REVIEW_QUEUE_ROWS,
     as_of: dt.date = config.DEFAULT_AS_OF,
+    order: str = "signed",
 ) -> DataFrame:
     """Daily review queue with every view column and the review measures."""
-    return review.review_queue(view(t, as_of), day, pattern, min_impact, n)
+    return review.review_queue(view(t, as_of), day, pattern, min_impact, n, order=order)

@@ -29,9 +29,14 @@ def peer_spread_detection(
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.PEER_LOOKBACK_DAYS,
+    trim_keys: bool = False,
 ) -> DataFrame:
-    """Each site's daily cost scored against its peers and its own recent spread."""
-    return build.detected(Tables(spark, data_dir), as_of, lookback).select(
+    """Each site's daily cost scored against its peers and its own recent spread.
+
+    ``trim_keys=True`` also strips leading zeros from stock article keys, so
+    padded stock lines find their description and price.
+    """
+    return build.detected(Tables(spark, data_dir, trim_keys), as_of, lookback).select(
         *detection.DETECTION_COLUMNS
     )
 

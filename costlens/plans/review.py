@@ -64,9 +64,13 @@ def review_queue(
     pattern: str = "%",
     min_impact: float = config.REVIEW_MIN_IMPACT,
     n: int = config.REVIEW_QUEUE_ROWS,
+    order: str = "signed",
 ) -> DataFrame:
-    """The day's review queue with band excess, error probability and weighted impact."""
-    q = build.queue(Tables(spark, data_dir), day, pattern, min_impact, n)
+    """The day's review queue with band excess, error probability and weighted impact.
+
+    ``order="absolute"`` caps by absolute impact instead of signed impact.
+    """
+    q = build.queue(Tables(spark, data_dir), day, pattern, min_impact, n, order=order)
     return q.select(*QUEUE_COLUMNS)
 
 

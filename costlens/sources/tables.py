@@ -12,6 +12,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens.functions.columns import trim_zeros
+
 # Declared schema of every input table, in column order.
 SCHEMAS: dict[str, list[tuple[str, str]]] = {
     "stock_snapshot": [
@@ -112,16 +114,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The input tables of one data folder."""
+    """The input tables of one data folder.
+
+    Price and sales article keys always lose their leading zeros; stock and
+    ledger keys are used as stored, so a zero-padded stock key finds no
+    price, description or posting.  ``trim_keys=True`` strips the zeros from
+    stock and ledger article keys as well, before anything else reads them
+    (restated loads of a padded and an unpadded key then merge as one key).
+    """
 
     spark: SparkSession
     root: str
+    trim_keys: bool = False
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
 
+    def trimmed(self, df: DataFrame, column: str) -> DataFrame:
+        if not self.trim_keys:
+            return df
+        return df.withColumn(column, trim_zeros(column))
+
     def stock(self) -> DataFrame:
-        return self.read("stock_snapshot")
+        return self.trimmed(self.read("stock_snapshot"), "article")
 
     def prices(self) -> DataFrame:
         return self.read("price_history")
@@ -130,7 +145,7 @@ class Tables:
         return self.read("profit_lines")
 
     def ledger(self) -> DataFrame:
-        return self.read("ledger_lines")
+        return self.trimmed(self.read("ledger_lines"), "D_Article_no")
 
     def decisions(self) -> DataFrame:
         return self.read("review_decisions")

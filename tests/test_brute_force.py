@@ -248,3 +248,22 @@ def test_spread_history_lags_match_pandas_shift(spark, mid_dir):
     upper = hist["asp_spread_ma"] + 2 * hist["spread_std"]
     ok = upper.notna()
     assert np.allclose(hist.loc[ok, "asp_spread_upper"], upper[ok])
+
+
+def test_trim_keys_lets_padded_stock_lines_find_their_article(spark, mid_dir):
+    key = ["day", "org", "site", "article", "uom"]
+    plain = peer.peer_spread_detection(spark, mid_dir).select(*key)
+    trimmed = peer.peer_spread_detection(spark, mid_dir, trim_keys=True).select(*key)
+    assert plain.exceptAll(trimmed).count() == 0
+    stock = Tables(spark, mid_dir).stock().toPandas()
+    known = set(Tables(spark, mid_dir).articles().toPandas()["Article"])
+    in_scope = stock[stock["salesorg_id"].isin(["1005", "1030", "1060", "2010", "2030"])
+                     & stock["article"].notna()]
+    in_scope = in_scope.assign(trimmed=in_scope["article"].str.lstrip("0"),
+                               uom=in_scope["article_uom"].fillna(""))
+    keys = lambda df, col: set(zip(df["soh_date"], df["salesorg_id"], df["site"], df[col], df["uom"]))
+    padded = in_scope[in_scope["article"].str.startswith("0") & in_scope["trimmed"].isin(known)]
+    plain_keys = keys(in_scope[in_scope["article"].isin(known)], "article")
+    extra = keys(padded, "trimmed") - plain_keys
+    assert extra
+    assert trimmed.count() == plain.count() + len(extra)

@@ -179,6 +179,19 @@ def test_queue_keeps_the_boundary_row(spark):
     assert queue[0]["band_excess"] == 0.0
 
 
+def test_queue_cap_follows_the_chosen_order(spark):
+    # qty 100 and cost changes of -3, +5, -1 and +2: impacts -300, +500, -100, +200.
+    rows = [("Site", f"k{i}", day(1), "1060", f"S{i}", "A1", None, 10.0 + d, 10.0, d, 10.0, 0.5, 2.5, 100.0)
+            for i, d in enumerate([-3.0, 5.0, -1.0, 2.0])]
+    view = spark.createDataFrame(rows, VIEW).withColumn("asp_z_score", F.lit(0.0))
+    signed = review.review_queue(view, day(1), n=2).collect()
+    assert [r["movement_impact"] for r in signed] == [-300.0, -100.0]
+    absolute = review.review_queue(view, day(1), n=2, order="absolute").collect()
+    assert [r["movement_impact"] for r in absolute] == [500.0, -300.0]
+    with pytest.raises(ValueError):
+        review.review_queue(view, day(1), order="largest")
+
+
 def test_latest_decision_wins_and_resolved_rows_leave_the_view(spark):
     # Made-up reviewer submissions for the test.
     raw = spark.createDataFrame(
