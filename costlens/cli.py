@@ -111,6 +111,7 @@ JOBS: dict[str, Job] = {
     "posting_backlog_value": followup.posting_backlog_value,
     "series_reopen_rate": followup.series_reopen_rate,
     "detector_agreement": investigate.detector_agreement,
+    "unexplained_revaluations": followup.unexplained_revaluations,
 }
 
 # Tables partitioned by hierarchy level.

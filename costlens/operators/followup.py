@@ -135,3 +135,49 @@ def reopen_rate(
         )
         .withColumn("reopen_rate", ratio("reopened_rows", "resolved_rows"))
     )
+
+
+def unexplained_revaluations(
+    postings: DataFrame,
+    anomalous: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    days: int = config.POSTING_FOLLOW_UP_DAYS,
+    orgs=config.ORGS_IN_SCOPE,
+) -> DataFrame:
+    """Per org and week (Monday start): manual revaluations, and those with no anomalous
+    site row of the same org, site and article on their day or the `days` days before.
+
+    Only postings dated in [start + days, end] of in-scope orgs count, so the
+    whole look-back of each lies inside the scored horizon [start, end].
+    Amounts are the net posting per (org, site, article, day).
+    """
+    posted = postings.filter(
+        F.col("day").between(F.lit(start + dt.timedelta(days=days)), F.lit(end))
+        & F.col("org").isin(*orgs)
+    )
+    causes = anomalous.select(
+        F.col("org").alias("_a_org"), F.col("site").alias("_a_site"),
+        F.col("article").alias("_a_article"), F.col("day").alias("_a_day"),
+    ).distinct()
+    cond = (
+        (posted["org"] == causes["_a_org"])
+        & (posted["site"] == causes["_a_site"])
+        & (posted["article"] == causes["_a_article"])
+        & causes["_a_day"].between(F.date_sub(posted["day"], days), posted["day"])
+    )
+    per_posting = (
+        posted.join(causes, cond, "left")
+        .groupBy(*SITE_KEY, "day")
+        .agg(
+            F.max(F.col("_a_day").isNotNull()).alias("explained"),
+            F.max(F.col("net_posting").cast("double")).alias("net"),
+        )
+    )
+    unexplained = ~F.col("explained")
+    return per_posting.groupBy("org", F.date_trunc("week", "day").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("posting_rows"),
+        count_if(unexplained).alias("unexplained_rows"),
+        F.sum(F.when(unexplained, F.col("net")).otherwise(F.lit(0.0))).alias("unexplained_net"),
+        F.sum(F.when(unexplained, F.abs(F.col("net"))).otherwise(F.lit(0.0))).alias("unexplained_abs"),
+    )

@@ -50,3 +50,23 @@ def series_reopen_rate(
     return followup.reopen_rate(
         build.current_decisions(t), anomalous, t.hierarchy(), start, as_of, days
     )
+
+
+def unexplained_revaluations(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    days: int = config.POSTING_FOLLOW_UP_DAYS,
+) -> DataFrame:
+    """Per org and week: manual revaluations with no anomalous site row of the same org,
+    site and article in the `days` days before, and their net and absolute amounts.
+
+    The mirror of the posting backlog: money moved in the ledger that the
+    detector never pointed at, either a miss of the detector or a correction
+    made for another reason.
+    """
+    t = Tables(spark, data_dir)
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    start = config.window_start(as_of, lookback)
+    return followup.unexplained_revaluations(net_postings(t.ledger()), anomalous, start, as_of, days)

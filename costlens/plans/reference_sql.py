@@ -820,6 +820,20 @@ SELECT org, day, count(*) AS site_rows,
        count(*) FILTER (WHERE NOT peer AND NOT hierarchy) AS neither
 FROM paired GROUP BY 1, 2"""
 
+UNEXPLAINED_REVALUATIONS = f"""WITH {HIERARCHY_CTES},
+{ANOMALOUS_SITE_ROWS},
+posted AS (
+  SELECT * FROM postings WHERE org IN {ORGS} AND day BETWEEN {HIERARCHY_START} + 14 AND {AS_OF}),
+flagged AS (
+  SELECT p.*, EXISTS (SELECT 1 FROM anomalous a WHERE a.org = p.org AND a.site = p.site
+                      AND a.article = p.article AND a.day BETWEEN p.day - 14 AND p.day) AS explained
+  FROM posted p)
+SELECT org, date_trunc('week', day)::DATE AS week, count(*) AS posting_rows,
+       count(*) FILTER (WHERE NOT explained) AS unexplained_rows,
+       coalesce(sum(net_posting::DOUBLE) FILTER (WHERE NOT explained), 0) AS unexplained_net,
+       coalesce(sum(abs(net_posting::DOUBLE)) FILTER (WHERE NOT explained), 0) AS unexplained_abs
+FROM flagged GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -880,4 +894,5 @@ BY_JOB: dict[str, str] = {
     "posting_backlog_value": POSTING_BACKLOG_VALUE,
     "series_reopen_rate": SERIES_REOPEN_RATE,
     "detector_agreement": DETECTOR_AGREEMENT,
+    "unexplained_revaluations": UNEXPLAINED_REVALUATIONS,
 }

@@ -1,4 +1,4 @@
-"""Peer-group profile, posting backlog, reopen rate and detector agreement on hand-built rows.
+"""Follow-up jobs and detector agreement on hand-built rows.
 
 Each scenario puts rows on both sides of every boundary (day ranges, group
 sizes, keys that differ in one part) and checks the counts by hand.
@@ -157,3 +157,29 @@ def test_detector_agreement_pairs_flags_per_site_row(spark):
     ], "level string, day date, org string, site string, article string, map_z_score double")
     out = agreement.detector_agreement(peer, hier, day(0), day(5)).collect()
     assert [tuple(r) for r in out] == [("1060", day(0), 5, 1, 1, 1, 2)]
+
+
+def test_unexplained_revaluations_look_back_a_bounded_number_of_days(spark):
+    scored = spark.createDataFrame([
+        scored_row("1", 6, 3.0),                # 14 days before the posting: explains it
+        scored_row("2", 5, 3.0),                # 15 days before: too early
+        scored_row("3", 20, -3.0),              # same day: explains it
+        scored_row("4", 20, 3.0, article="B1"),  # another article: does not
+        scored_row("5", 20, 1.0),               # not anomalous
+    ], SCORED)
+    postings = spark.createDataFrame([
+        ("1060", "1", "A1", day(20), Decimal("10")),
+        ("1060", "2", "A1", day(20), Decimal("-20")),
+        ("1060", "3", "A1", day(20), Decimal("40")),
+        ("1060", "4", "A1", day(20), Decimal("80")),
+        ("1060", "5", "A1", day(19), Decimal("-160")),
+        ("1060", "6", "A1", day(13), Decimal("1")),   # look-back starts before the horizon
+        ("3040", "1", "A1", day(20), Decimal("1")),   # org out of scope
+    ], POSTINGS)
+    out = followup.unexplained_revaluations(postings, followup.anomalous_site_rows(scored), day(0), day(30))
+    got = rows_of(out, ["org", "week"])
+    week = got[("1060", day(14))]
+    assert (week["posting_rows"], week["unexplained_rows"]) == (5, 3)
+    assert week["unexplained_net"] == -20.0 + 80.0 - 160.0
+    assert week["unexplained_abs"] == 20.0 + 80.0 + 160.0
+    assert len(got) == 1
