@@ -112,6 +112,7 @@ JOBS: dict[str, Job] = {
     "series_reopen_rate": followup.series_reopen_rate,
     "detector_agreement": investigate.detector_agreement,
     "unexplained_revaluations": followup.unexplained_revaluations,
+    "restatement_value_change": inputs.restatement_value_change,
 }
 
 # Tables partitioned by hierarchy level.

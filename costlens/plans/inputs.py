@@ -138,3 +138,13 @@ def key_trim_mismatch_audit(
         missing("s_exact").alias("no_sales_exact"),
         missing("s_trim").alias("no_sales_trimmed"),
     )
+
+
+def restatement_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per org and day: keys, reloaded keys, keys whose value or quantity changed between
+    first and latest load, and the stock value that moved (signed and absolute).
+
+    Restatements change the stock the detectors score after the fact; this
+    shows how much money they move and on which days.
+    """
+    return snapshots.restatement_value_change(Tables(spark, data_dir).stock())

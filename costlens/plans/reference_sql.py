@@ -834,6 +834,30 @@ SELECT org, date_trunc('week', day)::DATE AS week, count(*) AS posting_rows,
        coalesce(sum(abs(net_posting::DOUBLE)) FILTER (WHERE NOT explained), 0) AS unexplained_abs
 FROM flagged GROUP BY 1, 2"""
 
+RESTATEMENT_VALUE_CHANGE = """WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY soh_date, salesorg_id, site, article, article_uom
+           ORDER BY loaded_at ASC, stock_at_map ASC NULLS FIRST, stock_on_hand ASC NULLS FIRST) AS first_rn,
+         row_number() OVER (PARTITION BY soh_date, salesorg_id, site, article, article_uom
+           ORDER BY loaded_at DESC, stock_at_map DESC NULLS LAST, stock_on_hand DESC NULLS LAST) AS last_rn,
+         count(*) OVER (PARTITION BY soh_date, salesorg_id, site, article, article_uom) AS loads
+  FROM stock_snapshot),
+per_key AS (
+  SELECT f.salesorg_id, f.soh_date, f.loads,
+         coalesce(l.stock_at_map, 0) - coalesce(f.stock_at_map, 0) AS change,
+         (f.stock_at_map IS DISTINCT FROM l.stock_at_map
+          OR f.stock_on_hand IS DISTINCT FROM l.stock_on_hand) AS changed
+  FROM ranked f JOIN ranked l
+    ON f.soh_date = l.soh_date AND f.salesorg_id IS NOT DISTINCT FROM l.salesorg_id
+   AND f.site = l.site AND f.article IS NOT DISTINCT FROM l.article
+   AND f.article_uom IS NOT DISTINCT FROM l.article_uom
+  WHERE f.first_rn = 1 AND l.last_rn = 1)
+SELECT salesorg_id, soh_date, count(*) AS keys,
+       count(*) FILTER (WHERE loads > 1) AS reloaded_keys,
+       count(*) FILTER (WHERE changed) AS changed_keys,
+       sum(change)::DOUBLE AS value_change, sum(abs(change))::DOUBLE AS abs_value_change
+FROM per_key GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -895,4 +919,5 @@ BY_JOB: dict[str, str] = {
     "series_reopen_rate": SERIES_REOPEN_RATE,
     "detector_agreement": DETECTOR_AGREEMENT,
     "unexplained_revaluations": UNEXPLAINED_REVALUATIONS,
+    "restatement_value_change": RESTATEMENT_VALUE_CHANGE,
 }

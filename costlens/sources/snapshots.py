@@ -87,3 +87,33 @@ def late_load_audit(stock: DataFrame) -> DataFrame:
         F.max("max_delay").cast("int").alias("max_delay"),
         F.sum(F.when(F.col("versions") > 1, 1).otherwise(0)).cast("long").alias("restated"),
     )
+
+
+def restatement_value_change(stock: DataFrame) -> DataFrame:
+    """Per org and day: stock value moved by reloads, from each key's first load to its latest.
+
+    The first load has the smallest ``loaded_at`` (ties to the smaller value,
+    then quantity, NULL first); the latest is the one :func:`latest_snapshot`
+    keeps.  A key changed when value or quantity differs between the two,
+    NULLs compared as values.  NULL values read as 0 in the money columns.
+    Both ends are aggregates (partial, then final), so a key with many loads
+    never sits whole in one task.
+    """
+    load = F.struct("loaded_at", "stock_at_map", "stock_on_hand")
+    per_key = stock.groupBy(*SNAPSHOT_KEY).agg(
+        F.count(F.lit(1)).alias("loads"), F.min(load).alias("first"), F.max(load).alias("last")
+    )
+    first_value = F.coalesce(F.col("first.stock_at_map"), F.lit(0).cast("decimal(18,2)"))
+    last_value = F.coalesce(F.col("last.stock_at_map"), F.lit(0).cast("decimal(18,2)"))
+    change = last_value - first_value
+    changed = ~(
+        F.col("first.stock_at_map").eqNullSafe(F.col("last.stock_at_map"))
+        & F.col("first.stock_on_hand").eqNullSafe(F.col("last.stock_on_hand"))
+    )
+    return per_key.groupBy("salesorg_id", "soh_date").agg(
+        F.count(F.lit(1)).alias("keys"),
+        F.sum(F.when(F.col("loads") > 1, 1).otherwise(0)).cast("long").alias("reloaded_keys"),
+        F.sum(F.when(changed, 1).otherwise(0)).cast("long").alias("changed_keys"),
+        F.sum(change).cast("double").alias("value_change"),
+        F.sum(F.abs(change)).cast("double").alias("abs_value_change"),
+    )

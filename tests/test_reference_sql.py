@@ -78,6 +78,7 @@ JOBS = {
     "series_reopen_rate": followup.series_reopen_rate,
     "detector_agreement": investigate.detector_agreement,
     "unexplained_revaluations": followup.unexplained_revaluations,
+    "restatement_value_change": inputs.restatement_value_change,
 }
 
 
@@ -98,7 +99,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
     ["snapshot_latest", "snapshot_quarantine", "price_intervals", "daily_sales_rollup",
      "net_ledger_postings", "peer_baseline", "hierarchy_rollup", "decision_log_append",
      "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
-     "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate"],
+     "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
+     "restatement_value_change"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)

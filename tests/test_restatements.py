@@ -1,0 +1,51 @@
+"""Restatement money: first load against latest load per snapshot key, on hand-built loads."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from costlens.sources.snapshots import restatement_value_change
+
+STOCK = (
+    "soh_date date, salesorg_id string, site string, article string, article_uom string, "
+    "stock_at_map decimal(18,2), stock_on_hand decimal(18,3), loaded_at timestamp"
+)
+DAY = dt.date(2026, 6, 1)
+
+
+def at(hour: int) -> dt.datetime:
+    return dt.datetime(2026, 6, 2, hour)
+
+
+def test_restatements_compare_first_and_latest_load(spark):
+    d = Decimal
+    rows = [
+        # S1: restated to 150, then back to 100: reloaded, not changed.
+        (DAY, "1060", "S1", "A1", "EA", d("100"), d("10"), at(1)),
+        (DAY, "1060", "S1", "A1", "EA", d("150"), d("10"), at(2)),
+        (DAY, "1060", "S1", "A1", "EA", d("100"), d("10"), at(3)),
+        # S2: NULL value restated to 30: +30.
+        (DAY, "1060", "S2", "A1", "EA", None, d("3"), at(1)),
+        (DAY, "1060", "S2", "A1", "EA", d("30"), d("3"), at(2)),
+        # S3: two loads at the same time; the larger value wins as latest, the smaller is first.
+        (DAY, "1060", "S3", "A1", "EA", d("70"), d("7"), at(1)),
+        (DAY, "1060", "S3", "A1", "EA", d("50"), d("7"), at(1)),
+        # S4: quantity restated only: changed, no money moved.
+        (DAY, "1060", "S4", "A1", "EA", d("20"), d("2"), at(1)),
+        (DAY, "1060", "S4", "A1", "EA", d("20"), d("4"), at(5)),
+        # S5: loaded once; an exact repeat elsewhere is a reload without change.
+        (DAY, "1060", "S5", "A1", "EA", d("-40"), d("-4"), at(1)),
+        (DAY, "1060", "S6", "A1", "EA", d("5"), d("1"), at(1)),
+        (DAY, "1060", "S6", "A1", "EA", d("5"), d("1"), at(1)),
+        # Another org and day are other groups.
+        (DAY, "1030", "S1", "A1", "EA", d("1"), d("1"), at(1)),
+    ]
+    out = {(r["salesorg_id"], r["soh_date"]): r for r in restatement_value_change(spark.createDataFrame(rows, STOCK)).collect()}
+    r = out[("1060", DAY)]
+    assert (r["keys"], r["reloaded_keys"], r["changed_keys"]) == (6, 5, 3)
+    assert r["value_change"] == 30.0 + 20.0
+    assert r["abs_value_change"] == 30.0 + 20.0
+    other = out[("1030", DAY)]
+    assert (other["keys"], other["reloaded_keys"], other["changed_keys"], other["value_change"]) == (1, 0, 0, 0.0)
+    assert len(out) == 2
