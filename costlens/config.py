@@ -67,6 +67,9 @@ POSTING_FOLLOW_UP_DAYS = 14
 # A resolved row whose series is anomalous again within this many days reopens.
 REOPEN_DAYS = 7
 
+# A below-cost run is reported from this many consecutive days on.
+BELOW_COST_MIN_DAYS = 7
+
 # Review defaults.
 REVIEW_MIN_IMPACT = 100.0
 REVIEW_QUEUE_ROWS = 10_000

@@ -198,6 +198,34 @@ def anomaly_runs(detected: DataFrame, k: float = config.Z_LIMIT) -> DataFrame:
     )
 
 
+def below_cost_runs(baseline: DataFrame, min_days: int = config.BELOW_COST_MIN_DAYS) -> DataFrame:
+    """Runs of at least `min_days` consecutive calendar days on which a series is stocked
+    and its list price is below its unit cost.
+
+    Gaps and islands as in :func:`anomaly_runs`; a missing day or a day at or
+    above cost breaks a run.  The shortfall of a day is (cost - price) * qty;
+    a run reports its largest and its last.
+    """
+    below = priced_below_cost(baseline).withColumn(
+        "_shortfall", (F.col("map") - F.col("asp")) * F.col("qty")
+    )
+    island = day_number("day") - F.row_number().over(series_window())
+    last = F.max_by(F.col("_shortfall"), F.col("day"))
+    return (
+        below.withColumn("_island", island)
+        .groupBy(*SERIES, "_island")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count(F.lit(1)).cast("int").alias("days"),
+            F.max("_shortfall").alias("peak_shortfall"),
+            last.alias("last_shortfall"),
+        )
+        .filter(F.col("days") >= min_days)
+        .drop("_island")
+    )
+
+
 def adaptive_cutoff(
     detected: DataFrame, share: float = 0.05, floor: float = 1.0, k: float = config.Z_LIMIT
 ) -> DataFrame:
@@ -269,12 +297,17 @@ def price_coverage(baseline: DataFrame) -> DataFrame:
     )
 
 
-def below_cost_selling(baseline: DataFrame) -> DataFrame:
-    """Per org and day: stocked rows whose list price is below unit cost, and the shortfall."""
-    below = baseline.filter(
+def priced_below_cost(baseline: DataFrame) -> DataFrame:
+    """Stocked rows whose list price is below their unit cost."""
+    return baseline.filter(
         (F.col("qty") > 0) & F.col("asp").isNotNull() & F.col("map").isNotNull()
         & (F.col("asp") < F.col("map"))
     )
+
+
+def below_cost_selling(baseline: DataFrame) -> DataFrame:
+    """Per org and day: stocked rows whose list price is below unit cost, and the shortfall."""
+    below = priced_below_cost(baseline)
     return below.groupBy("org", "day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("article").alias("articles"),

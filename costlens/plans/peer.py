@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.operators import detection, investigate, peers
+from costlens.operators import detection, followup, investigate, peers
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
 from costlens.sources.tables import Tables
@@ -149,3 +149,23 @@ def peer_group_size_profile(
     """
     panel = build.stock_panel(Tables(spark, data_dir), as_of, lookback)
     return peers.peer_group_profile(panel)
+
+
+def persistent_below_cost(
+    spark: SparkSession,
+    data_dir: str,
+    min_days: int = config.BELOW_COST_MIN_DAYS,
+) -> DataFrame:
+    """Runs of at least `min_days` consecutive days on which a stocked site line's list
+    price is below its unit cost, with its department and the shortfall at risk.
+
+    A day below cost can be a pricing lag; a run of a week or more is a margin
+    leak or a wrong cost, and the department shows who owns it.
+    """
+    t = Tables(spark, data_dir)
+    runs = investigate.below_cost_runs(build.baseline(t), min_days)
+    labelled = runs.join(followup.department_of(t.hierarchy()), ["article", "org"], "left")
+    return labelled.select(
+        "org", F.coalesce(F.col("department"), F.lit("")).alias("department"),
+        "site", "article", "uom", "first_day", "last_day", "days", "peak_shortfall", "last_shortfall",
+    )

@@ -858,6 +858,26 @@ SELECT salesorg_id, soh_date, count(*) AS keys,
        sum(change)::DOUBLE AS value_change, sum(abs(change))::DOUBLE AS abs_value_change
 FROM per_key GROUP BY 1, 2"""
 
+PERSISTENT_BELOW_COST = f"""WITH {baseline_ctes(PEER_START)},
+below AS (
+  SELECT org, site, article, uom, day, ("map" - asp) * qty AS shortfall,
+         date_diff('day', DATE '1970-01-01', day)
+           - row_number() OVER (PARTITION BY org, site, article, uom ORDER BY day) AS island
+  FROM baseline
+  WHERE qty > 0 AND asp IS NOT NULL AND "map" IS NOT NULL AND asp < "map"),
+runs AS (
+  SELECT org, site, article, uom, min(day) AS first_day, max(day) AS last_day,
+         count(*)::INTEGER AS days, max(shortfall) AS peak_shortfall,
+         arg_max(shortfall, day) AS last_shortfall
+  FROM below GROUP BY org, site, article, uom, island
+  HAVING count(*) >= 7),
+departments AS (
+  SELECT Article, SalesOrg, max(coalesce(DepartmentDescription, '')) AS department
+  FROM article_hierarchy GROUP BY 1, 2)
+SELECT r.org, coalesce(d.department, '') AS department, r.site, r.article, r.uom,
+       r.first_day, r.last_day, r.days, r.peak_shortfall, r.last_shortfall
+FROM runs r LEFT JOIN departments d ON d.Article = r.article AND d.SalesOrg = r.org"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -920,4 +940,5 @@ BY_JOB: dict[str, str] = {
     "detector_agreement": DETECTOR_AGREEMENT,
     "unexplained_revaluations": UNEXPLAINED_REVALUATIONS,
     "restatement_value_change": RESTATEMENT_VALUE_CHANGE,
+    "persistent_below_cost": PERSISTENT_BELOW_COST,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from costlens.operators import agreement, followup, peers
+from costlens.operators import agreement, followup, investigate, peers
 
 DAY0 = dt.date(2026, 8, 3)  # a Monday
 PANEL = (
@@ -183,3 +183,24 @@ def test_unexplained_revaluations_look_back_a_bounded_number_of_days(spark):
     assert week["unexplained_net"] == -20.0 + 80.0 - 160.0
     assert week["unexplained_abs"] == 20.0 + 80.0 + 160.0
     assert len(got) == 1
+
+
+def test_below_cost_runs_need_consecutive_stocked_days_below_cost(spark):
+    def line(i, qty=10.0, cost=5.0, price=4.0, site="1"):
+        return (day(i), "1060", site, "A1", "EA", qty, cost, price)
+
+    rows = (
+        [line(i) for i in range(0, 7)]            # days 0-6: a run of 7
+        + [line(7, price=5.0)]                    # at cost: breaks it
+        + [line(i) for i in range(8, 12)]         # days 8-11: only 4
+        + [line(12, qty=0.0)]                     # no stock: breaks
+        + [line(i) for i in range(13, 20) if i != 16]  # day 16 missing: 3 + 3
+        + [line(i, site="2", price=None if i == 3 else 4.0) for i in range(0, 8)]  # NULL price on day 3
+        + [line(i, site="3", cost=6.0 if i == 6 else 5.0) for i in range(0, 7)]   # a second run of 7
+    )
+    df = spark.createDataFrame(
+        rows, "day date, org string, site string, article string, uom string, qty double, map double, asp double"
+    )
+    got = sorted(tuple(r) for r in investigate.below_cost_runs(df, 7).select(
+        "site", "first_day", "last_day", "days", "peak_shortfall", "last_shortfall").collect())
+    assert got == [("1", day(0), day(6), 7, 10.0, 10.0), ("3", day(0), day(6), 7, 20.0, 20.0)]

@@ -79,6 +79,7 @@ JOBS = {
     "detector_agreement": investigate.detector_agreement,
     "unexplained_revaluations": followup.unexplained_revaluations,
     "restatement_value_change": inputs.restatement_value_change,
+    "persistent_below_cost": peer.persistent_below_cost,
 }
 
 
