@@ -147,18 +147,15 @@ def peer_group_profile(panel: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.grouping("uom").alias("_by_site")
     )
     by_unit = F.col("_by_site") == 0
-
-    def over_units(c):
-        return F.when(by_unit, c)
-
+    unit_lines = F.when(by_unit, F.col("n"))
     return (
         counted.groupBy(*keys)
         .agg(
             F.count(F.when(~by_unit, F.col("site"))).alias("sites"),
-            F.sum(over_units(F.col("n"))).alias("stock_lines"),
-            F.count(over_units(F.lit(1))).alias("units"),
-            F.count(over_units(F.when(F.col("n") == 1, F.lit(1)))).alias("lone_lines"),
-            F.max(over_units(F.col("n"))).alias("largest_group"),
+            F.sum(unit_lines).alias("stock_lines"),
+            F.count(unit_lines).alias("units"),
+            F.count(F.when(unit_lines == 1, F.lit(1))).alias("lone_lines"),
+            F.max(unit_lines).alias("largest_group"),
         )
         .withColumn("lone_share", ratio("lone_lines", "stock_lines"))
     )
