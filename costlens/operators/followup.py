@@ -30,7 +30,7 @@ def anomalous_site_rows(scored: DataFrame, k: float = config.Z_LIMIT) -> DataFra
     return scored.filter(
         (F.col("level") == "Site") & (F.abs(F.col("map_z_score")) > k)
     ).select(
-        "series_key", "day", *SITE_KEY, "uom",
+        "level", "series_key", "day", *SITE_KEY, "uom",
         movement_impact().alias("movement_impact"),
     )
 
@@ -56,7 +56,7 @@ def posting_backlog(
     )
     per_row = (
         anomalous.join(posted_days, cond, "left")
-        .groupBy(*SITE_KEY, "series_key", "day")
+        .groupBy(*SITE_KEY, "level", "series_key", "day")
         .agg(
             F.max(F.col("_p_day").isNotNull()).alias("posted"),
             F.max(F.abs(F.col("movement_impact"))).alias("money"),

@@ -168,7 +168,7 @@ def score_levels(
     about ``rate`` of its level and tiny moves do not score high.  A missing
     std scores 0.  Statistics take values snapped to 1e-9 (see ``snap``).
     """
-    w = Window.partitionBy("series_key").orderBy(day_number("day"))
+    w = Window.partitionBy("level", "series_key").orderBy(day_number("day"))
     frame = w.rangeBetween(-days, 0)
     df = rolled.withColumns({
         "_jmap": snap(jittered("map", "series_key", "day", "map", seed, rate)),
@@ -229,16 +229,18 @@ def significant_series(
     """Whole history of each site series with a material anomalous day.
 
     A (org, site, article, unit) qualifies when, on some day, its site rows
-    with abs(z) > k move abs(sum(qty * map_diff)) > floor.  Rolled-up rows
-    carry site 'ALL' and never qualify.
+    with abs(z) > k move abs(sum(qty * map_diff)) > floor.  Only site rows are
+    kept; the level filter reaches the roll-up, so state and org levels are
+    never aggregated or scored for this job.
     """
     keys = ["org", "site", "article", "uom"]
+    site_rows = detected.filter(F.col("level") == "Site")
     qualifying = (
-        detected.filter((F.col("level") == "Site") & (F.abs(F.col("map_z_score")) > k))
+        site_rows.filter(F.abs(F.col("map_z_score")) > k)
         .groupBy(*keys, "day")
         .agg(F.sum(F.col("qty") * F.col("map_diff")).alias("_moved"))
         .filter(F.abs(F.col("_moved")) > floor)
         .select(*keys)
         .distinct()
     )
-    return detected.join(qualifying, keys, "left_semi")
+    return site_rows.join(qualifying, keys, "left_semi")

@@ -89,3 +89,12 @@ def test_peer_group_profile_is_one_pass_over_keys_only(spark, small_dir):
     scans = [s for s in text.split("Scan parquet") if "stock_snapshot" in s]
     schema = re.search(r"ReadSchema: struct<(.*)>", scans[0]).group(1)
     assert "stock_at_map" not in schema and "stock_on_hand" not in schema
+
+
+@pytest.mark.parametrize(
+    "job", [hierarchy.significant_series, followup.posting_backlog_value, review.review_queue],
+    ids=lambda j: j.__name__,
+)
+def test_site_only_jobs_filter_the_level_before_scoring(spark, small_dir, job):
+    lines = plan(job(spark, small_dir)).splitlines()
+    assert any("Filter" in line and "spark_grouping_id" in line for line in lines)
