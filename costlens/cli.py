@@ -114,6 +114,7 @@ JOBS: dict[str, Job] = {
     "unexplained_revaluations": followup.unexplained_revaluations,
     "restatement_value_change": inputs.restatement_value_change,
     "persistent_below_cost": peer.persistent_below_cost,
+    "decision_consistency": decisions.decision_consistency,
 }
 
 # Tables partitioned by hierarchy level.

@@ -68,3 +68,13 @@ def decision_records(t: Tables) -> DataFrame:
 def record_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field names and types over every JSON decision record, with their load types."""
     return decisions.record_field_types(decision_records(Tables(spark, data_dir)))
+
+
+def decision_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per org, article and day with two or more decided sites: sites whose current
+    resolution or adjustment differs from the majority, and the resolution share.
+
+    Sites of one article on one day usually share a cause; split answers point
+    at reviews to align.
+    """
+    return decisions.decision_consistency(build.current_decisions(Tables(spark, data_dir)))

@@ -878,6 +878,20 @@ SELECT r.org, coalesce(d.department, '') AS department, r.site, r.article, r.uom
        r.first_day, r.last_day, r.days, r.peak_shortfall, r.last_shortfall
 FROM runs r LEFT JOIN departments d ON d.Article = r.article AND d.SalesOrg = r.org"""
 
+DECISION_CONSISTENCY = f"""WITH {DECISION_CTES},
+per_group AS (
+  SELECT salesorg_id AS org, article, soh_date AS day, count(*) AS sites,
+         count(*) FILTER (WHERE resolution_description = 'Resolved') AS resolved,
+         count(*) FILTER (WHERE resolution_description = 'Unresolved') AS unresolved,
+         count(*) FILTER (WHERE adjustment_description = 'Adjustment Required') AS adj_required,
+         count(*) FILTER (WHERE adjustment_description = 'No Adjustment Required') AS adj_not,
+         count(*) FILTER (WHERE adjustment_description = 'Do not know') AS adj_unknown
+  FROM current_decisions GROUP BY 1, 2, 3)
+SELECT org, article, day, sites, sites - greatest(resolved, unresolved) AS resolution_disagreeing,
+       sites - greatest(adj_required, adj_not, adj_unknown) AS adjustment_disagreeing,
+       (sites - greatest(resolved, unresolved))::DOUBLE / sites AS disagreement_share
+FROM per_group WHERE sites >= 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -941,4 +955,5 @@ BY_JOB: dict[str, str] = {
     "unexplained_revaluations": UNEXPLAINED_REVALUATIONS,
     "restatement_value_change": RESTATEMENT_VALUE_CHANGE,
     "persistent_below_cost": PERSISTENT_BELOW_COST,
+    "decision_consistency": DECISION_CONSISTENCY,
 }

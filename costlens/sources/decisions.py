@@ -121,6 +121,37 @@ def decision_outcomes(latest: DataFrame) -> DataFrame:
     )
 
 
+def answered(c: str, value: str) -> Column:
+    """Number of rows whose column `c` equals `value`."""
+    return F.sum(F.when(F.col(c) == value, 1).otherwise(0))
+
+
+def decision_consistency(latest: DataFrame) -> DataFrame:
+    """Per org, article and day with at least two decided sites: how many sites differ
+    from the majority answer.
+
+    Current decisions of one article on one day usually share a cause, so a
+    split answer points at inconsistent review.  The count of sites outside the
+    majority is the group size minus the largest answer count, so ties need
+    no rule: with two answers it is the smaller count.
+    """
+    per_group = latest.groupBy(
+        F.col("salesorg_id").alias("org"), "article", F.col("soh_date").alias("day")
+    ).agg(
+        F.count(F.lit(1)).alias("sites"),
+        *[answered("resolution_description", r).alias(f"_r{i}") for i, r in enumerate(config.RESOLUTIONS)],
+        *[answered("adjustment_description", a).alias(f"_a{i}") for i, a in enumerate(config.ADJUSTMENTS)],
+    ).filter(F.col("sites") >= 2)
+    resolution_majority = F.greatest(*[F.col(f"_r{i}") for i in range(len(config.RESOLUTIONS))])
+    adjustment_majority = F.greatest(*[F.col(f"_a{i}") for i in range(len(config.ADJUSTMENTS))])
+    return per_group.select(
+        "org", "article", "day", "sites",
+        (F.col("sites") - resolution_majority).alias("resolution_disagreeing"),
+        (F.col("sites") - adjustment_majority).alias("adjustment_disagreeing"),
+        ((F.col("sites") - resolution_majority) / F.col("sites")).alias("disagreement_share"),
+    )
+
+
 def decision_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of hours from stock day to decision, per org."""
     micros = F.unix_micros("posting_dt") - F.unix_date("soh_date").cast("long") * 86_400_000_000

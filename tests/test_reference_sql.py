@@ -80,6 +80,7 @@ JOBS = {
     "unexplained_revaluations": followup.unexplained_revaluations,
     "restatement_value_change": inputs.restatement_value_change,
     "persistent_below_cost": peer.persistent_below_cost,
+    "decision_consistency": decisions.decision_consistency,
 }
 
 
@@ -101,7 +102,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
      "net_ledger_postings", "peer_baseline", "hierarchy_rollup", "decision_log_append",
      "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
      "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
-     "restatement_value_change"],
+     "restatement_value_change", "decision_consistency"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)

@@ -217,3 +217,24 @@ def test_latest_decision_wins_and_resolved_rows_leave_the_view(spark):
         ["day", "article", "site", "org"], "left",
     )
     assert review.suppress_reviewed(annotated).count() == 0
+
+
+def test_decision_consistency_counts_sites_outside_the_majority(spark):
+    # Made-up current decisions for the test.
+    rows = [
+        # A1 on day 1: two Resolved, one Unresolved; adjustments all differ.
+        (day(1), "A1", "S1", "1060", "Resolved", "Adjustment Required"),
+        (day(1), "A1", "S2", "1060", "Resolved", "No Adjustment Required"),
+        (day(1), "A1", "S3", "1060", "Unresolved", "Do not know"),
+        # A1 on day 2: a tie, one each way.
+        (day(2), "A1", "S1", "1060", "Resolved", "Do not know"),
+        (day(2), "A1", "S2", "1060", "Unresolved", "Do not know"),
+        # A2: a single decided site, left out.
+        (day(1), "A2", "S1", "1060", "Resolved", "Do not know"),
+    ]
+    latest = spark.createDataFrame(
+        rows, "soh_date date, article string, site string, salesorg_id string, "
+        "resolution_description string, adjustment_description string",
+    )
+    got = {(r["article"], r["day"]): tuple(r)[3:] for r in decisions.decision_consistency(latest).collect()}
+    assert got == {("A1", day(1)): (3, 1, 2, 1 / 3), ("A1", day(2)): (2, 1, 0, 0.5)}
