@@ -115,6 +115,7 @@ JOBS: dict[str, Job] = {
     "restatement_value_change": inputs.restatement_value_change,
     "persistent_below_cost": peer.persistent_below_cost,
     "decision_consistency": decisions.decision_consistency,
+    "price_change_cost_response": followup.price_change_cost_response,
 }
 
 # Tables partitioned by hierarchy level.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from costlens import config
 from costlens.functions.columns import movement_impact, ratio
+from costlens.operators.dims import site_states
 from costlens.operators.investigate import count_if
 
 SITE_KEY = ["org", "site", "article"]
@@ -181,3 +182,59 @@ def unexplained_revaluations(
         F.sum(F.when(unexplained, F.col("net")).otherwise(F.lit(0.0))).alias("unexplained_net"),
         F.sum(F.when(unexplained, F.abs(F.col("net"))).otherwise(F.lit(0.0))).alias("unexplained_abs"),
     )
+
+
+def price_change_response(
+    changes: DataFrame,
+    anomalous: DataFrame,
+    sites: DataFrame,
+    hierarchy: DataFrame,
+    start: dt.date,
+    end: dt.date,
+    days: int = config.REOPEN_DAYS,
+    orgs=config.ORGS_IN_SCOPE,
+) -> DataFrame:
+    """Per org and department: sell-price changes, and how many are followed by an
+    anomalous unit cost at the same site and article on their day or within `days` days.
+
+    A price change should not move the moving average cost; a cost anomaly
+    right after one often means a price was entered where a cost belongs.
+    Only changes of a non-zero amount dated in [start, end - days] count, so
+    every follow-up day lies inside the scored horizon; the org of a change
+    is the org of its site in the site master (in-scope orgs only).
+    """
+    org_sites = site_states(sites).filter(F.col("org").isin(*orgs)).select("org", "site")
+    changed = (
+        changes.filter(
+            (F.col("change") != 0)
+            & F.col("valid_from").between(F.lit(start), F.lit(end - dt.timedelta(days=days)))
+        )
+        .select("article", "site", "valid_from")
+        .join(org_sites, "site")
+    )
+    again = anomalous.select(
+        F.col("org").alias("_a_org"), F.col("site").alias("_a_site"),
+        F.col("article").alias("_a_article"), F.col("day").alias("_a_day"),
+    ).distinct()
+    cond = (
+        (changed["org"] == again["_a_org"])
+        & (changed["site"] == again["_a_site"])
+        & (changed["article"] == again["_a_article"])
+        & again["_a_day"].between(changed["valid_from"], F.date_add(changed["valid_from"], days))
+    )
+    per_change = (
+        changed.join(again, cond, "left")
+        .groupBy(*SITE_KEY, "valid_from")
+        .agg(F.max(F.col("_a_day").isNotNull()).alias("followed"))
+    )
+    labelled = per_change.join(department_of(hierarchy), ["article", "org"], "left").withColumn(
+        "department", F.coalesce(F.col("department"), F.lit(""))
+    )
+    return (
+        labelled.groupBy("org", "department")
+        .agg(
+            F.count(F.lit(1)).alias("price_changes"),
+            count_if(F.col("followed")).alias("followed_changes"),
+        )
+        .withColumn("response_rate", ratio("followed_changes", "price_changes"))
+    )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens import config
-from costlens.operators import followup
+from costlens.operators import followup, prices
 from costlens.operators.facts import net_postings
 from costlens.plans import build
 from costlens.sources.tables import Tables
@@ -70,3 +70,23 @@ def unexplained_revaluations(
     anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
     start = config.window_start(as_of, lookback)
     return followup.unexplained_revaluations(net_postings(t.ledger()), anomalous, start, as_of, days)
+
+
+def price_change_cost_response(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    days: int = config.REOPEN_DAYS,
+) -> DataFrame:
+    """Per org and department: sell-price changes and the share followed within `days`
+    days by an anomalous unit cost at the same site and article.
+
+    A price change should leave the cost alone; a high share points at prices
+    keyed as costs, or costs revalued together with prices.
+    """
+    t = Tables(spark, data_dir)
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    start = config.window_start(as_of, lookback)
+    changes = prices.price_changes(build.intervals(t, as_of), start, as_of)
+    return followup.price_change_response(changes, anomalous, t.sites(), t.hierarchy(), start, as_of, days)

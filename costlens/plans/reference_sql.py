@@ -892,6 +892,32 @@ SELECT org, article, day, sites, sites - greatest(resolved, unresolved) AS resol
        (sites - greatest(resolved, unresolved))::DOUBLE / sites AS disagreement_share
 FROM per_group WHERE sites >= 2"""
 
+PRICE_CHANGE_COST_RESPONSE = f"""WITH {HIERARCHY_CTES},
+{ANOMALOUS_SITE_ROWS},
+chained AS (
+  SELECT article, site, valid_from, price,
+         lag(price) OVER (PARTITION BY article, site ORDER BY valid_from) AS prev_price,
+         lag(valid_from) OVER (PARTITION BY article, site ORDER BY valid_from) AS prev_from
+  FROM intervals),
+changes AS (
+  SELECT c.article, c.site, c.valid_from, st.SalesOrganisation AS org
+  FROM chained c JOIN states st ON st.Site = c.site
+  WHERE c.prev_from IS NOT NULL AND c.price <> c.prev_price AND st.SalesOrganisation IN {ORGS}
+    AND c.valid_from BETWEEN {HIERARCHY_START} AND {AS_OF} - 7),
+flagged AS (
+  SELECT ch.*, EXISTS (SELECT 1 FROM anomalous a WHERE a.org = ch.org AND a.site = ch.site
+                       AND a.article = ch.article
+                       AND a.day BETWEEN ch.valid_from AND ch.valid_from + 7) AS followed
+  FROM changes ch),
+departments AS (
+  SELECT Article, SalesOrg, max(coalesce(DepartmentDescription, '')) AS department
+  FROM article_hierarchy GROUP BY 1, 2)
+SELECT f.org, coalesce(d.department, '') AS department, count(*) AS price_changes,
+       count(*) FILTER (WHERE followed) AS followed_changes,
+       (count(*) FILTER (WHERE followed))::DOUBLE / count(*) AS response_rate
+FROM flagged f LEFT JOIN departments d ON d.Article = f.article AND d.SalesOrg = f.org
+GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -956,4 +982,5 @@ BY_JOB: dict[str, str] = {
     "restatement_value_change": RESTATEMENT_VALUE_CHANGE,
     "persistent_below_cost": PERSISTENT_BELOW_COST,
     "decision_consistency": DECISION_CONSISTENCY,
+    "price_change_cost_response": PRICE_CHANGE_COST_RESPONSE,
 }

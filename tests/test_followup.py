@@ -204,3 +204,33 @@ def test_below_cost_runs_need_consecutive_stocked_days_below_cost(spark):
     got = sorted(tuple(r) for r in investigate.below_cost_runs(df, 7).select(
         "site", "first_day", "last_day", "days", "peak_shortfall", "last_shortfall").collect())
     assert got == [("1", day(0), day(6), 7, 10.0, 10.0), ("3", day(0), day(6), 7, 20.0, 20.0)]
+
+
+def test_price_change_response_counts_changes_followed_by_a_cost_anomaly(spark):
+    changes = spark.createDataFrame([
+        ("A1", "1", day(2), 1.0),    # anomaly 7 days later: followed
+        ("A1", "2", day(2), -1.0),   # anomaly 8 days later: not
+        ("A1", "3", day(2), 0.0),    # no change in price: left out
+        ("A1", "4", day(2), 2.0),    # site of an out-of-scope org: left out
+        ("A1", "5", day(25), 1.0),   # follow-up runs past the horizon: left out
+        ("B1", "1", day(3), 1.0),    # anomaly on the same day: followed
+    ], "article string, site string, valid_from date, change double")
+    scored = spark.createDataFrame([
+        scored_row("1", 9, 3.0),
+        scored_row("2", 10, 3.0),
+        scored_row("3", 2, 3.0),
+        scored_row("1", 3, 3.0, article="B1"),
+    ], SCORED)
+    sites = spark.createDataFrame([
+        ("1060", "1", "NSW", "10"), ("1060", "1", "NSW", "30"),  # one site, two channels
+        ("1060", "2", "NSW", "10"), ("1060", "3", None, "10"), ("3040", "4", "WA", "10"),
+        ("1060", "5", "NSW", "10"),
+    ], "SalesOrganisation string, Site string, State string, DistributionChannel string")
+    hier = spark.createDataFrame([("A1", "1060", "Fresh", "c", "s")], HIERARCHY)
+    out = followup.price_change_response(
+        changes, followup.anomalous_site_rows(scored), sites, hier, day(0), day(30)
+    )
+    got = rows_of(out, ["org", "department"])
+    assert (got[("1060", "Fresh")]["price_changes"], got[("1060", "Fresh")]["followed_changes"]) == (2, 1)
+    assert (got[("1060", "")]["price_changes"], got[("1060", "")]["response_rate"]) == (1, 1.0)
+    assert len(got) == 2

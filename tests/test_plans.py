@@ -38,7 +38,8 @@ def formatted(df) -> str:
     [peer.peer_spread_detection, peer.scored_detection, hierarchy.hierarchy_detection,
      hierarchy.significant_series, review.review_queue, review.article_drilldown,
      investigate.widespread_anomalies, followup.posting_backlog_value,
-     followup.series_reopen_rate, investigate.detector_agreement],
+     followup.series_reopen_rate, investigate.detector_agreement,
+     followup.unexplained_revaluations, followup.price_change_cost_response],
     ids=lambda j: j.__name__,
 )
 def test_no_nested_loop_or_cartesian_join(spark, small_dir, job):

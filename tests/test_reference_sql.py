@@ -81,6 +81,7 @@ JOBS = {
     "restatement_value_change": inputs.restatement_value_change,
     "persistent_below_cost": peer.persistent_below_cost,
     "decision_consistency": decisions.decision_consistency,
+    "price_change_cost_response": followup.price_change_cost_response,
 }
 
 
