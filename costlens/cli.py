@@ -116,6 +116,8 @@ JOBS: dict[str, Job] = {
     "persistent_below_cost": peer.persistent_below_cost,
     "decision_consistency": decisions.decision_consistency,
     "price_change_cost_response": followup.price_change_cost_response,
+    "series_gap_report": peer.series_gap_report,
+    "revaluation_by_user_type": inputs.revaluation_by_user_type,
 }
 
 # Tables partitioned by hierarchy level.

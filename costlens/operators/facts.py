@@ -93,3 +93,43 @@ def net_postings(
         .groupBy(*POSTING_KEY)
         .agg(F.sum("amount").cast("decimal(28,2)").alias("net_posting"))
     )
+
+
+def revaluations_by_user_type(
+    ledger: DataFrame,
+    accounts: Sequence[str] = config.REVALUATION_ACCOUNTS,
+    doc_type: str = config.REVALUATION_DOC_TYPE,
+    batch_mark: str = config.BATCH_USER_MARK,
+) -> DataFrame:
+    """Per org and week (Monday start): revaluation lines and net amounts (debits minus
+    credits) posted by named users, by batch users and with no user.
+
+    Manual-posting jobs keep only the named users; this sizes what they leave out.
+    """
+    signed = (
+        F.when(F.col("D_SHKZG_Debit_Credit_Ind") == "S", F.col("D_Amount_in_LC"))
+        .when(F.col("D_SHKZG_Debit_Credit_Ind") == "H", -F.col("D_Amount_in_LC"))
+        .otherwise(F.lit(0).cast("decimal(18,2)"))
+    )
+    user = F.col("H_USNAM_User_name")
+    kind = (
+        F.when(user.isNull(), F.lit("none"))
+        .when(F.lower(user).contains(batch_mark.lower()), F.lit("batch"))
+        .otherwise(F.lit("named"))
+    )
+    lines = ledger.filter(
+        F.col("D_GL").isin(*accounts) & (F.col("H_Document_Type") == doc_type)
+    ).select(
+        F.col("salesorg_id").alias("org"),
+        F.date_trunc("week", "H_Posting_Date").cast("date").alias("week"),
+        kind.alias("_kind"),
+        signed.alias("_amount"),
+    )
+    aggs = []
+    for k in ("named", "batch", "none"):
+        mine = F.col("_kind") == k
+        aggs += [
+            F.sum(F.when(mine, 1).otherwise(0)).cast("long").alias(f"{k}_lines"),
+            F.sum(F.when(mine, F.col("_amount")).otherwise(F.lit(0))).cast("double").alias(f"{k}_net"),
+        ]
+    return lines.groupBy("org", "week").agg(*aggs)

@@ -339,3 +339,27 @@ def impact_quantiles(detected: DataFrame, accuracy: int = 10_000) -> DataFrame:
         .select("org", "n", F.col("_q")[0].alias("q50"), F.col("_q")[1].alias("q90"),
                 F.col("_q")[2].alias("q99"))
     )
+
+
+def series_gaps(panel: DataFrame) -> DataFrame:
+    """Per org: stock series, series with missing days inside their span, number of gaps,
+    missing days and the longest gap.
+
+    The step from each row to the previous row of its series (one Window per
+    series after one shuffle) is 1 on consecutive days; a larger step is a gap
+    of step - 1 missing days.  Lags and period changes reach across such gaps.
+    """
+    step = F.datediff(F.col("day"), F.lag("day").over(series_window()))
+    gap = F.when(step > 1, step - 1)
+    per_series = panel.withColumn("_gap", gap).groupBy(*SERIES).agg(
+        F.count("_gap").alias("gaps"),
+        F.coalesce(F.sum("_gap"), F.lit(0)).alias("missing"),
+        F.coalesce(F.max("_gap"), F.lit(0)).alias("longest"),
+    )
+    return per_series.groupBy("org").agg(
+        F.count(F.lit(1)).alias("series"),
+        count_if(F.col("gaps") > 0).alias("gapped_series"),
+        F.sum("gaps").alias("gaps"),
+        F.sum("missing").cast("long").alias("missing_days"),
+        F.max("longest").cast("int").alias("longest_gap"),
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from costlens import config
 from costlens.functions.columns import trim_zeros
 from costlens.operators import prices
-from costlens.operators.facts import daily_sales, net_postings
+from costlens.operators.facts import daily_sales, net_postings, revaluations_by_user_type
 from costlens.plans.build import ONE_DAY
 from costlens.sources import snapshots
 from costlens.sources.tables import Tables
@@ -148,3 +148,9 @@ def restatement_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
     shows how much money they move and on which days.
     """
     return snapshots.restatement_value_change(Tables(spark, data_dir).stock())
+
+
+def revaluation_by_user_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per org and week: revaluation lines and net amounts by named users, batch users and
+    lines with no user, on the revaluation accounts and document type."""
+    return revaluations_by_user_type(Tables(spark, data_dir).ledger())

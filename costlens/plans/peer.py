@@ -169,3 +169,18 @@ def persistent_below_cost(
         "org", F.coalesce(F.col("department"), F.lit("")).alias("department"),
         "site", "article", "uom", "first_day", "last_day", "days", "peak_shortfall", "last_shortfall",
     )
+
+
+def series_gap_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org: stock series of the peer window, those with missing days inside their span,
+    gaps, missing days and the longest gap.
+
+    Lags take the previous row, across gaps, so a series with long gaps
+    compares costs that are weeks apart; this shows how often that happens.
+    """
+    return investigate.series_gaps(build.stock_panel(Tables(spark, data_dir), as_of, lookback))

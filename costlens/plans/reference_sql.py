@@ -918,6 +918,37 @@ SELECT f.org, coalesce(d.department, '') AS department, count(*) AS price_change
 FROM flagged f LEFT JOIN departments d ON d.Article = f.article AND d.SalesOrg = f.org
 GROUP BY 1, 2"""
 
+SERIES_GAP_REPORT = f"""WITH {baseline_ctes(PEER_START)},
+steps AS (
+  SELECT org, site, article, uom,
+         date_diff('day', lag(day) OVER (PARTITION BY org, site, article, uom ORDER BY day), day) AS step
+  FROM panel),
+per_series AS (
+  SELECT org, site, article, uom, count(*) FILTER (WHERE step > 1) AS gaps,
+         coalesce(sum(step - 1) FILTER (WHERE step > 1), 0) AS missing,
+         coalesce(max(step - 1) FILTER (WHERE step > 1), 0) AS longest
+  FROM steps GROUP BY ALL)
+SELECT org, count(*) AS series, count(*) FILTER (WHERE gaps > 0) AS gapped_series,
+       sum(gaps)::BIGINT AS gaps, sum(missing)::BIGINT AS missing_days, max(longest)::INTEGER AS longest_gap
+FROM per_series GROUP BY org"""
+
+REVALUATION_BY_USER_TYPE = """WITH lines AS (
+  SELECT salesorg_id AS org, date_trunc('week', H_Posting_Date)::DATE AS week,
+         CASE WHEN H_USNAM_User_name IS NULL THEN 'none'
+              WHEN contains(lower(H_USNAM_User_name), 'batch') THEN 'batch' ELSE 'named' END AS kind,
+         CASE WHEN D_SHKZG_Debit_Credit_Ind = 'S' THEN D_Amount_in_LC
+              WHEN D_SHKZG_Debit_Credit_Ind = 'H' THEN -D_Amount_in_LC ELSE 0 END AS amount
+  FROM ledger_lines
+  WHERE D_GL IN ('0000413160', '0000423240') AND H_Document_Type = 'PR')
+SELECT org, week,
+       count(*) FILTER (WHERE kind = 'named') AS named_lines,
+       coalesce(sum(amount) FILTER (WHERE kind = 'named'), 0)::DOUBLE AS named_net,
+       count(*) FILTER (WHERE kind = 'batch') AS batch_lines,
+       coalesce(sum(amount) FILTER (WHERE kind = 'batch'), 0)::DOUBLE AS batch_net,
+       count(*) FILTER (WHERE kind = 'none') AS none_lines,
+       coalesce(sum(amount) FILTER (WHERE kind = 'none'), 0)::DOUBLE AS none_net
+FROM lines GROUP BY 1, 2"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -983,4 +1014,6 @@ BY_JOB: dict[str, str] = {
     "persistent_below_cost": PERSISTENT_BELOW_COST,
     "decision_consistency": DECISION_CONSISTENCY,
     "price_change_cost_response": PRICE_CHANGE_COST_RESPONSE,
+    "series_gap_report": SERIES_GAP_REPORT,
+    "revaluation_by_user_type": REVALUATION_BY_USER_TYPE,
 }

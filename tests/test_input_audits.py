@@ -1,10 +1,12 @@
-"""Restatement money: first load against latest load per snapshot key, on hand-built loads."""
+"""Input audits on hand-built rows: restatement money, series gaps, revaluations by user type."""
 
 from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
 
+from costlens.operators.facts import revaluations_by_user_type
+from costlens.operators.investigate import series_gaps
 from costlens.sources.snapshots import restatement_value_change
 
 STOCK = (
@@ -49,3 +51,37 @@ def test_restatements_compare_first_and_latest_load(spark):
     other = out[("1030", DAY)]
     assert (other["keys"], other["reloaded_keys"], other["changed_keys"], other["value_change"]) == (1, 0, 0, 0.0)
     assert len(out) == 2
+
+
+def test_series_gaps_count_missing_days_inside_each_span(spark):
+    def line(site, i, article="A1"):
+        return (DAY + dt.timedelta(days=i), "1060", site, article, "EA")
+
+    rows = (
+        [line("1", i) for i in (0, 1, 2, 5, 6, 10)]   # gaps of 2 and 3 days
+        + [line("2", i) for i in range(0, 5)]          # no gap
+        + [line("3", i, article="B1") for i in (0, 2)]  # one gap of 1 day
+    )
+    panel = spark.createDataFrame(rows, "day date, org string, site string, article string, uom string")
+    got = [tuple(r) for r in series_gaps(panel).collect()]
+    assert got == [("1060", 3, 2, 3, 6, 3)]
+
+
+def test_revaluations_split_by_user_type(spark):
+    # Made-up ledger lines for the test.
+    rows = [
+        (1, "1060", "1", "A1", DAY, "S", Decimal("10"), "0000413160", "PR", "jsmith"),
+        (2, "1060", "1", "A1", DAY, "H", Decimal("4"), "0000423240", "PR", "jsmith"),
+        (3, "1060", "1", "A1", DAY, "S", Decimal("7"), "0000413160", "PR", "NIGHTLY_BATCH"),
+        (4, "1060", "1", "A1", DAY, "H", Decimal("2"), "0000413160", "PR", None),
+        (5, "1060", "1", "A1", DAY, "S", Decimal("99"), "0000999999", "PR", "jsmith"),  # other account
+        (6, "1060", "1", "A1", DAY, "S", Decimal("99"), "0000413160", "SA", "jsmith"),  # other type
+    ]
+    ledger = spark.createDataFrame(
+        rows, "doc_line_id bigint, salesorg_id string, D_Site string, D_Article_no string, "
+        "H_Posting_Date date, D_SHKZG_Debit_Credit_Ind string, D_Amount_in_LC decimal(18,2), "
+        "D_GL string, H_Document_Type string, H_USNAM_User_name string",
+    )
+    got = [tuple(r) for r in revaluations_by_user_type(ledger).collect()]
+    monday = DAY - dt.timedelta(days=DAY.weekday())
+    assert got == [("1060", monday, 2, 6.0, 1, 7.0, 1, -2.0)]

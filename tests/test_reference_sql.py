@@ -82,6 +82,8 @@ JOBS = {
     "persistent_below_cost": peer.persistent_below_cost,
     "decision_consistency": decisions.decision_consistency,
     "price_change_cost_response": followup.price_change_cost_response,
+    "series_gap_report": peer.series_gap_report,
+    "revaluation_by_user_type": inputs.revaluation_by_user_type,
 }
 
 
@@ -103,7 +105,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
      "net_ledger_postings", "peer_baseline", "hierarchy_rollup", "decision_log_append",
      "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
      "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
-     "restatement_value_change", "decision_consistency"],
+     "restatement_value_change", "decision_consistency", "series_gap_report",
+     "revaluation_by_user_type"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
