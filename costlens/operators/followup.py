@@ -1,14 +1,15 @@
-"""What happens after an anomaly: the revaluation that should follow, and relapses.
-
-Both jobs relate anomalous site rows of the hierarchy detection to later
-events on the same (org, site, article): a manual revaluation in the ledger,
-or another anomalous day of the same series.  Each is an equi-join on those
-three keys with a bounded day range as an extra condition, so Spark
-partitions both sides by the keys (or broadcasts one side when its estimated
-size is under the broadcast threshold) and a key never pairs more rows than
-its own postings or anomalous days.  The aggregates after the join group by a
-superset of the join keys, so they reuse its partitioning instead of
-shuffling again.
+"""What happens around an anomaly: revaluations, relapses and price changes.
+
+Each job relates anomalous site rows of the hierarchy detection to other
+events on the same (org, site, article): a manual revaluation in the ledger
+after it (backlog) or before it (unexplained revaluations), another anomalous
+day after a resolved decision (reopen rate), or a sell-price change just
+before it (price response).  Each is an equi-join on those three keys with a
+bounded day range as an extra condition, so Spark partitions both sides by
+the keys (or broadcasts one side when its estimated size is under the
+broadcast threshold) and a key never pairs more rows than its own events.
+The aggregates after the join group by a superset of the join keys, so they
+reuse its partitioning instead of shuffling again.
 """
 
 from __future__ import annotations
