@@ -2,7 +2,10 @@
 
 A peer group is (org, unit, article, day).  Group totals come from an
 aggregate (partial sums per task, then final) joined back to the rows on the
-group key; the leave-one-out peer figures are total minus own row.  A very
+group key; the leave-one-out peer figures are total minus own row.  The sums
+are taken before the list price is attached and the mean list price is its
+own aggregate, left-joined on the group key: a job that never reads it loses
+that join in the optimizer, so the price range join runs once, not twice.  A very
 large group is never held by one task: the partial sums shrink it before the
 shuffle, and adaptive execution splits a skewed join partition.  Sums and
 differences are exact decimals, so a group of one has peer quantity exactly 0
@@ -96,15 +99,15 @@ def peer_baseline(
             "units_d": F.coalesce("units_d", zero3),
         })
     )
-    df = attach_price(df, intervals, "asp")
     totals = df.groupBy(*PEER_GROUP).agg(
         F.sum("value_d").alias("org_value_d"),
         F.sum("qty_d").alias("org_qty_d"),
         F.sum("sales_d").alias("org_sales_d"),
         F.sum("units_d").alias("org_units_d"),
-        F.avg("asp").alias("org_asp"),
     )
-    df = df.join(totals, PEER_GROUP, "inner")
+    priced = attach_price(df, intervals, "asp")
+    mean_price = priced.groupBy(*PEER_GROUP).agg(F.avg("asp").alias("org_asp"))
+    df = priced.join(totals, PEER_GROUP, "inner").join(mean_price, PEER_GROUP, "left")
     df = df.withColumns({
         "peer_value_d": F.col("org_value_d") - F.col("value_d"),
         "peer_qty_d": F.col("org_qty_d") - F.col("qty_d"),

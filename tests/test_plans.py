@@ -99,3 +99,9 @@ def test_peer_group_profile_is_one_pass_over_keys_only(spark, small_dir):
 def test_site_only_jobs_filter_the_level_before_scoring(spark, small_dir, job):
     lines = plan(job(spark, small_dir)).splitlines()
     assert any("Filter" in line and "spark_grouping_id" in line for line in lines)
+
+
+def test_detection_attaches_prices_once(spark, small_dir):
+    lines = plan(peer.peer_spread_detection(spark, small_dir)).splitlines()
+    range_joins = [line for line in lines if "Join" in line and "valid_from" in line]
+    assert len(range_joins) == 1
