@@ -69,7 +69,7 @@ def upsert_batch(target: str, totals: str | None = None):
         winners.write.mode("append").partitionBy("soh_date").parquet(target)
         if totals is None:
             return
-        days = winners.select("soh_date").distinct()
+        days = batch.select("soh_date").distinct()
         touched = spark.read.schema(ddl("stock_snapshot")).parquet(target).join(
             days, "soh_date", "left_semi"
         )
