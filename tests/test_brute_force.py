@@ -267,3 +267,96 @@ def test_trim_keys_lets_padded_stock_lines_find_their_article(spark, mid_dir):
     extra = keys(padded, "trimmed") - plain_keys
     assert extra
     assert trimmed.count() == plain.count() + len(extra)
+
+
+def test_series_history_trims_zeros_and_marks_anomalies(spark, mid_dir, detected):
+    first = detected[detected["map_spread_z"].abs() >= 2].sort_values(KEYS + ["day"]).iloc[0]
+    got = investigate.series_history(
+        spark, mid_dir, site=first["site"], article="00" + first["article"]
+    ).toPandas()
+    want = detected[(detected["site"] == first["site"])
+                    & (detected["article"].str.lstrip("0") == first["article"].lstrip("0"))]
+    want = want.sort_values(["day", "org", "uom"]).reset_index(drop=True)
+    assert list(zip(got["day"], got["org"], got["uom"])) == list(zip(want["day"], want["org"], want["uom"]))
+    flags = want["map_spread_z"].abs().ge(2).fillna(False)
+    assert list(got["anomalous"]) == list(flags)
+    assert np.allclose(got["map_spread_z"], want["map_spread_z"], equal_nan=True)
+
+
+def test_top_cost_jumps_match_pandas(spark, mid_dir, detected):
+    d = detected
+    rose = (d["map"] / d["lag_map"].where(d["lag_map"] != 0)) > 1.1
+    jumps = d[(d["map_spread_z"].abs() > 2) & rose.fillna(False) & (d["org_sales"] > 0)]
+    day = jumps.groupby("day").size().idxmax()
+    want = jumps[jumps["day"] == day].assign(_abs=lambda x: x["map_dollar_impact"].abs())
+    want = want.sort_values(["_abs", "org", "site", "article", "uom"],
+                            ascending=[False, True, True, True, True]).head(100)
+    got = investigate.top_cost_jumps(spark, mid_dir, day=day).toPandas()
+    assert list(zip(got["org"], got["site"], got["article"], got["uom"])) == list(
+        zip(want["org"], want["site"], want["article"], want["uom"]))
+
+
+def drilldown_rows(spark, mid_dir):
+    rows, subject = review.drilldown(Tables(spark, mid_dir))
+    return rows.toPandas(), subject.first()["day"]
+
+
+def test_drilldown_panels_match_pandas(spark, mid_dir):
+    drill, day = drilldown_rows(spark, mid_dir)
+    series = review.site_timeseries(spark, mid_dir).toPandas().set_index(["site", "day"]).sort_index()
+    want = drill.groupby(["site", "day"]).agg(
+        map_sum=("map", "sum"), impact=("movement_impact", "sum"),
+        qty=("qty", "sum"), value=("value", "sum"), postings=("net_posting", "sum"),
+    ).sort_index()
+    assert len(series) == len(want)
+    for col in ["map_sum", "impact", "qty", "value", "postings"]:
+        assert np.allclose(series[col], want[col])
+    net = review.net_impact_by_site(spark, mid_dir).toPandas().set_index("site").sort_index()
+    on_day = drill[drill["day"] == day]
+    want_net = on_day.groupby("site")["movement_impact"].sum().sort_index()
+    assert list(net.index) == list(want_net.index)
+    assert np.allclose(net["impact"], want_net)
+
+
+@pytest.mark.parametrize("measure,width", [("movement_impact", 1231.0), ("map_diff", 0.26)])
+def test_impact_histogram_matches_pandas(spark, mid_dir, measure, width):
+    drill, day = drilldown_rows(spark, mid_dir)
+    got = review.impact_histogram(spark, mid_dir, measure=measure).toPandas()
+    x = drill[(drill["day"] == day) & drill[measure].notna()]
+    zero, pos, neg = ("$0", ">$0", "<$0") if measure == "map_diff" else ("0", ">0", "<0")
+    signs = np.where(x[measure] == 0, zero, np.where(x[measure] > 0, pos, neg))
+    want = x.assign(bin=np.floor(x[measure] / width).astype("int64"), sign=signs).groupby(
+        ["bin", "sign", "site"]).size()
+    got_counts = got.set_index(["bin", "sign", "site"])["count"]
+    assert got_counts.sort_index().to_dict() == want.sort_index().to_dict()
+
+
+def test_hierarchy_level_history_matches_pandas(spark, mid_dir):
+    from costlens.plans import hierarchy as hierarchy_plans
+
+    det = build.hierarchy_detected(Tables(spark, mid_dir)).toPandas()
+    key = det[det["level"] == "State"]["series_key"].iloc[0]
+    got = hierarchy_plans.hierarchy_level_history(spark, mid_dir, series_key=key).toPandas()
+    want = det[det["series_key"] == key].sort_values(["day", "channel"], na_position="first")
+    assert list(got["day"]) == list(want["day"])
+    assert np.allclose(got["map_z_score"], want["map_z_score"], equal_nan=True)
+
+
+def test_cointegration_levels_statistic_matches_numpy(spark, mid_dir, detected):
+    got = diag_plans.cointegration_screen(spark, mid_dir).toPandas().dropna(subset=["levels_t"])
+    checked = 0
+    for r in got[got["levels_n"] >= 10].head(5).itertuples():
+        s = detected[(detected["org"] == r.org) & (detected["site"] == r.site)
+                     & (detected["article"] == r.article) & (detected["uom"] == r.uom)]
+        s = s[s["map"].notna() & s["org_map"].notna()].sort_values("day")
+        y, x = s["map"].to_numpy(float), s["org_map"].to_numpy(float)
+        b = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
+        e = np.floor((y - (y.mean() - b * x.mean()) - b * x) * 1e9 + 0.5) / 1e9
+        elag, de = e[:-1], e[1:] - e[:-1]
+        gamma = (elag * de).sum() / (elag * elag).sum()
+        rss = (de * de).sum() - gamma * (elag * de).sum()
+        se = math.sqrt(rss / (len(de) - 1) / (elag * elag).sum())
+        assert r.levels_n == len(de)
+        assert r.levels_t == pytest.approx(gamma / se, rel=1e-6)
+        checked += 1
+    assert checked > 0
