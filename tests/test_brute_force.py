@@ -152,7 +152,7 @@ def test_stationarity_statistic_matches_numpy(spark, mid_dir, detected):
     for r in got.head(5).itertuples():
         s = detected[(detected["org"] == r.org) & (detected["site"] == r.site)
                      & (detected["article"] == r.article) & (detected["uom"] == r.uom)].sort_values("day")
-        y = s["map_spread"].to_numpy(dtype=float)
+        y = np.floor(s["map_spread"].to_numpy(dtype=float) * 1e9 + 0.5) / 1e9
         ylag, dy = y[:-1], y[1:] - y[:-1]
         ok = ~(np.isnan(ylag) | np.isnan(dy))
         x, v = ylag[ok], dy[ok]
