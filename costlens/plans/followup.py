@@ -89,4 +89,6 @@ def price_change_cost_response(
     anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
     start = config.window_start(as_of, lookback)
     changes = prices.price_changes(build.intervals(t, as_of), start, as_of)
-    return followup.price_change_response(changes, anomalous, t.sites(), t.hierarchy(), start, as_of, days)
+    return followup.price_change_response(
+        changes, anomalous, t.sites(), t.hierarchy(), start, as_of, days
+    )

@@ -139,8 +139,10 @@ def decision_consistency(latest: DataFrame) -> DataFrame:
         F.col("salesorg_id").alias("org"), "article", F.col("soh_date").alias("day")
     ).agg(
         F.count(F.lit(1)).alias("sites"),
-        *[answered("resolution_description", r).alias(f"_r{i}") for i, r in enumerate(config.RESOLUTIONS)],
-        *[answered("adjustment_description", a).alias(f"_a{i}") for i, a in enumerate(config.ADJUSTMENTS)],
+        *[answered("resolution_description", r).alias(f"_r{i}")
+          for i, r in enumerate(config.RESOLUTIONS)],
+        *[answered("adjustment_description", a).alias(f"_a{i}")
+          for i, a in enumerate(config.ADJUSTMENTS)],
     ).filter(F.col("sites") >= 2)
     resolution_majority = F.greatest(*[F.col(f"_r{i}") for i in range(len(config.RESOLUTIONS))])
     adjustment_majority = F.greatest(*[F.col(f"_a{i}") for i in range(len(config.ADJUSTMENTS))])
