@@ -118,6 +118,7 @@ JOBS: dict[str, Job] = {
     "price_change_cost_response": followup.price_change_cost_response,
     "series_gap_report": peer.series_gap_report,
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
+    "unit_split_audit": peer.unit_split_audit,
 }
 
 # Tables partitioned by hierarchy level.

@@ -162,3 +162,36 @@ def peer_group_profile(panel: DataFrame) -> DataFrame:
         )
         .withColumn("lone_share", ratio("lone_lines", "stock_lines"))
     )
+
+
+def unit_split_audit(latest_in_scope: DataFrame, articles: DataFrame) -> DataFrame:
+    """Per org and day: stock lines, lines whose snapshot unit differs from the article
+    master's sales unit (and their stock value), and (site, article) pairs held in two or
+    more units.
+
+    Peer scoring groups by the snapshot unit and hierarchy scoring takes the
+    master's unit, so these lines are scored differently by the two.  Missing
+    units read as ''; only articles in the master count.
+    """
+    labels = article_labels(articles).select("article", "sales_uom")
+    lines = latest_in_scope.join(labels, "article", "inner").select(
+        F.col("salesorg_id").alias("org"),
+        F.col("soh_date").alias("day"),
+        "site",
+        "article",
+        F.coalesce(F.col("article_uom"), F.lit("")).alias("uom"),
+        F.coalesce(F.col("stock_at_map"), F.lit(0).cast("decimal(18,2)")).alias("value_d"),
+        "sales_uom",
+    )
+    off = F.col("uom") != F.col("sales_uom")
+    per_pair = lines.groupBy("org", "day", "site", "article").agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.sum(F.when(off, 1).otherwise(0)).alias("_off"),
+        F.sum(F.when(off, F.col("value_d"))).alias("_off_value"),
+    )
+    return per_pair.groupBy("org", "day").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum("_off").cast("long").alias("off_master_lines"),
+        F.coalesce(F.sum("_off_value"), F.lit(0)).cast("double").alias("off_master_value"),
+        F.sum(F.when(F.col("_lines") >= 2, 1).otherwise(0)).cast("long").alias("split_pairs"),
+    )

@@ -11,6 +11,7 @@ from costlens import config
 from costlens.operators import detection, followup, investigate, peers
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
+from costlens.sources.snapshots import latest_snapshot
 from costlens.sources.tables import Tables
 
 
@@ -184,3 +185,22 @@ def series_gap_report(
     compares costs that are weeks apart; this shows how often that happens.
     """
     return investigate.series_gaps(build.stock_panel(Tables(spark, data_dir), as_of, lookback))
+
+
+def unit_split_audit(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org and day: stock lines, lines off the master's sales unit with their value,
+    and site-article pairs held in two or more units.
+
+    The peer detector groups by the snapshot's unit, the hierarchy detector
+    by the master's, so these lines are where the two can disagree for
+    reasons of bookkeeping rather than cost.
+    """
+    t = Tables(spark, data_dir)
+    start = config.window_start(as_of, lookback)
+    latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of)
+    return peers.unit_split_audit(latest, t.articles())

@@ -949,6 +949,24 @@ SELECT org, week,
        coalesce(sum(amount) FILTER (WHERE kind = 'none'), 0)::DOUBLE AS none_net
 FROM lines GROUP BY 1, 2"""
 
+UNIT_SPLIT_AUDIT = f"""WITH {LATEST},
+lines AS (
+  SELECT l.salesorg_id AS org, l.soh_date AS day, l.site, l.article,
+         coalesce(l.article_uom, '') AS uom, coalesce(l.stock_at_map, 0) AS value_d,
+         coalesce(a.SalesUoM, '') AS sales_uom
+  FROM latest l JOIN article_dim a ON l.article = a.Article
+  WHERE l.soh_date BETWEEN {PEER_START} AND {AS_OF} AND l.salesorg_id IN {ORGS}
+    AND l.article <> 'ZPRD'),
+per_pair AS (
+  SELECT org, day, site, article, count(*) AS n,
+         count(*) FILTER (WHERE uom <> sales_uom) AS off,
+         sum(value_d) FILTER (WHERE uom <> sales_uom) AS off_value
+  FROM lines GROUP BY ALL)
+SELECT org, day, sum(n)::BIGINT AS lines, sum(off)::BIGINT AS off_master_lines,
+       coalesce(sum(off_value), 0)::DOUBLE AS off_master_value,
+       count(*) FILTER (WHERE n >= 2) AS split_pairs
+FROM per_pair GROUP BY org, day"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -1016,4 +1034,5 @@ BY_JOB: dict[str, str] = {
     "price_change_cost_response": PRICE_CHANGE_COST_RESPONSE,
     "series_gap_report": SERIES_GAP_REPORT,
     "revaluation_by_user_type": REVALUATION_BY_USER_TYPE,
+    "unit_split_audit": UNIT_SPLIT_AUDIT,
 }

@@ -1,4 +1,4 @@
-"""Input audits on hand-built rows: restatement money, series gaps, revaluations by user type."""
+"""Input audits on hand-built rows: restatements, series gaps, revaluations by user, unit splits."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from costlens.operators.facts import revaluations_by_user_type
 from costlens.operators.investigate import series_gaps
+from costlens.operators.peers import unit_split_audit
 from costlens.sources.snapshots import restatement_value_change
 
 STOCK = (
@@ -85,3 +86,21 @@ def test_revaluations_split_by_user_type(spark):
     got = [tuple(r) for r in revaluations_by_user_type(ledger).collect()]
     monday = DAY - dt.timedelta(days=DAY.weekday())
     assert got == [("1060", monday, 2, 6.0, 1, 7.0, 1, -2.0)]
+
+
+def test_unit_split_audit_counts_lines_off_the_master_unit(spark):
+    d = Decimal
+    stock = spark.createDataFrame([
+        (DAY, "1060", "S1", "A1", "EA", d("10"), d("1"), at(1)),
+        (DAY, "1060", "S1", "A1", "CAR", d("120"), d("1"), at(1)),   # second unit, off master
+        (DAY, "1060", "S2", "A1", "EA", d("10"), d("1"), at(1)),
+        (DAY, "1060", "S3", "A2", None, None, d("1"), at(1)),         # '' against master '': on
+        (DAY, "1060", "S4", "A3", "EA", d("5"), d("1"), at(1)),       # master unit NULL reads '': off
+        (DAY, "1060", "S5", "ZZ", "EA", d("5"), d("1"), at(1)),       # not in the master
+    ], STOCK)
+    articles = spark.createDataFrame(
+        [("A1", "one", "EA"), ("A2", "two", None), ("A3", "three", None)],
+        "Article string, ArticleDescription string, SalesUoM string",
+    )
+    got = [tuple(r) for r in unit_split_audit(stock, articles).collect()]
+    assert got == [("1060", DAY, 5, 2, 125.0, 1)]

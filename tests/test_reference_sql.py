@@ -84,6 +84,7 @@ JOBS = {
     "price_change_cost_response": followup.price_change_cost_response,
     "series_gap_report": peer.series_gap_report,
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
+    "unit_split_audit": peer.unit_split_audit,
 }
 
 
@@ -106,7 +107,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
      "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
      "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
      "restatement_value_change", "decision_consistency", "series_gap_report",
-     "revaluation_by_user_type"],
+     "revaluation_by_user_type", "unit_split_audit"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
