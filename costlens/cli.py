@@ -119,6 +119,7 @@ JOBS: dict[str, Job] = {
     "series_gap_report": peer.series_gap_report,
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
     "unit_split_audit": peer.unit_split_audit,
+    "anomaly_weekday_profile": followup.anomaly_weekday_profile,
 }
 
 # Tables partitioned by hierarchy level.

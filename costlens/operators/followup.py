@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import config
@@ -239,3 +239,18 @@ def price_change_response(
         )
         .withColumn("response_rate", ratio("followed_changes", "price_changes"))
     )
+
+
+def weekday_profile(anomalous: DataFrame) -> DataFrame:
+    """Per org and ISO weekday (1 = Monday): anomalous site rows, the money they move
+    (absolute quantity times cost change) and their share of the org's anomalous rows.
+
+    The share divides by a per-org total over the aggregated rows (at most
+    seven per org), so no row-level window is needed.
+    """
+    per_day = anomalous.groupBy("org", (F.weekday("day") + 1).alias("weekday")).agg(
+        F.count(F.lit(1)).alias("anomalous_rows"),
+        F.sum(F.abs(F.col("movement_impact"))).alias("money"),
+    )
+    org_rows = F.sum("anomalous_rows").over(Window.partitionBy("org"))
+    return per_day.withColumn("row_share", ratio("anomalous_rows", org_rows))

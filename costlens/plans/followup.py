@@ -92,3 +92,20 @@ def price_change_cost_response(
     return followup.price_change_response(
         changes, anomalous, t.sites(), t.hierarchy(), start, as_of, days
     )
+
+
+def anomaly_weekday_profile(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org and weekday: anomalous site rows of the hierarchy horizon, the money they
+    move and their share of the org's anomalous rows.
+
+    Anomalies that cluster on one weekday usually come from a load or posting
+    routine rather than from real cost moves.
+    """
+    t = Tables(spark, data_dir)
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    return followup.weekday_profile(anomalous)

@@ -967,6 +967,14 @@ SELECT org, day, sum(n)::BIGINT AS lines, sum(off)::BIGINT AS off_master_lines,
        count(*) FILTER (WHERE n >= 2) AS split_pairs
 FROM per_pair GROUP BY org, day"""
 
+ANOMALY_WEEKDAY_PROFILE = f"""WITH {HIERARCHY_CTES},
+{ANOMALOUS_SITE_ROWS},
+per_day AS (
+  SELECT org, isodow(day)::INTEGER AS weekday, count(*) AS anomalous_rows, sum(money) AS money
+  FROM anomalous GROUP BY 1, 2)
+SELECT *, anomalous_rows::DOUBLE / sum(anomalous_rows) OVER (PARTITION BY org) AS row_share
+FROM per_day"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -1035,4 +1043,5 @@ BY_JOB: dict[str, str] = {
     "series_gap_report": SERIES_GAP_REPORT,
     "revaluation_by_user_type": REVALUATION_BY_USER_TYPE,
     "unit_split_audit": UNIT_SPLIT_AUDIT,
+    "anomaly_weekday_profile": ANOMALY_WEEKDAY_PROFILE,
 }

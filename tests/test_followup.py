@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from costlens.operators import agreement, followup, investigate, peers
 
 DAY0 = dt.date(2026, 8, 3)  # a Monday
@@ -234,3 +236,17 @@ def test_price_change_response_counts_changes_followed_by_a_cost_anomaly(spark):
     assert (got[("1060", "Fresh")]["price_changes"], got[("1060", "Fresh")]["followed_changes"]) == (2, 1)
     assert (got[("1060", "")]["price_changes"], got[("1060", "")]["response_rate"]) == (1, 1.0)
     assert len(got) == 2
+
+
+def test_weekday_profile_counts_per_iso_weekday(spark):
+    scored = spark.createDataFrame([
+        scored_row("1", 0, 3.0),                 # Monday, moves 20
+        scored_row("2", 7, -3.0, diff=-1.0),     # next Monday, moves 10
+        scored_row("3", 2, 3.0, qty=None),       # Wednesday, moves nothing
+        scored_row("4", 2, 1.0),                 # not anomalous
+    ], SCORED)
+    got = {r["weekday"]: r for r in followup.weekday_profile(followup.anomalous_site_rows(scored)).collect()}
+    assert set(got) == {1, 3}
+    assert (got[1]["anomalous_rows"], got[1]["money"]) == (2, 30.0)
+    assert got[1]["row_share"] == pytest.approx(2 / 3)
+    assert (got[3]["anomalous_rows"], got[3]["money"]) == (1, 0.0)
