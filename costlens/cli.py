@@ -120,6 +120,7 @@ JOBS: dict[str, Job] = {
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
     "unit_split_audit": peer.unit_split_audit,
     "anomaly_weekday_profile": followup.anomaly_weekday_profile,
+    "review_turnaround_by_department": decisions.review_turnaround_by_department,
 }
 
 # Tables partitioned by hierarchy level.

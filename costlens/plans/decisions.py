@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
+from costlens.operators.followup import department_of
 from costlens.plans import build
 from costlens.sources import decisions
 from costlens.sources.tables import Tables
@@ -78,3 +79,10 @@ def decision_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     at reviews to align.
     """
     return decisions.decision_consistency(build.current_decisions(Tables(spark, data_dir)))
+
+
+def review_turnaround_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per org and department: rows with a current decision and approximate median and
+    90th percentile hours from stock day to that decision, to staff the review."""
+    t = Tables(spark, data_dir)
+    return decisions.turnaround_by_department(build.current_decisions(t), department_of(t.hierarchy()))

@@ -154,11 +154,15 @@ def decision_consistency(latest: DataFrame) -> DataFrame:
     )
 
 
+def decision_hours() -> Column:
+    """Hours from the start (UTC midnight) of the stock day to the decision's posting time."""
+    micros = F.unix_micros("posting_dt") - F.unix_date("soh_date").cast("long") * 86_400_000_000
+    return micros.cast("double") / 3_600_000_000.0
+
+
 def decision_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of hours from stock day to decision, per org."""
-    micros = F.unix_micros("posting_dt") - F.unix_date("soh_date").cast("long") * 86_400_000_000
-    hours = micros.cast("double") / 3_600_000_000.0
-    q = F.percentile_approx(hours, [0.5, 0.9], accuracy)
+    q = F.percentile_approx(decision_hours(), [0.5, 0.9], accuracy)
     return log.groupBy("salesorg_id").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "salesorg_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
@@ -268,3 +272,22 @@ def record_field_types(records: DataFrame, record_col: str = "record") -> DataFr
     return merged.withColumn("load_type", load).select(
         "field", "variant_type", "load_type", "records", "null_records"
     )
+
+
+def turnaround_by_department(
+    current: DataFrame, departments: DataFrame, accuracy: int = 10_000
+) -> DataFrame:
+    """Per org and department: rows with a current decision and approximate median and
+    90th percentile hours from stock day to that decision.
+
+    `departments` holds one (article, org, department) row per article and org.
+    Quantiles are mergeable sketches (``percentile_approx``), so a large
+    department is summarised per task before the shuffle.
+    """
+    labelled = current.join(
+        departments.withColumnRenamed("org", "salesorg_id"), ["article", "salesorg_id"], "left"
+    ).withColumn("department", F.coalesce(F.col("department"), F.lit("")))
+    q = F.percentile_approx(decision_hours(), [0.5, 0.9], accuracy)
+    return labelled.groupBy(F.col("salesorg_id").alias("org"), "department").agg(
+        F.count(F.lit(1)).alias("n"), q.alias("_q")
+    ).select("org", "department", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))

@@ -360,3 +360,23 @@ def test_cointegration_levels_statistic_matches_numpy(spark, mid_dir, detected):
         assert r.levels_t == pytest.approx(gamma / se, rel=1e-6)
         checked += 1
     assert checked > 0
+
+
+def test_review_turnaround_by_department_within_rank_bound(spark, mid_dir):
+    t = Tables(spark, mid_dir)
+    current = build.current_decisions(t).toPandas()
+    hier = t.hierarchy().toPandas()
+    dept = (hier.assign(department=hier["DepartmentDescription"].fillna(""))
+            .groupby(["Article", "SalesOrg"])["department"].max().reset_index()
+            .rename(columns={"Article": "article", "SalesOrg": "salesorg_id"}))
+    current = current.merge(dept, on=["article", "salesorg_id"], how="left")
+    current["department"] = current["department"].fillna("")
+    hours = (pd.to_datetime(current["posting_dt"]) - pd.to_datetime(current["soh_date"])).dt.total_seconds() / 3600
+    current = current.assign(hours=hours)
+    got = decisions.review_turnaround_by_department(spark, mid_dir).toPandas().set_index(["org", "department"])
+    assert len(got) == current.groupby(["salesorg_id", "department"]).ngroups
+    for (org, department), grp in current.groupby(["salesorg_id", "department"]):
+        x = grp["hours"].to_numpy()
+        assert got.loc[(org, department), "n"] == len(x)
+        assert rank_ok(x, got.loc[(org, department), "p50"], 0.5, 0.01)
+        assert rank_ok(x, got.loc[(org, department), "p90"], 0.9, 0.01)
