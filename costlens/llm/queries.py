@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.jaccard_join import jaccard_join
+from costlens.llm.packing import pack_documents
 from costlens.llm.personal_data import personal_data
 from costlens.llm.quality_classifier import quality_scores
 from costlens.llm.quality_rules import quality_rules
 from costlens.llm.sharding import write_shards
 from costlens.llm.storage import scratch_path
+from costlens.llm.vector_join import vector_groups
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +56,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 90 per cent."""
     return jaccard_join(_table(spark, data_dir, "documents"), width=3, percent=90)
+
+
+def near_equal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings with a cosine of at least 0.9."""
+    return vector_groups(_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as pieces of sequences of 2048 tokens, with a checksum of each piece's ids."""
+    pieces = pack_documents(_table(spark, data_dir, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

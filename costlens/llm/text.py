@@ -83,13 +83,15 @@ class Texts:
 
 
 class Runs:
-    """Runs of marked bytes, with the text each belongs to."""
+    """Runs of marked bytes, with the text each belongs to; `cut` says where else a run ends."""
 
-    def __init__(self, texts: Texts, marked: np.ndarray):
+    def __init__(self, texts: Texts, marked: np.ndarray, cut: np.ndarray | None = None):
         self.texts = texts
         edge = np.zeros(len(marked) + 1, bool)
         edge[1:-1] = marked[1:] != marked[:-1]
         edge[texts.at] = True
+        if cut is not None:
+            edge |= cut
         cuts = np.flatnonzero(edge)
         held = marked[cuts[:-1]] if len(marked) else np.zeros(0, bool)
         self.start, self.end = cuts[:-1][held], cuts[1:][held]
