@@ -173,7 +173,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     alone = F.struct(F.lit(None).cast("long").alias("of"), F.pmod(F.xxhash64("block"), F.lit(tasks)).alias("i"), F.lit(0).cast("long").alias("j"))
     several = F.struct(F.col("block").alias("of"), F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     members = members.select("set_id", "doc_id", "block", F.when(F.col("parts") == 1, alone).otherwise(several).alias("task"))
-    edges = members.join(docs, "doc_id").select("task", "block", "set_id", "text").groupBy("task").applyInArrow(_verified(width, percent), "a long, b long")
+    edges = members.hint("merge").join(docs, "doc_id").select("task", "block", "set_id", "text").groupBy("task").applyInArrow(_verified(width, percent), "a long, b long")
 
     found = components(edges)
     found = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
