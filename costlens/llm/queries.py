@@ -12,6 +12,7 @@ from costlens.llm.quality_classifier import quality_scores
 from costlens.llm.quality_rules import quality_rules
 from costlens.llm.sharding import write_shards
 from costlens.llm.storage import scratch_path
+from costlens.llm.suffix_dedup import remove_repeats
 from costlens.llm.vector_join import vector_groups
 
 
@@ -67,3 +68,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as pieces of sequences of 2048 tokens, with a checksum of each piece's ids."""
     pieces = pack_documents(_table(spark, data_dir, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    return remove_repeats(_table(spark, data_dir, "documents"), length=400).drop("kept")

@@ -82,6 +82,17 @@ class Texts:
         return Runs(self, self.data != 10)
 
 
+class StringHash:
+    """64-bit hashes of any substrings of one buffer, equal for equal strings."""
+
+    def __init__(self, data: np.ndarray):
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=self._total[1:])
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mixed((self._total[end] - self._total[start]) * powers(INVERSE, len(self._total))[start])
+
+
 class Runs:
     """Runs of marked bytes, with the text each belongs to; `cut` says where else a run ends."""
 
@@ -106,10 +117,7 @@ class Runs:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each run's bytes, the same wherever it stands."""
-        data = self.texts.data
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=total[1:])
-        return mixed((total[self.end] - total[self.start]) * powers(INVERSE, len(data) + 1)[self.start])
+        return StringHash(self.texts.data)(self.start, self.end)
 
 
 def windows(words: Runs, hashes: np.ndarray, width: int, whole: bool = False) -> tuple[np.ndarray, np.ndarray]:
