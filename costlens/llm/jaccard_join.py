@@ -186,3 +186,16 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         .join(groups.withColumnRenamed("set_id", "key"), "key", "left")
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """`docs` with one document of each group that `jaccard_join` links, the one of smallest doc_id.
+
+    Rows without a doc_id stay.  Of rows that repeat a kept doc_id, each
+    distinct text stays once.
+    """
+    groups = jaccard_join(docs, width, percent)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("__rows"))
+    found = docs.join(kept.hint("merge"), "doc_id")
+    single, several = found.where("__rows = 1"), found.where("__rows > 1").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(several).select(docs.columns).unionByName(docs.where("doc_id is null"))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from costlens.llm.boosted_trees import Trees, fit
 from costlens.llm.statistics import CAPITALS, DIGITS, MARKS, Statistics
@@ -58,13 +59,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Trees:
     return fit(features[order], label[order])
 
 
-def _scored(trees: Trees, threshold: float):
+def _scored(trees: Trees, threshold: float, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in chunks(batch["text"]):
                 score = trees.scores(document_features(texts))
                 rest = batch.slice(first, texts.n)
-                yield pa.RecordBatch.from_arrays([rest["doc_id"], rest["held_out"], pa.array(score), pa.array((score >= threshold).astype(np.int32))], ["doc_id", "held_out", "score", "predicted"])
+                yield pa.RecordBatch.from_arrays([*(rest[x] for x in kept), pa.array(score), pa.array((score >= threshold).astype(np.int32))], [*kept, "score", "predicted"])
 
     return run
 
@@ -75,5 +76,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
     The score is the chance of quality 1 given document statistics alone.
     Null texts score as empty ones.  Without any labels all scores are 0.5.
     """
-    trees = fit_quality(docs, labels)
-    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInArrow(_scored(trees, threshold), "doc_id long, held_out boolean, score double, predicted int")
+    run = _scored(fit_quality(docs, labels), threshold, ["doc_id", "held_out"])
+    return docs.select("doc_id", "text", held_out().alias("held_out")).mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows of `docs` whose score reaches `threshold`, with the columns they have."""
+    plain = docs.drop("score", "predicted")
+    schema = StructType([*plain.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
+    return plain.mapInArrow(_scored(fit_quality(docs, labels), threshold, plain.columns), schema).where("predicted = 1").select(plain.columns)

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm.jaccard_join import jaccard_join
+from costlens.llm.mixing import mixing_rates
 from costlens.llm.packing import pack_documents
+from costlens.llm.passage_dedup import repeated_passages
 from costlens.llm.personal_data import personal_data
 from costlens.llm.quality_classifier import quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -73,3 +75,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur more than once."""
     return remove_repeats(_table(spark, data_dir, "documents"), length=400).drop("kept")
+
+
+def near_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 or more words that near-repeat between documents."""
+    return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def toxicity_domains(labels: DataFrame) -> DataFrame:
+    """The domain of each labelled document: plain, toxic or junk."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").otherwise("plain").alias("domain"))
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that 98 per cent of all tokens are plain prose."""
+    labelled = toxicity_domains(_table(spark, data_dir, "labels"))
+    return mixing_rates(_table(spark, data_dir, "documents"), labelled, {"plain": 0.98, "toxic": 0.01, "junk": 0.01})
