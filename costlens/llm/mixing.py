@@ -23,8 +23,9 @@ from costlens.llm.text import chunks
 
 #: Labelled documents and telling words that the classifier learns from, at most.
 TRAINING_ROWS, TELLING_WORDS = 20_000, 2_000
-#: A word tells domains apart from this chi-square statistic on.
-LEAST_STATISTIC = 40.0
+#: A word tells domains apart from this chi-square statistic on, if its log odds also differ by that
+#: much; copied texts make many weaker words look telling.
+LEAST_STATISTIC, LEAST_GAIN = 40.0, 3.0
 STEPS = 60
 
 
@@ -79,9 +80,10 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, names: tuple[str, ...])
     statistic = sum((F.when(x > 0, (F.col(f"n{k}") - x) ** 2 / x).otherwise(0.0) for k, x in enumerate(wanted)), F.lit(0.0))
     best = counts.withColumn("statistic", statistic).where(F.col("statistic") >= LEAST_STATISTIC).orderBy(F.desc("statistic"), "word").limit(TELLING_WORDS).toPandas()
     words = best["word"].to_numpy(np.int64).view(np.uint64)
+    gains = np.log((best[[f"n{k}" for k in range(len(names))]].to_numpy(float) + 0.5) / (size + 1))
     order = np.argsort(words)
-    share = (best[[f"n{k}" for k in range(len(names))]].to_numpy(float) + 0.5) / (size + 1)
-    return Domains(names, np.log((size + 1) / (size + 1).sum()), words[order], np.log(share)[order])
+    order = order[np.ptp(gains[order], axis=1) >= LEAST_GAIN]
+    return Domains(names, np.log((size + 1) / (size + 1).sum()), words[order], gains[order])
 
 
 def _member(domains: Domains, kept: list[str]):
