@@ -25,7 +25,7 @@ from costlens.llm.text import chunks
 TRAINING_ROWS, TELLING_WORDS = 20_000, 2_000
 #: A word tells domains apart from this chi-square statistic on, if its log odds also differ by that
 #: much; copied texts make many weaker words look telling.
-LEAST_STATISTIC, LEAST_GAIN = 40.0, 3.0
+LEAST_STATISTIC, LEAST_GAIN = 40.0, 4.5
 STEPS = 60
 
 

@@ -44,7 +44,7 @@ def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, "Texts"]]:
+def chunks(texts: pa.Array, size: int = 1 << 19) -> Iterator[tuple[int, "Texts"]]:
     """Cut an Arrow string array into runs of about `size` bytes: (first row, texts)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()

@@ -15,7 +15,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Spaces outside ASCII; words next to them depend on their neighbours.
 OTHER_SPACE = re.compile("|".join(chr(c) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)).encode())
 #: Distinct words remembered by a task.
-MOST_HELD = 500_000
+MOST_HELD = 250_000
 
 
 class Encoder:
