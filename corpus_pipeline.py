@@ -37,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix asks for them: plain prose stays, toxic text all but goes."""
-    labelled = toxicity_domains(spark.read.parquet(f"{data_dir}/labels.parquet")).where("domain <> 'junk'")
+    labelled = toxicity_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
     return mixed_documents(docs, labelled, {"plain": 0.99, "toxic": 0.01})
 
 

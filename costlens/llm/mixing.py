@@ -80,10 +80,12 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, names: tuple[str, ...])
     statistic = sum((F.when(x > 0, (F.col(f"n{k}") - x) ** 2 / x).otherwise(0.0) for k, x in enumerate(wanted)), F.lit(0.0))
     best = counts.withColumn("statistic", statistic).where(F.col("statistic") >= LEAST_STATISTIC).orderBy(F.desc("statistic"), "word").limit(TELLING_WORDS).toPandas()
     words = best["word"].to_numpy(np.int64).view(np.uint64)
-    gains = np.log((best[[f"n{k}" for k in range(len(names))]].to_numpy(float) + 0.5) / (size + 1))
+    share = (best[[f"n{k}" for k in range(len(names))]].to_numpy(float) + 0.5) / (size + 1)
     order = np.argsort(words)
-    order = order[np.ptp(gains[order], axis=1) >= LEAST_GAIN]
-    return Domains(names, np.log((size + 1) / (size + 1).sum()), words[order], gains[order])
+    order = order[np.ptp(np.log(share[order]), axis=1) >= LEAST_GAIN]
+    words, share = words[order], share[order]
+    # a text starts from the odds of holding no telling word, and each word it holds mends them
+    return Domains(names, np.log((size + 1) / (size + 1).sum()) + np.log1p(-share).sum(axis=0), words, np.log(share) - np.log1p(-share))
 
 
 def _member(domains: Domains, kept: list[str]):

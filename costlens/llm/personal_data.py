@@ -76,7 +76,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", lambda t: t.rlike("[0-9]"), lambda m: F.when(_between(13, 19)(m), luhn(digits(m))).otherwise(False)),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: t.contains("+"), _between(9, 15)),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda t: t.rlike("[A-Z]{2}[0-9]{2}"), lambda m: mod97(F.replace(m, F.lit(" "), F.lit("")))),
-    Kind("local_phone", r"(?<![0-9+.-])(?<!\+[0-9]{1,3}\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda t: t.rlike("[0-9]{4}"), lambda m: F.lit(True), 0.4, "phone|tel|call|mobile|fax|contact"),
+    Kind("local_phone", r"(?<![0-9+.(-])(?<!\+[0-9]{1,3}\x20)\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])", lambda t: t.rlike("[0-9]{4}"), lambda m: F.lit(True), 0.4, "phone|tel|call|mobile|fax|contact"),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda t: t.rlike("[0-9]-[0-9]{2}-[0-9]"), lambda m: ~m.rlike("^(?:000|666|9)|-00-|-0000$"), 0.4, "ssn|social|national id|tax id"),
 )
 

@@ -83,11 +83,11 @@ def near_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_domains(labels: DataFrame) -> DataFrame:
-    """The domain of each labelled document: plain, toxic or junk."""
-    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk").otherwise("plain").alias("domain"))
+    """The domain of each labelled document: toxic or plain."""
+    return labels.select("doc_id", F.when(F.col("toxic") == 1, "toxic").when(F.col("toxic") == 0, "plain").alias("domain"))
 
 
 def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to use each document so that 98 per cent of all tokens are plain prose."""
+    """How often to use each document so that 99 per cent of all tokens are plain prose."""
     labelled = toxicity_domains(_table(spark, data_dir, "labels"))
-    return mixing_rates(_table(spark, data_dir, "documents"), labelled, {"plain": 0.98, "toxic": 0.01, "junk": 0.01})
+    return mixing_rates(_table(spark, data_dir, "documents"), labelled, {"plain": 0.99, "toxic": 0.01})
