@@ -30,6 +30,7 @@ from costlens.plans import (
 )
 from costlens.session import build_session
 from costlens.sources import sinks
+from costlens.sources.decisions import as_submitted, validate_decisions
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -125,17 +126,16 @@ JOBS: dict[str, Job] = {
 
 # Tables partitioned by hierarchy level.
 BY_LEVEL = {"hierarchy_rollup", "hierarchy_detection", "significant_series"}
-# Tables appended to rather than replaced.
-APPENDED = {"decision_log_append", "bulk_decision_stamp"}
 
 
 def write_result(name: str, df: DataFrame, out: str) -> None:
     """Write one job's result the way its table is kept."""
     if name == "decision_log_append":
         sinks.append_decisions(df, out, f"{out}_quarantine")
-    elif name in APPENDED:
-        sinks.check_record_sizes(df)
-        sinks.append_table(df, out)
+    elif name == "bulk_decision_stamp":
+        sinks.append_decisions(validate_decisions(as_submitted(df)), out, f"{out}_quarantine")
+    elif name == "snapshot_latest":
+        sinks.upsert_snapshot(df, out)
     elif name in BY_LEVEL:
         sinks.write_levels(df, out)
     else:

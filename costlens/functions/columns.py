@@ -96,7 +96,7 @@ def round_half_up(c: ColumnLike, places: int) -> Column:
 
 
 def snap(c: ColumnLike, places: int = 9) -> Column:
-    """Round to `places` decimals with one IEEE formula (floor(x * 10^p + 0.5) / 10^p).
+    """Round to `places` decimals, in doubles throughout, so values of any size keep their own.
 
     Rolling statistics take snapped inputs: values that differ only in the
     last bits of a double (a flat series) then have a standard deviation of
@@ -104,7 +104,7 @@ def snap(c: ColumnLike, places: int = 9) -> Column:
     noise that would score as a departure.
     """
     scale = float(10**places)
-    return F.floor(col(c) * scale + 0.5) / scale
+    return F.rint(col(c) * scale) / scale
 
 
 def relative_change(

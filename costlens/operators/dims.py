@@ -24,14 +24,21 @@ def article_labels(articles: DataFrame) -> DataFrame:
 
 
 def hierarchy_labels(hierarchy: DataFrame) -> DataFrame:
-    """Department, category and sub-category per (article, org); repeats once."""
-    return hierarchy.select(
-        F.col("Article").alias("article"),
-        F.col("SalesOrg").alias("org"),
+    """Department, category and sub-category, one row per (article, org).
+
+    Should the master label an article in one org twice, the greatest row of
+    labels wins, so that a join never repeats a stock row.
+    """
+    labels = F.struct(
         F.coalesce(F.col("DepartmentDescription"), F.lit("")).alias("department"),
         F.coalesce(F.col("CategoryDescription"), F.lit("")).alias("category"),
         F.coalesce(F.col("Sub_CategoryDescription"), F.lit("")).alias("sub_category"),
-    ).distinct()
+    )
+    return (
+        hierarchy.groupBy(F.col("Article").alias("article"), F.col("SalesOrg").alias("org"))
+        .agg(F.max(labels).alias("labels"))
+        .select("article", "org", "labels.*")
+    )
 
 
 def site_states(sites: DataFrame) -> DataFrame:

@@ -315,14 +315,18 @@ def below_cost_selling(baseline: DataFrame) -> DataFrame:
     )
 
 
-def approx_anomalous_sites(detected: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct anomalous sites per org, article and week (HyperLogLog++)."""
+def approx_anomalous_sites(detected: DataFrame, size: int = 14) -> DataFrame:
+    """Approximate distinct anomalous sites per org, article and week.
+
+    HyperLogLog sketches of 2**`size` registers start as short lists, so the
+    many groups with few sites shuffle a few bytes each.
+    """
     week = F.date_trunc("week", F.col("day")).cast("date")
     return (
         detected.filter(is_anomalous())
         .groupBy("org", "article", week.alias("week"))
         .agg(
-            F.approx_count_distinct("site", rsd).alias("sites"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("site", size)).alias("sites"),
             F.count(F.lit(1)).alias("rows"),
         )
     )

@@ -155,7 +155,7 @@ def facet_filter(
         spark = queue.sparkSession
         chosen = spark.createDataFrame(list(pairs), "site string, day date")
         how = "left_semi" if mode == "keep" else "left_anti"
-        df = df.join(F.broadcast(chosen), ["site", "day"], how)
+        df = df.join(chosen, ["site", "day"], how)
     return df
 
 

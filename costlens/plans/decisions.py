@@ -55,12 +55,7 @@ def bulk_decision_stamp(
 def decision_records(t: Tables) -> DataFrame:
     """JSON records bound for the decision log: submissions and bulk-stamped grid rows."""
     submitted = t.decisions()
-    stamped = decisions.stamp_decisions(decisions.decode_grid(t.grids())).select(
-        F.date_format("soh_date", "yyyy-MM-dd").alias("soh_date"),
-        "article", "site", "salesorg_id",
-        F.date_format("posting_dt", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("posting_dt"),
-        "resolution_description", "adjustment_description", "comment",
-    )
+    stamped = decisions.as_submitted(decisions.stamp_decisions(decisions.decode_grid(t.grids())))
     both = submitted.unionByName(stamped)
     keep_nulls = {"ignoreNullFields": "false"}
     return both.select(F.to_json(F.struct(*both.columns), keep_nulls).alias("record"))

@@ -1,8 +1,8 @@
 """Investigation jobs over the peer-spread run.
 
 The single-subject reports take the org, article, site or day to look at as
-parameters.  Left unset, they look at the busiest subject: the one with the
-most anomalous rows, ties to the smallest key.
+parameters.  What is left unset is taken from the busiest subject among the
+rows that agree with the rest: the one with the most anomalous rows, ties to the smallest key.
 """
 
 from __future__ import annotations
@@ -23,9 +23,10 @@ DAY_DDL = "day date"
 def detection_subject(
     detected: DataFrame, keys: list[str], ddl: str, values: dict, cond=None
 ) -> DataFrame:
-    """The report subject: the given values, else the busiest key among anomalous rows."""
+    """The report subject: the given values, and for those left out the busiest key among the rows that agree."""
     if all(v is not None for v in values.values()):
         return subjects.named(detected.sparkSession, values, ddl)
+    detected = subjects.given(detected, values)
     return subjects.busiest(detected, keys, investigate.is_anomalous() if cond is None else cond)
 
 
@@ -65,7 +66,7 @@ def site_breakdown(
     day: dt.date | None = None,
 ) -> DataFrame:
     """Anomalous sites of one org, article and day, largest stock first."""
-    det = build.detected(Tables(spark, data_dir))
+    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article, "day": day})
     subject = detection_subject(
         det, ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
@@ -83,7 +84,7 @@ def ranked_site_ends(
     n: int = 5,
 ) -> DataFrame:
     """First and last n sites of the site breakdown."""
-    det = build.detected(Tables(spark, data_dir))
+    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article, "day": day})
     subject = detection_subject(
         det, ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
@@ -96,7 +97,7 @@ def signed_breadth(
     spark: SparkSession, data_dir: str, org: str | None = None, article: str | None = None
 ) -> DataFrame:
     """Daily balance of sites above versus below their peers, with total impact."""
-    det = build.detected(Tables(spark, data_dir))
+    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article})
     subject = detection_subject(
         det, ["org", "article"], "org string, article string", {"org": org, "article": article}
     )
@@ -107,7 +108,7 @@ def series_history(
     spark: SparkSession, data_dir: str, site: str | None = None, article: str | None = None
 ) -> DataFrame:
     """One site's history of one article with an anomaly marker."""
-    det = build.detected(Tables(spark, data_dir))
+    det = subjects.given(build.detected(Tables(spark, data_dir)), {"site": site, "article": article})
     subject = detection_subject(
         det, ["site", "article"], "site string, article string", {"site": site, "article": article}
     )

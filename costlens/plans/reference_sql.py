@@ -137,7 +137,7 @@ detected AS (
 
 def snap(x: str) -> str:
     """Round to 9 decimals with the same IEEE formula the jobs use."""
-    return f"floor(({x}) * 1000000000.0 + 0.5) / 1000000000.0"
+    return f"(round_even(({x}) * 1e9, 0) / 1e9)"
 
 
 def jitter(col: str, measure: str) -> str:
@@ -149,10 +149,12 @@ HIERARCHY_CTES = f"""{LATEST},
 {INTERVALS},
 {POSTINGS},
 hier AS (
-  SELECT DISTINCT Article, SalesOrg, coalesce(DepartmentDescription, '') AS department,
-         coalesce(CategoryDescription, '') AS category,
-         coalesce(Sub_CategoryDescription, '') AS sub_category
-  FROM article_hierarchy),
+  SELECT Article, SalesOrg, m.department, m.category, m.sub_category
+  FROM (SELECT Article, SalesOrg, max(struct_pack(
+                 department := coalesce(DepartmentDescription, ''),
+                 category := coalesce(CategoryDescription, ''),
+                 sub_category := coalesce(Sub_CategoryDescription, ''))) AS m
+        FROM article_hierarchy GROUP BY 1, 2)),
 states AS (
   SELECT SalesOrganisation, Site, coalesce(max(State), '') AS state FROM site_dim GROUP BY 1, 2),
 hpanel AS (

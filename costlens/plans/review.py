@@ -144,7 +144,8 @@ def drill_subject(
             view.sparkSession, {"org": org, "article": article, "day": day},
             "org string, article string, day date",
         )
-    return subjects.busiest(view, ["org", "article", "day"], review.flagged_row(min_impact))
+    agreeing = subjects.given(view, {"org": org, "article": article, "day": day})
+    return subjects.busiest(agreeing, ["org", "article", "day"], review.flagged_row(min_impact))
 
 
 def drilldown(
@@ -155,7 +156,7 @@ def drilldown(
     min_impact: float = config.REVIEW_MIN_IMPACT,
 ) -> tuple[DataFrame, DataFrame]:
     """The drill-down rows and their subject; the view is materialised once for its four reads."""
-    v = materialize(build.view(t))
+    v = materialize(subjects.given(build.view(t), {"org": org, "article": article}))
     subject = drill_subject(v, org, article, day, min_impact)
     return review.article_drilldown(v, subject, min_impact), subject
 

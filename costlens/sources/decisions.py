@@ -291,3 +291,13 @@ def turnaround_by_department(
     return labelled.groupBy(F.col("salesorg_id").alias("org"), "department").agg(
         F.count(F.lit(1)).alias("n"), q.alias("_q")
     ).select("org", "department", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def as_submitted(stamped: DataFrame) -> DataFrame:
+    """Stamped decisions in the form of a reviewer's submission: the log's columns, all strings."""
+    return stamped.select(
+        F.date_format("soh_date", "yyyy-MM-dd").alias("soh_date"),
+        "article", "site", "salesorg_id",
+        F.date_format("posting_dt", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("posting_dt"),
+        "resolution_description", "adjustment_description", "comment",
+    )

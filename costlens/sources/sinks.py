@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens import config
+from costlens.session import materialize, shared_dir
 from costlens.sources.decisions import DECISION_COLUMNS, record_too_long
+from costlens.sources.snapshots import latest_snapshot
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -73,3 +75,17 @@ def append_json_records(df: DataFrame, path: str, limit: int = config.MAX_RECORD
     """
     check_record_sizes(df, limit)
     df.write.mode("append").option("ignoreNullFields", "false").json(path)
+
+
+def upsert_snapshot(latest: DataFrame, path: str) -> None:
+    """Merge new latest loads into the snapshot table at `path`: old keys stay, the latest load of a key wins.
+
+    The merged table is written to the shared checkpoint folder before it
+    replaces the old one, so the session must name that folder.
+    """
+    spark = latest.sparkSession
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+        shared_dir(spark)
+        latest = materialize(latest_snapshot(spark.read.parquet(path).unionByName(latest)))
+    overwrite_table(latest, path)
