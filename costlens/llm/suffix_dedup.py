@@ -133,8 +133,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
     """
     docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("doc"))
     every = stored(docs.mapInArrow(_stretched(length), "doc long, start long, starts long, gram long, body long"), "stretches")
-    dealt = every.repartition("gram")
-    distinct = dealt.groupBy("gram", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "starts")).alias("of"))
+    distinct = every.groupBy("gram", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "starts")).alias("of"))
     totals = distinct.groupBy("gram").agg(F.sum("copies").alias("total"), F.sum(F.col("of.starts") + length - 1).alias("size")).where("total > 1")
     wanted = stored(distinct.join(totals, "gram").select("gram", "body", "copies", "of.*", F.ceil(F.col("size") / shard_bytes).alias("parts")), "repeated")
     total = wanted.agg(F.sum(F.col("starts") + length - 1)).first()[0] or 0
