@@ -13,6 +13,8 @@ jobs keep their own tables under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,6 +123,8 @@ JOBS: dict[str, Job] = {
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
     "unit_split_audit": peer.unit_split_audit,
     "anomaly_weekday_profile": followup.anomaly_weekday_profile,
+    "department_cost_drift": peer.department_cost_drift,
+    "site_anomaly_concentration": hierarchy.site_anomaly_concentration,
     "review_turnaround_by_department": decisions.review_turnaround_by_department,
 }
 
@@ -149,6 +153,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding the input tables")
+    run.add_argument("--as-of", type=dt.date.fromisoformat, help="last reported day, as YYYY-MM-DD")
     run.add_argument("--out", help="table to write; without it, print the first rows")
     run.add_argument("--master", help="Spark master; leave unset under spark-submit")
     args = parser.parse_args(argv)
@@ -157,8 +162,11 @@ def main(argv: list[str] | None = None) -> None:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return
+    options = {} if args.as_of is None else {"as_of": args.as_of}
+    if options and "as_of" not in inspect.signature(JOBS[args.job]).parameters:
+        parser.error(f"{args.job} reads whole tables and takes no --as-of")
     spark = build_session(args.master)
-    df = JOBS[args.job](spark, args.data)
+    df = JOBS[args.job](spark, args.data, **options)
     if args.out:
         write_result(args.job, df, args.out)
     else:

@@ -60,7 +60,7 @@ def enriched_panel(
     articles: DataFrame,
     hierarchy: DataFrame,
     sites: DataFrame,
-    intervals: DataFrame,
+    intervals: DataFrame | None,
     start: dt.date,
     end: dt.date,
     orgs: Sequence[str] = config.ORGS_IN_SCOPE,
@@ -70,7 +70,8 @@ def enriched_panel(
 
     Star join: the article master is inner (unknown articles drop), hierarchy
     and state are left joins whose missing labels read ''.  The measures stay
-    decimal (``value_d``, ``qty_d``) so that roll-ups sum exactly.
+    decimal (``value_d``, ``qty_d``) so that roll-ups sum exactly.  Without
+    `intervals` no price is joined and asp is NULL.
     """
     stock = scope_filter(latest, start, end, orgs, excluded).select(
         F.col("soh_date").alias("day"),
@@ -89,7 +90,10 @@ def enriched_panel(
         .join(levels, ["article", "org"], "left")
         .join(states, ["org", "site"], "left")
     )
-    df = attach_price(df, intervals, "asp")
+    if intervals is None:
+        df = df.withColumn("asp", F.lit(None).cast("double"))
+    else:
+        df = attach_price(df, intervals, "asp")
     blank = F.lit("")
     return df.select(
         "day",
@@ -231,16 +235,18 @@ def significant_series(
     A (org, site, article, unit) qualifies when, on some day, its site rows
     with abs(z) > k move abs(sum(qty * map_diff)) > floor.  Only site rows are
     kept; the level filter reaches the roll-up, so state and org levels are
-    never aggregated or scored for this job.
+    never aggregated or scored for this job.  Both sums are windows over the
+    qualifying key, which holds one horizon of days at most, so the detection
+    below runs once.
     """
     keys = ["org", "site", "article", "uom"]
-    site_rows = detected.filter(F.col("level") == "Site")
-    qualifying = (
-        site_rows.filter(F.abs(F.col("map_z_score")) > k)
-        .groupBy(*keys, "day")
-        .agg(F.sum(F.col("qty") * F.col("map_diff")).alias("_moved"))
-        .filter(F.abs(F.col("_moved")) > floor)
-        .select(*keys)
-        .distinct()
+    moved = F.when(F.abs(F.col("map_z_score")) > k, F.col("qty") * F.col("map_diff"))
+    per_day = F.abs(F.sum(moved).over(Window.partitionBy(*keys).orderBy("day").rangeBetween(0, 0)))
+    return (
+        detected.filter(F.col("level") == "Site")
+        .dropna(subset=keys)
+        .withColumn("_moved", per_day)
+        .withColumn("_most", F.max("_moved").over(Window.partitionBy(*keys)))
+        .filter(F.col("_most") > floor)
+        .drop("_moved", "_most")
     )
-    return site_rows.join(qualifying, keys, "left_semi")

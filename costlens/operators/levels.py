@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.functions.columns import error_probability, movement_impact
+from costlens.functions.columns import error_probability, movement_impact, ratio
 from costlens.operators.review import anomalous_site_rows, once_per_series_day
 from costlens.operators.subjects import restrict
 
@@ -90,3 +90,39 @@ def level_history(detected: DataFrame, subject: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc("day"), F.asc_nulls_first("channel"))
     )
+
+
+def top_anomalous_sites(
+    scored: DataFrame, share: float = 0.05, k: float = config.Z_LIMIT
+) -> DataFrame:
+    """The `share` of sites (rounded up) with the most anomalous rows, per org and week.
+
+    Every row also carries the week's number of sites and of anomalous rows of
+    the org.  Rows are counted per site first, so the ranking holds one row per
+    site of an org.  Weeks without an anomalous row have no top sites.
+    """
+    anomalous = F.coalesce(F.abs(F.col("map_z_score")) >= k, F.lit(False))
+    per_site = (
+        scored.filter(F.col("level") == "Site")
+        .groupBy("org", F.date_trunc("week", "day").cast("date").alias("week"), "site")
+        .agg(F.sum(anomalous.cast("long")).alias("anomalous"))
+    )
+    week = Window.partitionBy("org", "week")
+    return (
+        per_site.withColumns({
+            "sites": F.count(F.lit(1)).over(week),
+            "org_anomalous": F.sum("anomalous").over(week),
+            "rank": F.row_number().over(week.orderBy(F.desc("anomalous"), "site")),
+        })
+        .filter((F.col("rank") <= F.ceil(F.round(F.col("sites") * share, 6))) & (F.col("org_anomalous") > 0))
+    )
+
+
+def site_concentration(top_sites: DataFrame) -> DataFrame:
+    """Per org and week: how many anomalous rows the sites of :func:`top_anomalous_sites` hold."""
+    return (
+        top_sites.groupBy("org", "week", "sites", F.col("org_anomalous").alias("_all"))
+        .agg(F.count(F.lit(1)).alias("top_sites"), F.sum("anomalous").alias("top_anomalous"))
+        .select("org", "week", "sites", "top_sites", F.col("_all").alias("anomalous"), "top_anomalous")
+        .withColumn("share", ratio("top_anomalous", "anomalous"))
+    )

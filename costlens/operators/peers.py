@@ -2,9 +2,9 @@
 
 A peer group is (org, unit, article, day).  Group totals come from an
 aggregate (partial sums per task, then final) joined back to the rows on the
-group key; the leave-one-out peer figures are total minus own row.  The sums
-are taken before the list price is attached and the mean list price is its
-own aggregate, left-joined on the group key: a job that never reads it loses
+group key; the leave-one-out peer figures are total minus own row.  By default
+the sums are taken before the list price is attached and the mean list price is
+its own aggregate, left-joined on the group key: a job that never reads it loses
 that join in the optimizer, so the price range join runs once, not twice.  A very
 large group is never held by one task: the partial sums shrink it before the
 shuffle, and adaptive execution splits a skewed join partition.  Sums and
@@ -79,12 +79,18 @@ def stock_panel(latest: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def peer_baseline(
-    panel: DataFrame, sales_daily: DataFrame, intervals: DataFrame
+    panel: DataFrame,
+    sales_daily: DataFrame,
+    intervals: DataFrame | None,
+    mean_price: bool = False,
 ) -> DataFrame:
     """Attach sales, list price, org totals and leave-one-out peer figures.
 
     `panel` comes from :func:`stock_panel`, `sales_daily` from
     ``facts.daily_sales`` and `intervals` from ``prices.price_intervals``.
+    Without intervals no price is joined, and asp and org_asp are NULL.
+    `mean_price` takes org_asp in the same aggregate as the totals, which is
+    cheaper for jobs that read it; the values are the same either way.
     """
     sold = sales_daily.select(
         "org", "site", "article", F.col("unit").alias("uom"), "day",
@@ -99,15 +105,19 @@ def peer_baseline(
             "units_d": F.coalesce("units_d", zero3),
         })
     )
-    totals = df.groupBy(*PEER_GROUP).agg(
-        F.sum("value_d").alias("org_value_d"),
-        F.sum("qty_d").alias("org_qty_d"),
-        F.sum("sales_d").alias("org_sales_d"),
-        F.sum("units_d").alias("org_units_d"),
-    )
-    priced = attach_price(df, intervals, "asp")
-    mean_price = priced.groupBy(*PEER_GROUP).agg(F.avg("asp").alias("org_asp"))
-    df = priced.join(totals, PEER_GROUP, "inner").join(mean_price, PEER_GROUP, "left")
+    totals = [F.sum(f"{c}_d").alias(f"org_{c}_d") for c in ("value", "qty", "sales", "units")]
+    mean = F.avg("asp").alias("org_asp")
+    if intervals is None:
+        none = F.lit(None).cast("double")
+        df = df.join(df.groupBy(*PEER_GROUP).agg(*totals), PEER_GROUP)
+        df = df.withColumns({"asp": none, "org_asp": none})
+    elif mean_price:
+        df = attach_price(df, intervals, "asp")
+        df = df.join(df.groupBy(*PEER_GROUP).agg(*totals, mean), PEER_GROUP)
+    else:
+        priced = attach_price(df, intervals, "asp")
+        df = priced.join(df.groupBy(*PEER_GROUP).agg(*totals), PEER_GROUP)
+        df = df.join(priced.groupBy(*PEER_GROUP).agg(mean), PEER_GROUP, "left")
     df = df.withColumns({
         "peer_value_d": F.col("org_value_d") - F.col("value_d"),
         "peer_qty_d": F.col("org_qty_d") - F.col("qty_d"),

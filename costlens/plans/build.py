@@ -2,7 +2,9 @@
 
 Each builder returns a lazy DataFrame; Catalyst sees the whole chain from the
 Parquet scans to the result, so filters on day and org reach the scans and
-unused columns are pruned.
+unused columns are pruned.  The price range join is the exception: Spark cannot
+know that intervals never overlap, so it keeps the join even when no price is
+read.  Jobs that read none pass ``priced=False``, and their price columns are NULL.
 """
 
 from __future__ import annotations
@@ -41,33 +43,38 @@ def baseline(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.PEER_LOOKBACK_DAYS,
+    priced: bool = True,
+    mean_price: bool = False,
 ) -> DataFrame:
-    """Peer baseline over [as_of - lookback, as_of]."""
+    """Peer baseline over [as_of - lookback, as_of]; `mean_price` suits jobs that read org_asp."""
     start = config.window_start(as_of, lookback)
     panel = stock_panel(t, as_of, lookback)
     sales = daily_sales(t.sales(), start, as_of)
-    return peers.peer_baseline(panel, sales, intervals(t, as_of))
+    return peers.peer_baseline(panel, sales, intervals(t, as_of) if priced else None, mean_price)
 
 
 def detected(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.PEER_LOOKBACK_DAYS,
+    priced: bool = True,
+    mean_price: bool = False,
 ) -> DataFrame:
     """Peer-spread detection, keeping every baseline column."""
-    return detection.detect_peer_spreads(baseline(t, as_of, lookback))
+    return detection.detect_peer_spreads(baseline(t, as_of, lookback, priced, mean_price))
 
 
 def hierarchy_panel(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    priced: bool = True,
 ) -> DataFrame:
     """Enriched panel with exact decimal measures."""
     start = config.window_start(as_of, lookback)
     return hierarchy.enriched_panel(
         latest_snapshot(t.stock()), t.articles(), t.hierarchy(), t.sites(),
-        intervals(t, as_of), start, as_of,
+        intervals(t, as_of) if priced else None, start, as_of,
     )
 
 
@@ -75,26 +82,29 @@ def hierarchy_rollup(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    priced: bool = True,
 ) -> DataFrame:
-    return hierarchy.rollup_levels(hierarchy_panel(t, as_of, lookback))
+    return hierarchy.rollup_levels(hierarchy_panel(t, as_of, lookback, priced))
 
 
 def hierarchy_scored(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    priced: bool = True,
 ) -> DataFrame:
     """Scored levels, one row per series and day (before channels are attached)."""
-    return hierarchy.score_levels(hierarchy_rollup(t, as_of, lookback))
+    return hierarchy.score_levels(hierarchy_rollup(t, as_of, lookback, priced))
 
 
 def hierarchy_detected(
     t: Tables,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+    priced: bool = True,
 ) -> DataFrame:
     """Scored levels with postings and channels (all columns, lag_asp included)."""
-    scored = hierarchy_scored(t, as_of, lookback)
+    scored = hierarchy_scored(t, as_of, lookback, priced)
     return hierarchy.attach_postings_and_channels(scored, net_postings(t.ledger()), t.sites())
 
 
@@ -126,12 +136,13 @@ def view(
 
 def queue(
     t: Tables,
-    day: dt.date = config.REVIEW_DAY,
+    day: dt.date | None = None,
     pattern: str = "%",
     min_impact: float = config.REVIEW_MIN_IMPACT,
     n: int = config.REVIEW_QUEUE_ROWS,
     as_of: dt.date = config.DEFAULT_AS_OF,
     order: str = "signed",
 ) -> DataFrame:
-    """Daily review queue with every view column and the review measures."""
+    """Review queue of `day` (by default the one before `as_of`), with the review measures."""
+    day = as_of - ONE_DAY if day is None else day
     return review.review_queue(view(t, as_of), day, pattern, min_impact, n, order=order)

@@ -27,7 +27,7 @@ def posting_backlog_value(
     correction, and whether the backlog grows from week to week.
     """
     t = Tables(spark, data_dir)
-    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     return followup.posting_backlog(anomalous, net_postings(t.ledger()), days)
 
 
@@ -45,7 +45,7 @@ def series_reopen_rate(
     flagging a pattern that reviewers accept.
     """
     t = Tables(spark, data_dir)
-    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     start = config.window_start(as_of, lookback)
     return followup.reopen_rate(
         build.current_decisions(t), anomalous, t.hierarchy(), start, as_of, days
@@ -67,7 +67,7 @@ def unexplained_revaluations(
     made for another reason.
     """
     t = Tables(spark, data_dir)
-    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     start = config.window_start(as_of, lookback)
     return followup.unexplained_revaluations(net_postings(t.ledger()), anomalous, start, as_of, days)
 
@@ -86,7 +86,7 @@ def price_change_cost_response(
     keyed as costs, or costs revalued together with prices.
     """
     t = Tables(spark, data_dir)
-    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     start = config.window_start(as_of, lookback)
     changes = prices.price_changes(build.intervals(t, as_of), start, as_of)
     return followup.price_change_response(
@@ -107,5 +107,5 @@ def anomaly_weekday_profile(
     routine rather than from real cost moves.
     """
     t = Tables(spark, data_dir)
-    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback))
+    anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     return followup.weekday_profile(anomalous)

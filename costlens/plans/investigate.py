@@ -30,28 +30,43 @@ def detection_subject(
     return subjects.busiest(detected, keys, investigate.is_anomalous() if cond is None else cond)
 
 
-def widespread_anomalies(spark: SparkSession, data_dir: str, min_impact: float = 10_000.0) -> DataFrame:
+def widespread_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    min_impact: float = 10_000.0,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Article-days where many sites depart from their peers and the impact is large."""
-    df = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir)), min_impact)
+    df = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir), as_of, priced=False), min_impact)
     return df.select(
         "day", "org", "article", "description", "uom", "total_qty", "anomalies",
         "anomaly_impact", "anomaly_qty", "impact_per_unit",
     )
 
 
-def top_widespread(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+def top_widespread(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 1000,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """The article-days with the most anomalous sites."""
-    wide = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir)))
+    wide = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir), as_of, priced=False))
     return investigate.top_widespread(wide, n).select(
         "day", "org", "article", "uom", "anomalies", "anomaly_impact", "impact_per_unit"
     )
 
 
 def systemic_candidates(
-    spark: SparkSession, data_dir: str, min_sites: int = 200, min_unit: float = 1.0, n: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    min_sites: int = 200,
+    min_unit: float = 1.0,
+    n: int = 5,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Widespread anomalies over many sites with a per-unit impact above a floor."""
-    wide = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir)))
+    wide = investigate.widespread_anomalies(build.detected(Tables(spark, data_dir), as_of, priced=False))
     top = investigate.top_widespread(wide)
     return investigate.systemic_candidates(top, min_sites, min_unit, n).select(
         "day", "org", "article", "uom", "anomalies", "anomaly_impact", "impact_per_unit"
@@ -64,9 +79,10 @@ def site_breakdown(
     org: str | None = None,
     article: str | None = None,
     day: dt.date | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Anomalous sites of one org, article and day, largest stock first."""
-    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article, "day": day})
+    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article, "day": day})
     subject = detection_subject(
         det, ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
@@ -82,9 +98,10 @@ def ranked_site_ends(
     article: str | None = None,
     day: dt.date | None = None,
     n: int = 5,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """First and last n sites of the site breakdown."""
-    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article, "day": day})
+    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article, "day": day})
     subject = detection_subject(
         det, ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
@@ -94,10 +111,14 @@ def ranked_site_ends(
 
 
 def signed_breadth(
-    spark: SparkSession, data_dir: str, org: str | None = None, article: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    org: str | None = None,
+    article: str | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Daily balance of sites above versus below their peers, with total impact."""
-    det = subjects.given(build.detected(Tables(spark, data_dir)), {"org": org, "article": article})
+    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article})
     subject = detection_subject(
         det, ["org", "article"], "org string, article string", {"org": org, "article": article}
     )
@@ -105,10 +126,14 @@ def signed_breadth(
 
 
 def series_history(
-    spark: SparkSession, data_dir: str, site: str | None = None, article: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    site: str | None = None,
+    article: str | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """One site's history of one article with an anomaly marker."""
-    det = subjects.given(build.detected(Tables(spark, data_dir)), {"site": site, "article": article})
+    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"site": site, "article": article})
     subject = detection_subject(
         det, ["site", "article"], "site string, article string", {"site": site, "article": article}
     )
@@ -121,24 +146,33 @@ def top_cost_jumps(
     day: dt.date | None = None,
     ratio: float = 1.1,
     n: int = 100,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """The day's largest departures where cost rose over a ratio on a selling article.
 
     Left unset, the day is the one with the most such jumps.
     """
-    det = build.detected(Tables(spark, data_dir))
+    det = build.detected(Tables(spark, data_dir), as_of, priced=False)
     subject = detection_subject(det, ["day"], DAY_DDL, {"day": day}, investigate.cost_jump(ratio))
     return investigate.top_cost_jumps(det, subject, ratio, n)
 
 
-def approx_anomalous_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_anomalous_sites(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Approximate distinct anomalous sites per org, article and week."""
-    return investigate.approx_anomalous_sites(build.detected(Tables(spark, data_dir)))
+    return investigate.approx_anomalous_sites(build.detected(Tables(spark, data_dir), as_of, priced=False))
 
 
-def impact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_quantiles(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Approximate quantiles of absolute dollar impact per org."""
-    return investigate.impact_quantiles(build.detected(Tables(spark, data_dir)))
+    return investigate.impact_quantiles(build.detected(Tables(spark, data_dir), as_of, priced=False))
 
 
 def detector_agreement(
@@ -148,13 +182,17 @@ def detector_agreement(
     lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Per org and day of the hierarchy horizon: site rows flagged by the peer-spread
-    detector, the hierarchy detector, both or neither, each from its default run.
+    detector, the hierarchy detector, both or neither.
 
     Shows how far the two detectors overlap, so reviewers can see what one
     finds that the other misses.
     """
     t = Tables(spark, data_dir)
     start = config.window_start(as_of, lookback)
+    # rolling statistics of the first reported day reach back ROLLING_DAYS more
     return agreement.detector_agreement(
-        build.detected(t, as_of), build.hierarchy_scored(t, as_of, lookback), start, as_of
+        build.detected(t, as_of, lookback + config.ROLLING_DAYS, priced=False),
+        build.hierarchy_scored(t, as_of, lookback, priced=False),
+        start,
+        as_of,
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.operators import detection, followup, investigate, peers
+from costlens.operators import detection, drift, followup, investigate, peers
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
 from costlens.sources.snapshots import latest_snapshot
@@ -22,7 +22,7 @@ def peer_baseline(
     lookback: int = config.PEER_LOOKBACK_DAYS,
 ) -> DataFrame:
     """Site stock panel with sales, list price, org totals and leave-one-out peers."""
-    return build.baseline(Tables(spark, data_dir), as_of, lookback).select(*BASELINE_COLUMNS)
+    return build.baseline(Tables(spark, data_dir), as_of, lookback, mean_price=True).select(*BASELINE_COLUMNS)
 
 
 def peer_spread_detection(
@@ -53,14 +53,23 @@ def scored_detection(
     return detection.posting_score(det).select(*detection.SCORED_COLUMNS)
 
 
-def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_counts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Review flag counts per org and day."""
-    return investigate.flag_counts(build.detected(Tables(spark, data_dir)))
+    return investigate.flag_counts(build.detected(Tables(spark, data_dir), as_of))
 
 
-def top_expected_value(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def top_expected_value(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 20,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Per org and day, the scored rows with the largest expected dollar value."""
-    det = build.detected(Tables(spark, data_dir), lookback=config.SCHEDULED_LOOKBACK_DAYS)
+    det = build.detected(Tables(spark, data_dir), as_of, lookback=config.SCHEDULED_LOOKBACK_DAYS)
     scored = detection.posting_score(det).filter(F.col("dollar_ev").isNotNull())
     order = [F.desc("dollar_ev"), F.asc("site"), F.asc("article"), F.asc("uom")]
     return investigate.top_per_group(scored, ["org", "day"], order, n).select(
@@ -68,62 +77,98 @@ def top_expected_value(spark: SparkSession, data_dir: str, n: int = 20) -> DataF
     )
 
 
-def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Share of panel rows with a list price and a sale, per org and day."""
-    return investigate.price_coverage(build.baseline(Tables(spark, data_dir)))
+    return investigate.price_coverage(build.baseline(Tables(spark, data_dir), as_of))
 
 
-def below_cost_selling(spark: SparkSession, data_dir: str) -> DataFrame:
+def below_cost_selling(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Stocked rows whose list price is below unit cost, per org and day."""
-    return investigate.below_cost_selling(build.baseline(Tables(spark, data_dir)))
+    return investigate.below_cost_selling(build.baseline(Tables(spark, data_dir), as_of))
 
 
-def org_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_cost_index(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Daily org unit cost per article and unit, with change on the previous day present."""
-    return investigate.org_cost_index(build.baseline(Tables(spark, data_dir))).select(
+    return investigate.org_cost_index(build.baseline(Tables(spark, data_dir), as_of, priced=False)).select(
         "org", "article", "uom", "day", "org_map", "sites", "prev_org_map", "change"
     )
 
 
-def inclusive_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def inclusive_spread(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Spread statistics against the org cost with the site left in."""
-    df = detection.inclusive_spread(build.baseline(Tables(spark, data_dir)))
+    df = detection.inclusive_spread(build.baseline(Tables(spark, data_dir), as_of, priced=False))
     return df.select(
         "day", "org", "site", "article", "uom",
         "org_spread", "org_spread_ma", "org_spread_std", "org_spread_z",
     )
 
 
-def realised_price_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def realised_price_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Org realised selling price per peer group beside the mean list price."""
-    df = investigate.realised_price(build.baseline(Tables(spark, data_dir)))
+    df = investigate.realised_price(build.baseline(Tables(spark, data_dir), as_of, mean_price=True))
     return df.select(
         "day", "org", "article", "uom", "org_sales", "org_units", "realised_price",
         "list_price", "sites",
     )
 
 
-def relative_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_impact(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Each row's spread relative to its recent mean, scaled by stock value."""
-    return investigate.relative_impact(build.detected(Tables(spark, data_dir)))
+    return investigate.relative_impact(build.detected(Tables(spark, data_dir), as_of, priced=False))
 
 
-def spread_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_differences(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Series mean and differences of the spread and of cost against org cost."""
-    return investigate.spread_differences(build.detected(Tables(spark, data_dir)))
+    return investigate.spread_differences(build.detected(Tables(spark, data_dir), as_of, priced=False))
 
 
 def adaptive_cutoff_flags(
-    spark: SparkSession, data_dir: str, share: float = 0.05, floor: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    share: float = 0.05,
+    floor: float = 1.0,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Anomalies whose impact beats a cut-off scaled to the series' mean stock value."""
-    df = investigate.adaptive_cutoff(build.detected(Tables(spark, data_dir)), share, floor)
+    df = investigate.adaptive_cutoff(build.detected(Tables(spark, data_dir), as_of, priced=False), share, floor)
     return df.select("day", "org", "site", "article", "uom", "cutoff", "anomaly")
 
 
-def anomaly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_runs(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Runs of consecutive anomalous days per site series, with length and impact."""
-    return investigate.anomaly_runs(build.detected(Tables(spark, data_dir)))
+    return investigate.anomaly_runs(build.detected(Tables(spark, data_dir), as_of, priced=False))
 
 
 def peer_spread_history(
@@ -133,7 +178,7 @@ def peer_spread_history(
     lookback: int = config.PEER_LOOKBACK_DAYS,
 ) -> DataFrame:
     """The wide peer-spread table kept for investigation: scores, bands, lags and changes."""
-    return detection.spread_history(build.detected(Tables(spark, data_dir), as_of, lookback))
+    return detection.spread_history(build.detected(Tables(spark, data_dir), as_of, lookback, mean_price=True))
 
 
 def peer_group_size_profile(
@@ -156,6 +201,7 @@ def persistent_below_cost(
     spark: SparkSession,
     data_dir: str,
     min_days: int = config.BELOW_COST_MIN_DAYS,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Runs of at least `min_days` consecutive days on which a stocked site line's list
     price is below its unit cost, with its department and the shortfall at risk.
@@ -164,7 +210,7 @@ def persistent_below_cost(
     leak or a wrong cost, and the department shows who owns it.
     """
     t = Tables(spark, data_dir)
-    runs = investigate.below_cost_runs(build.baseline(t), min_days)
+    runs = investigate.below_cost_runs(build.baseline(t, as_of), min_days)
     labelled = runs.join(followup.department_of(t.hierarchy()), ["article", "org"], "left")
     return labelled.select(
         "org", F.coalesce(F.col("department"), F.lit("")).alias("department"),
@@ -204,3 +250,19 @@ def unit_split_audit(
     start = config.window_start(as_of, lookback)
     latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of)
     return peers.unit_split_audit(latest, t.articles())
+
+
+def department_cost_drift(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org, department and week: the median of site cost over org cost and its change.
+
+    Shows slow drifts that daily z-scores miss, as those compare a cost with
+    its own last days.
+    """
+    t = Tables(spark, data_dir)
+    baseline = build.baseline(t, as_of, lookback, priced=False)
+    return drift.department_cost_drift(baseline, followup.department_of(t.hierarchy()))

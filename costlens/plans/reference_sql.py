@@ -977,6 +977,34 @@ per_day AS (
 SELECT *, anomalous_rows::DOUBLE / sum(anomalous_rows) OVER (PARTITION BY org) AS row_share
 FROM per_day"""
 
+DEPARTMENT_COST_DRIFT = f"""WITH {baseline_ctes(PEER_START)},
+departments AS (
+  SELECT Article, SalesOrg, max(coalesce(DepartmentDescription, '')) AS department
+  FROM article_hierarchy GROUP BY 1, 2),
+weekly AS (
+  SELECT b.org, coalesce(d.department, '') AS department, date_trunc('week', b.day)::DATE AS week,
+         count(*) AS rows, median(b."map" / b.org_map) AS median_ratio
+  FROM baseline b LEFT JOIN departments d ON d.Article = b.article AND d.SalesOrg = b.org
+  WHERE b."map" IS NOT NULL AND b.peer_map IS NOT NULL AND b.org_map <> 0
+  GROUP BY 1, 2, 3)
+SELECT w.*, w.median_ratio - p.median_ratio AS change
+FROM weekly w LEFT JOIN weekly p
+  ON p.org = w.org AND p.department = w.department AND p.week = w.week - 7"""
+
+SITE_ANOMALY_CONCENTRATION = f"""WITH {HIERARCHY_CTES},
+per_site AS (
+  SELECT org, date_trunc('week', day)::DATE AS week, site,
+         count(*) FILTER (WHERE abs(map_z_score) >= 2) AS n
+  FROM scored WHERE level = 'Site' GROUP BY 1, 2, 3),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY org, week ORDER BY n DESC) AS rank,
+         (count(*) OVER (PARTITION BY org, week) + 19) // 20 AS top_sites
+  FROM per_site)
+SELECT org, week, count(*) AS sites, max(top_sites) AS top_sites, sum(n)::BIGINT AS anomalous,
+       (sum(n) FILTER (WHERE rank <= top_sites))::BIGINT AS top_anomalous,
+       top_anomalous::DOUBLE / anomalous AS share
+FROM ranked GROUP BY 1, 2 HAVING sum(n) > 0"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -1046,4 +1074,6 @@ BY_JOB: dict[str, str] = {
     "revaluation_by_user_type": REVALUATION_BY_USER_TYPE,
     "unit_split_audit": UNIT_SPLIT_AUDIT,
     "anomaly_weekday_profile": ANOMALY_WEEKDAY_PROFILE,
+    "department_cost_drift": DEPARTMENT_COST_DRIFT,
+    "site_anomaly_concentration": SITE_ANOMALY_CONCENTRATION,
 }

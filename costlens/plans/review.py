@@ -32,51 +32,72 @@ DRILL_COLUMNS = [
 ]
 
 
-def review_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_view(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Significant series with article attributes and the current reviewer decision."""
-    return build.view(Tables(spark, data_dir)).select(*VIEW_COLUMNS)
+    return build.view(Tables(spark, data_dir), as_of).select(*VIEW_COLUMNS)
 
 
 def suppress_reviewed(
-    spark: SparkSession, data_dir: str, statuses: Sequence[str] = ("Resolved",)
+    spark: SparkSession,
+    data_dir: str,
+    statuses: Sequence[str] = ("Resolved",),
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """The review view without rows a reviewer has already resolved."""
-    df = review.suppress_reviewed(build.view(Tables(spark, data_dir)), statuses)
+    df = review.suppress_reviewed(build.view(Tables(spark, data_dir), as_of), statuses)
     return df.select(
         "day", "org", "site", "article", "uom", "channel", "map_z_score", "resolution_description"
     )
 
 
-def reviewer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviewer_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Undecided anomalous site rows and their absolute impact, per org and day."""
-    return review.reviewer_backlog(build.view(Tables(spark, data_dir)))
+    return review.reviewer_backlog(build.view(Tables(spark, data_dir), as_of))
 
 
-def decision_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Share of anomalous site rows carrying a reviewer decision, per org."""
-    return review.decision_coverage(build.view(Tables(spark, data_dir)))
+    return review.decision_coverage(build.view(Tables(spark, data_dir), as_of))
 
 
 def review_queue(
     spark: SparkSession,
     data_dir: str,
-    day: dt.date = config.REVIEW_DAY,
+    day: dt.date | None = None,
     pattern: str = "%",
     min_impact: float = config.REVIEW_MIN_IMPACT,
     n: int = config.REVIEW_QUEUE_ROWS,
     order: str = "signed",
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """The day's review queue with band excess, error probability and weighted impact.
 
+    Left unset, the day is the one before `as_of`.
     ``order="absolute"`` caps by absolute impact instead of signed impact.
     """
-    q = build.queue(Tables(spark, data_dir), day, pattern, min_impact, n, order=order)
+    q = build.queue(Tables(spark, data_dir), day, pattern, min_impact, n, as_of, order)
     return q.select(*QUEUE_COLUMNS)
 
 
-def review_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_dates(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Distinct days available for review, in order."""
-    return review.review_dates(build.view(Tables(spark, data_dir)))
+    return review.review_dates(build.view(Tables(spark, data_dir), as_of))
 
 
 def review_facet_filter(
@@ -90,45 +111,66 @@ def review_facet_filter(
     site: Sequence[str] | None = None,
     pairs: Sequence[tuple[str, dt.date]] | None = None,
     mode: str = "keep",
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """The review queue narrowed by dashboard facets and chosen site-day pairs."""
-    q = build.queue(Tables(spark, data_dir))
+    q = build.queue(Tables(spark, data_dir), as_of=as_of)
     df = review.facet_filter(
         q, channel, department, sub_category, level, series_key, site, pairs, mode
     )
     return df.select("series_key", "channel", "day", "site", "movement_impact")
 
 
-def impact_by_article(spark: SparkSession, data_dir: str) -> DataFrame:
+def impact_by_article(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Queue impact per article, org, resolution and level, articles ranked by abs impact."""
-    queue = materialize(build.queue(Tables(spark, data_dir)))
+    queue = materialize(build.queue(Tables(spark, data_dir), as_of=as_of))
     return review.impact_by_article(queue).select(
         "article", "org", "resolution_description", "level", "impact", "sites",
         "article_abs_impact", "article_rank",
     )
 
 
-def anomaly_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_population(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Distinct anomalous articles per org and resolution, orgs ranked by count."""
-    queue = materialize(build.queue(Tables(spark, data_dir)))
+    queue = materialize(build.queue(Tables(spark, data_dir), as_of=as_of))
     return review.anomaly_population(queue).select(
         "org", "resolution_description", "articles", "org_articles", "org_rank"
     )
 
 
-def anomaly_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_points(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Per series and day, summed scores and cost movements of queue rows."""
-    return review.anomaly_points(build.queue(Tables(spark, data_dir)))
+    return review.anomaly_points(build.queue(Tables(spark, data_dir), as_of=as_of))
 
 
-def sign_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def sign_label_counts(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Queue rows by the sign labels of cost change, clipped z and impact."""
-    return review.sign_label_counts(build.queue(Tables(spark, data_dir)))
+    return review.sign_label_counts(build.queue(Tables(spark, data_dir), as_of=as_of))
 
 
-def single_value_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def single_value_attributes(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+) -> DataFrame:
     """Per article and org of the queue, each label if single-valued, else '*'."""
-    return review.single_value_attributes(build.queue(Tables(spark, data_dir)))
+    return review.single_value_attributes(build.queue(Tables(spark, data_dir), as_of=as_of))
 
 
 def drill_subject(
@@ -154,9 +196,10 @@ def drilldown(
     article: str | None = None,
     day: dt.date | None = None,
     min_impact: float = config.REVIEW_MIN_IMPACT,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> tuple[DataFrame, DataFrame]:
     """The drill-down rows and their subject; the view is materialised once for its four reads."""
-    v = materialize(subjects.given(build.view(t), {"org": org, "article": article}))
+    v = materialize(subjects.given(build.view(t, as_of), {"org": org, "article": article}))
     subject = drill_subject(v, org, article, day, min_impact)
     return review.article_drilldown(v, subject, min_impact), subject
 
@@ -168,13 +211,14 @@ def article_drilldown(
     article: str | None = None,
     day: dt.date | None = None,
     min_impact: float = config.REVIEW_MIN_IMPACT,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """History of an article's flagged sites beside its other sites' pooled cost and price.
 
     Left unset, the subject is the (org, article, day) with the most flagged
     site rows, ties to the smallest key.
     """
-    df, _ = drilldown(Tables(spark, data_dir), org, article, day, min_impact)
+    df, _ = drilldown(Tables(spark, data_dir), org, article, day, min_impact, as_of=as_of)
     return df.select(*DRILL_COLUMNS).orderBy("org", "site", "day")
 
 
@@ -184,9 +228,10 @@ def site_timeseries(
     org: str | None = None,
     article: str | None = None,
     day: dt.date | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Per site and day of the drill-down: cost, price, impact, postings, stock."""
-    df, _ = drilldown(Tables(spark, data_dir), org, article, day)
+    df, _ = drilldown(Tables(spark, data_dir), org, article, day, as_of=as_of)
     return review.site_timeseries(df)
 
 
@@ -196,9 +241,10 @@ def net_impact_by_site(
     org: str | None = None,
     article: str | None = None,
     day: dt.date | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Net movement impact per flagged site on the selected day."""
-    df, subject = drilldown(Tables(spark, data_dir), org, article, day)
+    df, subject = drilldown(Tables(spark, data_dir), org, article, day, as_of=as_of)
     return review.net_impact_by_site(df, subject)
 
 
@@ -209,7 +255,8 @@ def impact_histogram(
     org: str | None = None,
     article: str | None = None,
     day: dt.date | None = None,
+    as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """Histogram of one drill-down measure on the selected day, by sign and site."""
-    df, subject = drilldown(Tables(spark, data_dir), org, article, day)
+    df, subject = drilldown(Tables(spark, data_dir), org, article, day, as_of=as_of)
     return review.impact_histogram(df, subject, measure)

@@ -15,7 +15,7 @@ import re
 
 import pytest
 
-from costlens.plans import followup, hierarchy, investigate, peer, review
+from costlens.plans import diagnostics, followup, hierarchy, investigate, peer, review
 
 
 def explained(df, mode: str) -> str:
@@ -105,3 +105,19 @@ def test_detection_attaches_prices_once(spark, small_dir):
     lines = plan(peer.peer_spread_detection(spark, small_dir)).splitlines()
     range_joins = [line for line in lines if "Join" in line and "valid_from" in line]
     assert len(range_joins) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [investigate.widespread_anomalies, peer.anomaly_runs, hierarchy.level_anomaly_counts,
+     investigate.detector_agreement, peer.org_cost_index, diagnostics.cointegration_screen],
+    ids=lambda j: j.__name__,
+)
+def test_jobs_that_read_no_price_scan_none(spark, small_dir, job):
+    assert "price_history" not in formatted(job(spark, small_dir))
+
+
+def test_significant_series_scores_once(spark, small_dir):
+    text = plan(hierarchy.significant_series(spark, small_dir))
+    scored = [line for line in text.splitlines() if "Window [" in line and "stddev_samp" in line]
+    assert len(scored) == 1

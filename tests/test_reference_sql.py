@@ -86,6 +86,8 @@ JOBS = {
     "revaluation_by_user_type": inputs.revaluation_by_user_type,
     "unit_split_audit": peer.unit_split_audit,
     "anomaly_weekday_profile": followup.anomaly_weekday_profile,
+    "department_cost_drift": peer.department_cost_drift,
+    "site_anomaly_concentration": hierarchy.site_anomaly_concentration,
 }
 
 
