@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens import config
+from costlens.functions.columns import trim_zeros
 from costlens.operators import agreement, investigate, subjects
 from costlens.plans import build
 from costlens.session import materialize
@@ -133,10 +134,11 @@ def series_history(
     as_of: dt.date = config.DEFAULT_AS_OF,
 ) -> DataFrame:
     """One site's history of one article with an anomaly marker."""
-    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"site": site, "article": article})
-    subject = detection_subject(
-        det, ["site", "article"], "site string, article string", {"site": site, "article": article}
-    )
+    det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"site": site})
+    if article is not None:  # leading zeros do not count
+        det = det.filter(trim_zeros("article") == article.lstrip("0"))
+    values = {"site": site, "article": article if site is not None else None}
+    subject = detection_subject(det, ["site", "article"], "site string, article string", values)
     return investigate.series_history(det, subject)
 
 
