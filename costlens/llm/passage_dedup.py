@@ -172,8 +172,9 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     """
     least = words - SHINGLE + 1
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("doc"))
-    dealt = docs.mapInArrow(_windowed(least), "key long, doc long, hash int, left int, centre int, right int").repartition("key")
+    dealt = docs.mapInArrow(_windowed(least), "key long, doc long, hash int, left int, centre int, right int")
     leaders = dealt.groupBy("key").agg(F.min(F.struct("doc", "left", "centre", "right")).alias("lead"), F.max("doc").alias("most")).where("most <> lead.doc")
+    leaders = stored(leaders.select("key", "lead"), "leaders").hint("merge")  # two plain shuffles, so that a very common passage is split over tasks
     back, on = F.least(F.col("centre") - F.col("left"), F.col("lead.centre") - F.col("lead.left")), F.least(F.col("right") - F.col("centre"), F.col("lead.right") - F.col("lead.centre"))
     met = dealt.join(leaders, "key").where("doc <> lead.doc").select("doc", F.col("lead.doc").alias("other"), "hash", (F.col("centre") - back).alias("start"), (F.col("centre") + on).alias("end"), (F.col("lead.centre") - F.col("centre")).alias("shift"))
     met = met.where(F.col("end") - F.col("start") + 1 >= least).groupBy("doc", "other").agg(F.collect_set(F.struct("hash", "start", "end", "shift")).alias("found"))  # no more than a text has windows
