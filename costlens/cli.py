@@ -126,6 +126,11 @@ JOBS: dict[str, Job] = {
     "department_cost_drift": peer.department_cost_drift,
     "site_anomaly_concentration": hierarchy.site_anomaly_concentration,
     "review_turnaround_by_department": decisions.review_turnaround_by_department,
+    "shared_cost_changes": peer.shared_cost_changes,
+    "margin_at_peer_cost": peer.margin_at_peer_cost,
+    "cutoff_backtest": followup.cutoff_backtest,
+    "adjustment_settlement": followup.adjustment_settlement,
+    "spread_half_life": diagnostics.spread_half_life,
 }
 
 # Tables partitioned by hierarchy level.

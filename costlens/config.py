@@ -67,6 +67,11 @@ POSTING_FOLLOW_UP_DAYS = 14
 # A resolved row whose series is anomalous again within this many days reopens.
 REOPEN_DAYS = 7
 
+# A unit cost jumps when it changes by more than this factor.
+COST_JUMP_FACTOR = 1.1
+# Cut-offs of the peer-spread z-score that a backtest compares.
+BACKTEST_CUTOFFS: tuple[float, ...] = (1.25, 1.75, 2.0, 2.25)
+
 # A below-cost run is reported from this many consecutive days on.
 BELOW_COST_MIN_DAYS = 7
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens import config
-from costlens.operators import followup, prices
+from costlens.operators import followup, outcomes, prices
 from costlens.operators.facts import net_postings
 from costlens.plans import build
 from costlens.sources.tables import Tables
@@ -109,3 +110,31 @@ def anomaly_weekday_profile(
     t = Tables(spark, data_dir)
     anomalous = followup.anomalous_site_rows(build.hierarchy_scored(t, as_of, lookback, priced=False))
     return followup.weekday_profile(anomalous)
+
+
+def cutoff_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    cutoffs: Sequence[float] = config.BACKTEST_CUTOFFS,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+    days: int = config.POSTING_FOLLOW_UP_DAYS,
+) -> DataFrame:
+    """Per org and z-score cut-off: precision and recall of peer-spread flags against the
+    manual revaluations of the `days` days after them, to choose the cut-off."""
+    t = Tables(spark, data_dir)
+    detected = build.detected(t, as_of, lookback, priced=False)
+    return outcomes.cutoff_backtest(detected, net_postings(t.ledger()), as_of, cutoffs, days)
+
+
+def adjustment_settlement(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+    days: int = config.POSTING_FOLLOW_UP_DAYS,
+) -> DataFrame:
+    """Decisions that require an adjustment, and whether the ledger shows it: posted, waiting or overdue."""
+    t = Tables(spark, data_dir)
+    detected = build.detected(t, as_of, lookback, priced=False)
+    return outcomes.adjustment_settlement(build.decisions_log(t), net_postings(t.ledger()), detected, as_of, days)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.operators import detection, drift, followup, investigate, peers
+from costlens.operators import detection, drift, followup, investigate, outcomes, peers
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
 from costlens.sources.snapshots import latest_snapshot
@@ -266,3 +266,32 @@ def department_cost_drift(
     t = Tables(spark, data_dir)
     baseline = build.baseline(t, as_of, lookback, priced=False)
     return drift.department_cost_drift(baseline, followup.department_of(t.hierarchy()))
+
+
+def shared_cost_changes(
+    spark: SparkSession,
+    data_dir: str,
+    factor: float = config.COST_JUMP_FACTOR,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Days on which an article's unit cost jumped, with the share of an org's sites that moved.
+
+    A jump at most sites is a supplier's change; one at a few is a local error.
+    """
+    return outcomes.shared_cost_changes(build.detected(Tables(spark, data_dir), as_of, lookback, priced=False), factor)
+
+
+def margin_at_peer_cost(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.date = config.DEFAULT_AS_OF,
+    lookback: int = config.PEER_LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per org, department and week: gross margin at each site's own cost and at its peers' cost.
+
+    Shows how far wrong stock costs shift the margin that is reported.
+    """
+    t = Tables(spark, data_dir)
+    baseline = build.baseline(t, as_of, lookback, priced=False)
+    return outcomes.margin_at_peer_cost(baseline, followup.department_of(t.hierarchy()))

@@ -1005,6 +1005,61 @@ SELECT org, week, count(*) AS sites, max(top_sites) AS top_sites, sum(n)::BIGINT
        top_anomalous::DOUBLE / anomalous AS share
 FROM ranked GROUP BY 1, 2 HAVING sum(n) > 0"""
 
+SHARED_COST_CHANGES = f"""WITH {PEER_DETECTION_CTES},
+moves AS (
+  SELECT *, CASE WHEN "map" / lag_map > 1.1 THEN 'up' WHEN lag_map / "map" > 1.1 THEN 'down' END AS direction,
+         count(*) OVER (PARTITION BY day, org, article, uom) AS comparable
+  FROM detected WHERE "map" > 0 AND lag_map > 0)
+SELECT day, org, article, uom, direction, count(*) AS moved, max(comparable) AS comparable,
+       count(*) / max(comparable) AS share, sum(qty * map_diff) AS impact
+FROM moves WHERE direction IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+
+MARGIN_AT_PEER_COST = f"""WITH {baseline_ctes(PEER_START)},
+departments AS (
+  SELECT Article, SalesOrg, max(coalesce(DepartmentDescription, '')) AS department
+  FROM article_hierarchy GROUP BY 1, 2),
+weekly AS (
+  SELECT b.org, coalesce(d.department, '') AS department, date_trunc('week', b.day)::DATE AS week,
+         sum(b.sales) AS sales, sum(b.units) AS units, sum(b.units * b."map") AS cost,
+         sum(b.units * b.peer_map) AS peer_cost, sum(abs(b.units * (b."map" - b.peer_map))) AS misstated
+  FROM baseline b LEFT JOIN departments d ON d.Article = b.article AND d.SalesOrg = b.org
+  WHERE b.units <> 0 AND b."map" IS NOT NULL AND b.peer_map IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT org, department, week, sales, units, cost, peer_cost, (sales - cost) / nullif(sales, 0) AS margin,
+       (sales - peer_cost) / nullif(sales, 0) AS peer_margin, misstated
+FROM weekly"""
+
+CUTOFF_BACKTEST = f"""WITH {PEER_DETECTION_CTES},
+{POSTINGS},
+judged AS (
+  SELECT org, abs(map_spread_z) AS z, EXISTS (
+    SELECT 1 FROM postings p WHERE p.org = d.org AND p.site = d.site AND p.article = d.article
+      AND p.net_posting <> 0 AND p.day BETWEEN d.day AND d.day + 14) AS corrected
+  FROM detected d WHERE map_spread_z IS NOT NULL AND day <= {AS_OF} - 14),
+counts AS (
+  SELECT org, cutoff, count(*) AS rows, count(*) FILTER (WHERE corrected) AS corrected,
+         count(*) FILTER (WHERE z > cutoff) AS flagged, count(*) FILTER (WHERE z > cutoff AND corrected) AS hits
+  FROM judged, (SELECT unnest([1.25, 1.75, 2.0, 2.25])::DOUBLE AS cutoff) GROUP BY 1, 2)
+SELECT *, hits / nullif(flagged, 0) AS precision, hits / nullif(corrected, 0) AS recall FROM counts"""
+
+ADJUSTMENT_SETTLEMENT = f"""WITH {PEER_DETECTION_CTES},
+{POSTINGS},
+{DECISION_CTES},
+asked AS (
+  SELECT soh_date, salesorg_id, site, article, max(posting_dt) AS decided_at FROM valid GROUP BY ALL
+  HAVING max(posting_dt) = max(posting_dt) FILTER (WHERE adjustment_description = 'Adjustment Required')),
+found AS (
+  SELECT a.*, sum(p.net_posting) AS posted, min(p.day) AS first_posted
+  FROM asked a LEFT JOIN postings p ON p.org = a.salesorg_id AND p.site = a.site AND p.article = a.article
+    AND p.net_posting <> 0 AND p.day BETWEEN a.soh_date AND a.soh_date + 14
+  GROUP BY ALL),
+impacts AS (SELECT day, org, site, article, sum(qty * map_diff) AS impact FROM detected GROUP BY ALL)
+SELECT f.soh_date, f.salesorg_id, f.site, f.article, f.decided_at, i.impact, f.posted, f.first_posted,
+       CASE WHEN f.first_posted IS NOT NULL THEN 'posted' WHEN f.soh_date + 14 > {AS_OF} THEN 'waiting'
+            ELSE 'overdue' END AS status
+FROM found f LEFT JOIN impacts i
+  ON i.day = f.soh_date AND i.org = f.salesorg_id AND i.site = f.site AND i.article = f.article"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -1076,4 +1131,8 @@ BY_JOB: dict[str, str] = {
     "anomaly_weekday_profile": ANOMALY_WEEKDAY_PROFILE,
     "department_cost_drift": DEPARTMENT_COST_DRIFT,
     "site_anomaly_concentration": SITE_ANOMALY_CONCENTRATION,
+    "shared_cost_changes": SHARED_COST_CHANGES,
+    "margin_at_peer_cost": MARGIN_AT_PEER_COST,
+    "cutoff_backtest": CUTOFF_BACKTEST,
+    "adjustment_settlement": ADJUSTMENT_SETTLEMENT,
 }

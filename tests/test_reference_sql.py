@@ -88,6 +88,10 @@ JOBS = {
     "anomaly_weekday_profile": followup.anomaly_weekday_profile,
     "department_cost_drift": peer.department_cost_drift,
     "site_anomaly_concentration": hierarchy.site_anomaly_concentration,
+    "shared_cost_changes": peer.shared_cost_changes,
+    "margin_at_peer_cost": peer.margin_at_peer_cost,
+    "cutoff_backtest": followup.cutoff_backtest,
+    "adjustment_settlement": followup.adjustment_settlement,
 }
 
 
@@ -110,7 +114,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
      "latest_decisions", "grid_export_decode", "key_trim_mismatch_audit", "late_snapshot_audit",
      "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
      "restatement_value_change", "decision_consistency", "series_gap_report",
-     "revaluation_by_user_type", "unit_split_audit"],
+     "revaluation_by_user_type", "unit_split_audit", "shared_cost_changes", "margin_at_peer_cost",
+     "cutoff_backtest", "adjustment_settlement"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)
