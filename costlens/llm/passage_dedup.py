@@ -180,14 +180,14 @@ def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8)
     met = met.where(F.col("end") - F.col("start") + 1 >= least).groupBy("doc", "other").agg(F.collect_set(F.struct("hash", "start", "end", "shift")).alias("found"))  # no more than a text has windows
     regions = stored(met.where(F.size("found") >= ENOUGH).mapInArrow(_regions(least), "pair string, side int, doc long, first int, last int"), "regions")
 
-    firsts = docs.groupBy("doc").agg(F.min("doc_id").alias("first_id"))
+    members = stored(docs.select("doc_id", "doc", F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).cast("long").alias("words")), "members")
+    firsts = members.groupBy("doc").agg(F.min("doc_id").alias("first_id"))
     asked = regions.groupBy("doc").agg(F.collect_list(F.struct("pair", "side", "first", "last")).alias("asked"))
     asked = asked.join(firsts, "doc").withColumnRenamed("first_id", "doc_id")  # one copy of each text; the others stay where they are
     texts = docs.join(asked.hint("merge"), ["doc", "doc_id"]).dropDuplicates(["doc", "doc_id"]).select("doc", "text", "asked")
     sides = texts.mapInArrow(_shingled, "pair string, side int, doc long, first int, grams array<int>").groupBy("pair").agg(F.collect_list(F.struct("side", "doc", "first", "grams")).alias("sides"))
     found = sides.mapInArrow(_verified(least, similarity), "doc long, start long, words long, other long, other_start long, other_words long, similarity double")
 
-    members = docs.select("doc_id", "doc", F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).cast("long").alias("words"))
     members = members.join(firsts, "doc")
     copies = members.where((F.col("doc_id") > F.col("first_id")) & (F.col("words") >= words))
     zero = F.lit(0).cast("long")
