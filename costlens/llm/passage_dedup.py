@@ -118,31 +118,57 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pylist(out, pa.schema([("pair", pa.string()), ("side", pa.int32()), ("doc", pa.int64()), ("first", pa.int32()), ("grams", pa.list_(pa.int32()))]))
 
 
-def dense_run(hit: np.ndarray, share: float) -> tuple[int, int]:
-    """The run in which hits most outweigh misses, where `share` of hits breaks even."""
+def dense_run(hit: np.ndarray, share: float, least: int) -> tuple[int, int] | None:
+    """The run of `least` or more in which hits most outweigh misses, where `share` of hits breaks even; None if misses prevail in all."""
+    if len(hit) < least:
+        return None
     total = np.concatenate([[0.0], np.cumsum(np.where(hit, 1 - share, -share))])
-    end = int(np.argmax(total - np.minimum.accumulate(total)))
-    return int(np.argmin(total[: end + 1])), end
+    gain = total[least:] - np.minimum.accumulate(total[: len(total) - least])
+    end = int(np.argmax(gain))
+    return (int(np.argmin(total[: end + 1])), end + least) if gain[end] > -1e-9 else None
+
+
+def _matched(a: np.ndarray, b: np.ndarray, least: int, similarity: float, share: float) -> tuple[int, int, int, int, float] | None:
+    """A run of a and one of b that are similar enough; each run of b is tried, as some only repeat a few shingles of a."""
+    todo = [(0, len(b))]
+    while todo:
+        low, high = todo.pop()
+        run = dense_run(np.isin(b[low:high], a), share, least)
+        if run is None:
+            continue
+        first, last = low + run[0], low + run[1]
+        todo += [(low, first), (last, high)]
+        start, end = 0, len(a)
+        while True:  # each side is cut to what the other holds, until both stay
+            one = dense_run(np.isin(a[start:end], b[first:last]), share, least)
+            two = one and dense_run(np.isin(b[first:last], a[start + one[0] : start + one[1]]), share, least)
+            if not two:
+                break
+            same = one == (0, end - start) and two == (0, last - first)
+            start, end, first, last = start + one[0], start + one[1], first + two[0], first + two[1]
+            if same:
+                score = len(np.intersect1d(a[start:end], b[first:last])) / len(np.union1d(a[start:end], b[first:last]))
+                if score >= similarity:
+                    return start, end, first, last, score
+                break
+    return None
 
 
 def shared_passages(a: np.ndarray, b: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
-    """Runs of a and b (start, end, start, end) whose sets have at least that Jaccard similarity."""
+    """Runs of a and b (start, end, start, end) of `least` or more whose sets have at least that Jaccard similarity."""
     found, todo = [], [(0, len(a))]
     share = 2 * similarity / (1 + similarity)  # of hits on both sides, for that similarity
     while todo:
         low, high = todo.pop()
-        if high - low < least:
-            continue
-        start, end = dense_run(np.isin(a[low:high], b), share)
-        start, end = low + start, low + end
-        if end - start < least:
+        run = dense_run(np.isin(a[low:high], b), share, least)
+        if run is None:
             continue
+        start, end = low + run[0], low + run[1]
+        match = _matched(a[start:end], b, least, similarity, share)
+        if match:
+            found.append((start + match[0], start + match[1], *match[2:]))
+            start, end = found[-1][:2]
         todo += [(low, start), (end, high)]
-        first, last = dense_run(np.isin(b, a[start:end]), share)
-        both = len(np.intersect1d(a[start:end], b[first:last]))
-        score = both / max(1, len(np.union1d(a[start:end], b[first:last])))
-        if last - first >= least and score >= similarity:
-            found.append((start, end, first, last, score))
     return found
 
 

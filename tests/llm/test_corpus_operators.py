@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import pack_documents
-from costlens.llm.passage_dedup import compact_windows, repeated_passages
+from costlens.llm.passage_dedup import compact_windows, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -145,6 +145,20 @@ def test_repeated_passages_finds_the_shared_one(docs):
     assert got == want
 
 
+def test_passages_with_one_changed_word_are_shared():
+    pick = np.random.default_rng(3)
+    for words in range(50, 91, 5):
+        for place in range(words):
+            passage = pick.integers(0, 1 << 30, words - 4)
+            near = passage.copy()
+            near[max(0, place - 4) : place + 1] = pick.integers(1 << 30, 1 << 31, len(near[max(0, place - 4) : place + 1]))
+            line = np.full(70, passage[0])  # a repeated line that the passage holds once
+            one = np.concatenate([pick.integers(1 << 31, 1 << 32, 40), passage, pick.integers(1 << 31, 1 << 32, 60)])
+            two = np.concatenate([line, pick.integers(1 << 32, 1 << 33, 90), near, pick.integers(1 << 32, 1 << 33, 20)])
+            (found,) = shared_passages(one, two, 46, 0.8)
+            assert found[4] >= 0.8 and min(found[1] - found[0], found[3] - found[2]) >= 46, (words, place)
+
+
 def test_vector_groups_match_all_pairs(spark):
     pick = np.random.default_rng(4)
     base = pick.normal(size=(5, 8))
