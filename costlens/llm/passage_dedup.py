@@ -21,8 +21,9 @@ from costlens.llm.storage import stored
 from costlens.llm.text import chunks, mixed, windows
 
 SHINGLE = 5
-#: Hashes of each shingle, and under how many of them a candidate pair must meet.
-HASHES, ENOUGH = 4, 2
+#: Hashes of each shingle, and under how many of them a candidate pair must meet.  Passages of
+#: similarity 0.8 agree under each with that chance, so fewer than one pair in 10,000 is missed.
+HASHES, ENOUGH = 8, 2
 
 
 def compact_windows(values: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import pack_documents
-from costlens.llm.passage_dedup import compact_windows, repeated_passages, shared_passages
+from costlens.llm.passage_dedup import ENOUGH, HASHES, compact_windows, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -159,6 +160,10 @@ def test_passages_with_one_changed_word_are_shared():
             assert found[4] >= 0.8 and min(found[1] - found[0], found[3] - found[2]) >= 46, (words, place)
 
 
+def test_similar_passages_rarely_miss_each_other():
+    assert sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(ENOUGH)) < 1e-4
+
+
 def test_vector_groups_match_all_pairs(spark):
     pick = np.random.default_rng(4)
     base = pick.normal(size=(5, 8))
