@@ -4,8 +4,8 @@ Under one hash of word shingles, all passages of a text with the same least
 shingle form a *compact window* around it: any start down to its left bound,
 any end up to its right bound.  A Cartesian tree over the hashes yields these
 windows, about 2n / t of them for passages of t or more of n shingles.  Texts
-whose windows share a least shingle under enough hashes, with overlapping
-intervals, are candidates; their shingles are then compared.
+whose windows share least shingles under two hashes, each inside the other's
+window, are candidates; their shingles are then compared.
 """
 
 from __future__ import annotations
@@ -14,16 +14,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.llm.storage import stored
 from costlens.llm.text import chunks, mixed, windows
 
 SHINGLE = 5
-#: Hashes of each shingle, and under how many of them a candidate pair must meet.  Passages of
-#: similarity 0.8 agree under each with that chance, so fewer than one pair in 10,000 is missed.
-HASHES, ENOUGH = 8, 2
+#: Hashes of each shingle.  Passages of similarity 0.8 agree under each with that chance and must
+#: agree under two, so fewer than one pair in 10,000 is missed.
+HASHES = 8
+#: Texts of a group that all meet each other.
+FEW = 16
+#: Counters that order shingles by frequency, and rare shingles that texts with a common phrase must share.
+SLOTS, AGREED = 1 << 18, 4
 
 
 def compact_windows(values: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -75,36 +79,45 @@ def _windowed(least: int):
                 for k in range(HASHES):
                     values = mixed(grams, k + 1)
                     owner, left, centre, right = compact_windows(values, at, least)
+                    if not len(owner):
+                        continue
+                    key = mixed(values[at[owner] + centre], 99).view(np.int64)
+                    order = np.lexsort((key, owner))  # a shingle that a text repeats has one window over all its places
+                    key, owner, left, centre, right = (x[order] for x in (key, owner, left, centre, right))
+                    new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])]))
+                    bounds = [np.minimum.reduceat(left, new), np.minimum.reduceat(centre, new), np.maximum.reduceat(centre, new), np.maximum.reduceat(right, new)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(mixed(values[at[owner] + centre], 99).view(np.int64)), batch["doc"].slice(first, texts.n).take(pa.array(owner)), *(pa.array(x.astype(np.int32)) for x in (np.full(len(owner), k), left, centre, right))],
-                        ["key", "doc", "hash", "left", "centre", "right"],
+                        [pa.array(key[new]), batch["doc"].slice(first, texts.n).take(pa.array(owner[new])), *(pa.array(x.astype(np.int32)) for x in (np.full(len(new), k), *bounds))],
+                        ["key", "doc", "hash", "left", "first", "last", "right"],
                     )
 
     return run
 
 
-def _regions(least: int):
-    """Join the intervals of each pair of texts that overlap in a whole passage, if they come from enough hashes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc, other, found in zip(batch["doc"].to_pylist(), batch["other"].to_pylist(), batch["found"].to_pylist()):
-                joined: list[list] = []
-                for x in sorted(found, key=lambda x: (x["start"], x["end"], x["shift"], x["hash"])):
-                    if joined and joined[-1][1] - x["start"] + 1 >= least:
-                        last = joined[-1]
-                        last[1], last[2], last[3] = max(last[1], x["end"]), min(last[2], x["start"] + x["shift"]), max(last[3], x["end"] + x["shift"])
-                        last[4].add(x["hash"])
-                    else:
-                        joined.append([x["start"], x["end"], x["start"] + x["shift"], x["end"] + x["shift"], {x["hash"]}])
-                for k, (a, b, c, d, hashes) in enumerate(joined):
-                    if len(hashes) >= ENOUGH:
-                        pair = f"{doc}:{other}:{k}"
-                        out += [{"pair": pair, "side": 0, "doc": doc, "first": a, "last": b}, {"pair": pair, "side": 1, "doc": other, "first": c, "last": d}]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("pair", pa.string()), ("side", pa.int32()), ("doc", pa.int64()), ("first", pa.int32()), ("last", pa.int32())]))
-
-    return run
+def _neighboured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Windows with the least shingles that a passage in them can have under other hashes, if there are any."""
+    for batch in batches:
+        found = batch["found"].flatten()
+        text = np.repeat(np.arange(len(batch)), batch["found"].value_lengths().to_numpy())
+        key, kind, left, first, last, right = (found.field(x).to_numpy() for x in ("key", "hash", "left", "first", "last", "right"))
+        order = np.lexsort((key, first, text))
+        same = np.concatenate([[False], (key[order][1:] == key[order][:-1]) & (text[order][1:] == text[order][:-1])])[: len(order)]
+        text, key, kind, left, first, last, right = (x[order[~same]] for x in (text, key, kind, left, first, last, right))
+        short, one, two = (key >> 32).astype(np.int32), [], []
+        for low in range(0, len(key), 256):
+            i = np.arange(low, min(low + 256, len(key)))
+            j = np.arange(np.searchsorted(text, text[i[0]]), np.searchsorted(text, text[i[-1]], "right"))
+            if text[i[0]] == text[i[-1]]:
+                j = j[(left[j] <= last[i].max()) & (right[j] >= first[i].min()) & (first[j] <= right[i].max()) & (last[j] >= left[i].min())]
+            k = i[:, None]
+            met = (text[k] == text[j]) & (kind[k] != kind[j]) & (first[j] <= right[k]) & (last[j] >= left[k]) & (first[k] <= right[j]) & (last[k] >= left[j])
+            a, b = np.nonzero(met)
+            one.append(i[a])
+            two.append(j[b])
+        one, two = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (one, two))
+        held, at = np.unique(one, return_index=True)
+        near = pa.ListArray.from_arrays(pa.array(np.append(at, len(one)).astype(np.int32)), pa.array(short[two]))
+        yield pa.RecordBatch.from_arrays([pa.array(key[held]), batch["doc"].take(pa.array(text[held])), pa.array(first[held]), pa.array(last[held]), near], ["key", "doc", "first", "last", "near"])
 
 
 def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,20 +126,20 @@ def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = texts.lowered().words()
             grams, at = windows(words, words.hashes(), SHINGLE)
             short = (grams >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            out = []
-            for k, asked in enumerate(batch["asked"].slice(first, texts.n)):
-                out += [x | {"doc": batch["doc"][first + k].as_py(), "grams": short[at[k] + x["first"] : at[k] + x["last"] + 1]} for x in asked.as_py()]
-            yield pa.RecordBatch.from_pylist(out, pa.schema([("pair", pa.string()), ("side", pa.int32()), ("doc", pa.int64()), ("first", pa.int32()), ("grams", pa.list_(pa.int32()))]))
+            yield pa.RecordBatch.from_arrays([batch["doc"].slice(first, texts.n), pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(short))], ["doc", "grams"])
 
 
 def dense_run(hit: np.ndarray, share: float, least: int) -> tuple[int, int] | None:
-    """The run of `least` or more in which hits most outweigh misses, where `share` of hits breaks even; None if misses prevail in all."""
-    if len(hit) < least:
-        return None
+    """The longest run of `least` or more with that share of hits, without misses at its ends where it stays long enough."""
     total = np.concatenate([[0.0], np.cumsum(np.where(hit, 1 - share, -share))])
-    gain = total[least:] - np.minimum.accumulate(total[: len(total) - least])
-    end = int(np.argmax(gain))
-    return (int(np.argmin(total[: end + 1])), end + least) if gain[end] > -1e-9 else None
+    start = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-9)  # the first from which hits prevail
+    end = int(np.argmax(np.arange(len(total)) - start))
+    first, last = int(start[end]), end
+    if last - first < least:
+        return None
+    held = first + np.flatnonzero(hit[first:last])
+    first = min(int(held[0]), last - least)
+    return first, max(int(held[-1]) + 1, first + least)
 
 
 def _matched(a: np.ndarray, b: np.ndarray, least: int, similarity: float, share: float) -> tuple[int, int, int, int, float] | None:
@@ -177,43 +190,119 @@ def _verified(least: int, similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for row in batch["sides"]:
-                one, two = sorted(row.as_py(), key=lambda x: x["side"])
-                for a, b, c, d, score in shared_passages(np.array(one["grams"], np.int32), np.array(two["grams"], np.int32), least, similarity):
-                    out.append({"doc": one["doc"], "start": one["first"] + a, "words": b - a + SHINGLE - 1, "other": two["doc"], "other_start": two["first"] + c, "other_words": d - c + SHINGLE - 1, "similarity": score})
+            for doc, other, one, two in zip(batch["doc"].to_pylist(), batch["other"].to_pylist(), batch["grams"], batch["other_grams"]):
+                for a, b, c, d, score in shared_passages(one.values.to_numpy(), two.values.to_numpy(), least, similarity):
+                    out.append({"doc": doc, "start": a, "words": b - a + SHINGLE - 1, "other": other, "other_start": c, "other_words": d - c + SHINGLE - 1, "similarity": score})
             yield pa.RecordBatch.from_pylist(out, pa.schema([("doc", pa.int64()), ("start", pa.int64()), ("words", pa.int64()), ("other", pa.int64()), ("other_start", pa.int64()), ("other_words", pa.int64()), ("similarity", pa.float64())]))
 
     return run
 
 
+def _around(batch: pa.RecordBatch, least: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each text with the distinct shingles that passages of `least` around its places can hold."""
+    for doc, grams, places in zip(batch["doc"].to_pylist(), batch["grams"], batch["places"].to_pylist()):
+        grams = grams.values.to_numpy()
+        yield doc, [np.unique(grams[max(0, x["first"] - least + 1) : x["last"] + least]) for x in places]
+
+
+def _frequencies(least: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for _, sets in _around(batch, least):
+                total += 0 if not sets else np.bincount(np.unique(np.concatenate(sets)) % SLOTS, minlength=SLOTS)
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total[slot])], ["slot", "texts"])
+
+    return run
+
+
+def _rarest(least: int, common: int, often: np.ndarray):
+    """The rarest shingles around each place: sets that agree in `common` shingles agree in AGREED of these."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, out = [], []
+            for doc, sets in _around(batch, least):
+                held = [x[np.argsort(often[x % SLOTS], kind="stable")][: len(x) - common + AGREED] for x in sets if len(x) >= common]
+                if held:
+                    out.append(np.unique(np.concatenate(held)))
+                    docs.append(np.full(len(out[-1]), doc))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(docs)), pa.array(np.concatenate(out))], ["doc", "gram"])
+
+    return run
+
+
+def _compared(members: DataFrame, grams: DataFrame, least: int, similarity: float) -> DataFrame:
+    """Passages shared by texts of `members`, whose windows meet others of the same key until a passage around them is found.
+
+    All first meet the smallest text of their key; in small groups those left
+    then meet all others.  Large groups that remain share a phrase too short to
+    be a passage, so their texts meet by the rare shingles around it.
+    """
+    passages = "doc long, start long, words long, other long, other_start long, other_words long, similarity double"
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        sides = pairs.join(grams.hint("merge"), "doc").join(grams.select(F.col("doc").alias("other"), F.col("grams").alias("other_grams")).hint("merge"), "other")
+        return stored(sides.select("doc", "other", "grams", "other_grams").mapInArrow(_verified(least, similarity), passages), "passages")
+
+    def meeting(waiting: DataFrame, asked: DataFrame) -> DataFrame:
+        asked = asked.select("key", F.col("doc").alias("other"), F.col("near").alias("other_near"))
+        pairs = waiting.join(asked.hint("merge"), "key").where((F.col("doc") != F.col("other")) & F.arrays_overlap("near", "other_near"))
+        return pairs.select(F.greatest("doc", "other").alias("doc"), F.least("doc", "other").alias("other")).distinct()
+
+    def uncovered(waiting: DataFrame, found: DataFrame) -> DataFrame:
+        covered = found.select("doc", "start", "words").union(found.select("other", "other_start", "other_words")).distinct().withColumnRenamed("doc", "of")
+        inside = (F.col("doc") == F.col("of")) & (F.col("first") >= F.col("start")) & (F.col("last") <= F.col("start") + F.col("words") - SHINGLE)
+        return stored(waiting.join(covered.hint("merge"), inside, "left_anti"), "waiting")
+
+    met = stored(meeting(members, members.where("doc = lead")), "pairs")
+    found = verified(met)
+    waiting = uncovered(members, found)
+
+    few = F.col("size") <= FEW
+    pairs = stored(meeting(waiting.where(few), members.where(few)).join(met.hint("merge"), ["doc", "other"], "left_anti"), "pairs")
+    more = verified(pairs)
+    found, met = found.unionByName(more), met.unionByName(pairs)
+
+    places = uncovered(waiting.where(~few), more).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+    places = stored(places.join(grams.hint("merge"), "doc").select("doc", "grams", "places"), "places")
+    often = np.zeros(SLOTS, np.int64)
+    counted = places.mapInArrow(_frequencies(least), "slot long, texts long").groupBy("slot").agg(F.sum("texts").alias("texts")).toPandas()
+    often[counted["slot"].to_numpy(np.int64)] = counted["texts"].to_numpy(np.int64)
+    common = int(np.ceil(2 * similarity / (1 + similarity) * least - 1e-9))
+    rare = stored(places.mapInArrow(_rarest(least, common, often), "doc long, gram int"), "rare")
+    pairs = rare.join(rare.select("gram", F.col("doc").alias("other")).hint("merge"), "gram").where("doc > other").groupBy("doc", "other").count().where(F.col("count") >= AGREED)
+    return found.unionByName(verified(stored(pairs.select("doc", "other").join(met.hint("merge"), ["doc", "other"], "left_anti"), "pairs")))
+
+
 def repeated_passages(docs: DataFrame, words: int = 50, similarity: float = 0.8) -> DataFrame:
     """Passages of `words` or more words that another document nearly repeats.
 
     Returns doc_id, start_word, n_words, other_doc_id, other_start_word,
     other_n_words, similarity.  Passages match when the sets of their
     five-word shingles (A-Z lower-cased) have that Jaccard similarity.  Each
-    passage is reported against one other text that holds it, not against all.
+    passage is reported against another text that holds it, not against all.
     Documents of equal text share their passages, and each but the smallest
     doc_id is also reported whole against that one.  Null and short texts, and rows without a
     doc_id, have none.
     """
     least = words - SHINGLE + 1
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", "text", F.xxhash64("text").alias("doc"))
-    dealt = docs.mapInArrow(_windowed(least), "key long, doc long, hash int, left int, centre int, right int")
-    leaders = dealt.groupBy("key").agg(F.min(F.struct("doc", "left", "centre", "right")).alias("lead"), F.max("doc").alias("most")).where("most <> lead.doc")
-    leaders = stored(leaders.select("key", "lead"), "leaders").hint("merge")  # two plain shuffles, so that a very common passage is split over tasks
-    back, on = F.least(F.col("centre") - F.col("left"), F.col("lead.centre") - F.col("lead.left")), F.least(F.col("right") - F.col("centre"), F.col("lead.right") - F.col("lead.centre"))
-    met = dealt.join(leaders, "key").where("doc <> lead.doc").select("doc", F.col("lead.doc").alias("other"), "hash", (F.col("centre") - back).alias("start"), (F.col("centre") + on).alias("end"), (F.col("lead.centre") - F.col("centre")).alias("shift"))
-    met = met.where(F.col("end") - F.col("start") + 1 >= least).groupBy("doc", "other").agg(F.collect_set(F.struct("hash", "start", "end", "shift")).alias("found"))  # no more than a text has windows
-    regions = stored(met.where(F.size("found") >= ENOUGH).mapInArrow(_regions(least), "pair string, side int, doc long, first int, last int"), "regions")
-
     members = stored(docs.select("doc_id", "doc", F.size(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).cast("long").alias("words")), "members")
     firsts = members.groupBy("doc").agg(F.min("doc_id").alias("first_id"))
-    asked = regions.groupBy("doc").agg(F.collect_list(F.struct("pair", "side", "first", "last")).alias("asked"))
-    asked = asked.join(firsts, "doc").withColumnRenamed("first_id", "doc_id")  # one copy of each text; the others stay where they are
-    texts = docs.join(asked.hint("merge"), ["doc", "doc_id"]).dropDuplicates(["doc", "doc_id"]).select("doc", "text", "asked")
-    sides = texts.mapInArrow(_shingled, "pair string, side int, doc long, first int, grams array<int>").groupBy("pair").agg(F.collect_list(F.struct("side", "doc", "first", "grams")).alias("sides"))
-    found = sides.mapInArrow(_verified(least, similarity), "doc long, start long, words long, other long, other_start long, other_words long, similarity double")
+
+    dealt = docs.mapInArrow(_windowed(least), "key long, doc long, hash int, left int, first int, last int, right int")
+    by_key = Window.partitionBy("key")
+    shared = dealt.withColumns({"low": F.min("doc").over(by_key), "high": F.max("doc").over(by_key)}).where("low < high")
+    shared = shared.groupBy("doc").agg(F.collect_list(F.struct("key", "hash", "left", "first", "last", "right")).alias("found"))  # no more than a text has windows
+    shared = stored(shared.mapInArrow(_neighboured, "key long, doc long, first int, last int, near array<int>"), "windows")
+    groups = shared.groupBy("key").agg(F.count("*").alias("size"), F.min("doc").alias("lead")).where("size > 1")
+    shared = stored(shared.join(groups.hint("merge"), "key"), "groups")
+    wanted = shared.select("doc").distinct().join(firsts, "doc").withColumnRenamed("first_id", "doc_id")  # one copy of each text; the others stay where they are
+    texts = docs.join(wanted.hint("merge"), ["doc", "doc_id"]).dropDuplicates(["doc", "doc_id"]).select("doc", "text")
+    found = _compared(shared, stored(texts.mapInArrow(_shingled, "doc long, grams array<int>"), "shingles"), least, similarity)
 
     members = members.join(firsts, "doc")
     copies = members.where((F.col("doc_id") > F.col("first_id")) & (F.col("words") >= words))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import pack_documents
-from costlens.llm.passage_dedup import ENOUGH, HASHES, compact_windows, repeated_passages, shared_passages
+from costlens.llm.passage_dedup import HASHES, compact_windows, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -160,8 +160,18 @@ def test_passages_with_one_changed_word_are_shared():
             assert found[4] >= 0.8 and min(found[1] - found[0], found[3] - found[2]) >= 46, (words, place)
 
 
+def test_passages_are_found_among_texts_that_share_a_phrase(spark):
+    texts = []
+    for k in range(8):  # two texts hold a whole passage, and many hold a phrase of it
+        passage = prose(100 + k, 56).split()
+        texts += [f"{prose(1000 + k, 30)} {' '.join(passage)} {prose(2000 + k, 30)}", f"{prose(3000 + k, 30)} {' '.join(passage)} {prose(4000 + k, 30)}"]
+        texts += [f"{prose(9000 + 500 * k + n, 30)} {' '.join(passage[n % 2 * 28 :][:28])} {prose(19000 + 500 * k + n, 30)}" for n in range(80)]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted({(min(r.doc_id, r.other_doc_id), max(r.doc_id, r.other_doc_id)) for r in found}) == [(k, k + 1) for k in range(0, len(texts), 82)]
+
+
 def test_similar_passages_rarely_miss_each_other():
-    assert sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(ENOUGH)) < 1e-4
+    assert sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(2)) < 1e-4
 
 
 def test_vector_groups_match_all_pairs(spark):
