@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_domains
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import pack_documents
@@ -211,6 +212,14 @@ def test_mix_meets_its_targets(spark):
     assert mixed_documents(table, table, {"plain": 0.9, "rude": 0.1}).groupBy("domain").count().collect() == [("plain", 300)]
 
 
+@pytest.mark.parametrize("toxic", [3, 10, 100])
+def test_pipeline_mix_drops_toxic_documents_at_every_share(spark, tmp_path, toxic):
+    made = [(k, f"{prose(k, 20)} {'vile nasty awful' if k < toxic else 'kind calm gentle'}", int(k < toxic)) for k in range(1000)]  # made up for the test
+    table = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    table.select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    assert sorted(r.doc_id for r in mix_domains(spark, table, str(tmp_path)).collect()) == list(range(toxic, 1000))
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
