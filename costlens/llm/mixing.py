@@ -23,9 +23,8 @@ from costlens.llm.text import chunks
 
 #: Labelled documents and telling words that the classifier learns from, at most.
 TRAINING_ROWS, TELLING_WORDS = 20_000, 2_000
-#: A word tells domains apart from this chi-square statistic on, if its log odds also differ by that
-#: much; copied texts make many weaker words look telling.
-LEAST_STATISTIC, LEAST_GAIN = 40.0, 4.5
+#: A word tells domains apart from this chi-square statistic on.
+LEAST_STATISTIC = 40.0
 STEPS = 60
 
 
@@ -66,14 +65,16 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, names: tuple[str, ...])
 
     `labelled` has doc_id and domain; other domains than `names`, and rows
     without a doc_id, are ignored.  Without labels every domain is as likely.
+    Copies of a text count once, as they would make its words look telling.
     """
     index = F.array_position(F.array(*map(F.lit, names)), F.col("domain")).cast("int") - 1
     known = labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(*names)).groupBy("doc_id").agg(F.min(index).alias("domain"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
+    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "domain")  # bounded by TRAINING_ROWS
+    rows = stored(rows.dropDuplicates(["text", "domain"]), "labelled")
     size = np.zeros(len(names))
-    for row in known.groupBy("domain").count().collect():
+    for row in rows.groupBy("domain").count().collect():
         size[row.domain] = row["count"]
-    rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "domain")  # bounded by TRAINING_ROWS
     counts = rows.mapInArrow(_counted, "word long, domain int, texts long").groupBy("word").agg(*(F.sum(F.when(F.col("domain") == k, F.col("texts")).otherwise(0)).cast("double").alias(f"n{k}") for k in range(len(names))))
     every = sum((F.col(f"n{k}") for k in range(len(names))), F.lit(0.0))
     wanted = [every * float(x) / max(1.0, size.sum()) for x in size]
@@ -82,7 +83,6 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, names: tuple[str, ...])
     words = best["word"].to_numpy(np.int64).view(np.uint64)
     share = (best[[f"n{k}" for k in range(len(names))]].to_numpy(float) + 0.5) / (size + 1)
     order = np.argsort(words)
-    order = order[np.ptp(np.log(share[order]), axis=1) >= LEAST_GAIN]
     words, share = words[order], share[order]
     # a text starts from the odds of holding no telling word, and each word it holds mends them
     return Domains(names, np.log((size + 1) / (size + 1).sum()) + np.log1p(-share).sum(axis=0), words, np.log(share) - np.log1p(-share))

@@ -212,6 +212,13 @@ def test_mix_meets_its_targets(spark):
     assert mixed_documents(table, table, {"plain": 0.9, "rude": 0.1}).groupBy("domain").count().collect() == [("plain", 300)]
 
 
+def test_words_that_plain_texts_also_hold_tell_toxic_ones(spark):
+    made = [(k, f"{prose(k, 20)} {'vile' if k < 100 or k % 50 == 0 else ''}", "toxic" if k < 100 else "plain") for k in range(1000)]  # made up for the test
+    table = spark.createDataFrame(made, "doc_id long, text string, domain string")
+    found = mixing_rates(table, table, {"plain": 0.99, "toxic": 0.01}).where("doc_id < 100").collect()
+    assert all(r.chances[1] > 0.5 for r in found)
+
+
 @pytest.mark.parametrize("toxic", [3, 10, 100])
 def test_pipeline_mix_drops_toxic_documents_at_every_share(spark, tmp_path, toxic):
     made = [(k, f"{prose(k, 20)} {'vile nasty awful' if k < toxic else 'kind calm gentle'}", int(k < toxic)) for k in range(1000)]  # made up for the test
