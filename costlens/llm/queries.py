@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.llm.collocations import collocations
 from costlens.llm.jaccard_join import jaccard_join
+from costlens.llm.line_dedup import drop_repeated_lines
 from costlens.llm.mixing import mixing_rates
 from costlens.llm.packing import pack_documents
 from costlens.llm.passage_dedup import repeated_passages
@@ -15,6 +17,7 @@ from costlens.llm.quality_rules import quality_rules
 from costlens.llm.sharding import write_shards
 from costlens.llm.storage import scratch_path
 from costlens.llm.suffix_dedup import remove_repeats
+from costlens.llm.token_alignment import align_tokens
 from costlens.llm.vector_join import vector_groups
 
 
@@ -91,3 +94,19 @@ def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that 99 per cent of all tokens are plain prose."""
     labelled = toxicity_domains(_table(spark, data_dir, "labels"))
     return mixing_rates(_table(spark, data_dir, "documents"), labelled, {"plain": 0.99, "toxic": 0.01})
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return collocations(_table(spark, data_dir, "documents"), least=100, best=2000)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    return align_tokens(_table(spark, data_dir, "documents"))
+
+
+def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without lines that three or more documents repeat."""
+    kept = drop_repeated_lines(_table(spark, data_dir, "documents"), least_chars=20, least_docs=3)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
