@@ -3,10 +3,12 @@
     python -m costlens.cli list
     python -m costlens.cli run peer_spread_detection --data /data/stock --out /tables/detection
     python -m costlens.cli run decision_log_append --data /data/stock --out /tables/decisions
+    python -m costlens.cli run chosen_level_detection --data /data/stock --level org,department --level org,state
 
 Each job writes the way its table is kept: most results replace the table in
-full; the hierarchy outputs are partitioned by level; the decision log is
-appended to, with rejected submissions in ``<out>_quarantine``.  Streaming
+full; scored_detection and queue_backfill replace the days of their range and
+leave all others; the hierarchy outputs are partitioned by level; the decision
+log is appended to, with rejected submissions in ``<out>_quarantine``.  Streaming
 jobs keep their own tables under the session's shared checkpoint folder.
 """
 
@@ -15,7 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -131,15 +133,33 @@ JOBS: dict[str, Job] = {
     "cutoff_backtest": followup.cutoff_backtest,
     "adjustment_settlement": followup.adjustment_settlement,
     "spread_half_life": diagnostics.spread_half_life,
+    "flag_revisions": peer.flag_revisions,
+    "queue_backfill": review.queue_backfill,
+    "chosen_level_detection": hierarchy.chosen_level_detection,
 }
 
 # Tables partitioned by hierarchy level.
-BY_LEVEL = {"hierarchy_rollup", "hierarchy_detection", "significant_series"}
+BY_LEVEL = {"hierarchy_rollup", "hierarchy_detection", "significant_series", "chosen_level_detection"}
 
 
-def write_result(name: str, df: DataFrame, out: str) -> None:
-    """Write one job's result the way its table is kept."""
-    if name == "decision_log_append":
+def default(job: Job, name: str) -> object:
+    """The default value of a job's parameter."""
+    return inspect.signature(job).parameters[name].default
+
+
+def write_result(name: str, df: DataFrame, out: str, options: Mapping[str, object] | None = None) -> None:
+    """Write one job's result the way its table is kept; `options` are the parameters that the job was given."""
+    given = options or {}
+
+    def value(parameter: str) -> object:
+        return given.get(parameter, default(JOBS[name], parameter))
+
+    if name == "scored_detection":
+        as_of = value("as_of")
+        sinks.replace_days(df, out, "day", as_of - dt.timedelta(days=value("lookback")), as_of)
+    elif name == "queue_backfill":
+        sinks.replace_days(df, out, "run_day", value("first_day"), value("last_day"))
+    elif name == "decision_log_append":
         sinks.append_decisions(df, out, f"{out}_quarantine")
     elif name == "bulk_decision_stamp":
         sinks.append_decisions(validate_decisions(as_submitted(df)), out, f"{out}_quarantine")
@@ -159,6 +179,11 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding the input tables")
     run.add_argument("--as-of", type=dt.date.fromisoformat, help="last reported day, as YYYY-MM-DD")
+    run.add_argument("--first-day", type=dt.date.fromisoformat, help="first day of a job over a range of runs")
+    run.add_argument("--last-day", type=dt.date.fromisoformat, help="last day of a job over a range of runs")
+    run.add_argument("--org", action="append", dest="orgs", help="a sales organisation to analyse; repeat for several")
+    run.add_argument("--exclude", action="append", dest="excluded", help="an article to leave out; repeat for several")
+    run.add_argument("--level", action="append", dest="levels", type=lambda x: x.split(","), help="columns of a level, joined by commas; repeat for several")
     run.add_argument("--out", help="table to write; without it, print the first rows")
     run.add_argument("--master", help="Spark master; leave unset under spark-submit")
     args = parser.parse_args(argv)
@@ -167,13 +192,15 @@ def main(argv: list[str] | None = None) -> None:
             doc = (JOBS[name].__doc__ or "").strip().splitlines()
             print(f"{name:32s} {doc[0] if doc else ''}")
         return
-    options = {} if args.as_of is None else {"as_of": args.as_of}
-    if options and "as_of" not in inspect.signature(JOBS[args.job]).parameters:
-        parser.error(f"{args.job} reads whole tables and takes no --as-of")
+    named = ("as_of", "first_day", "last_day", "orgs", "excluded", "levels")
+    options = {x: getattr(args, x) for x in named if getattr(args, x) is not None}
+    unknown = options.keys() - inspect.signature(JOBS[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
     spark = build_session(args.master)
     df = JOBS[args.job](spark, args.data, **options)
     if args.out:
-        write_result(args.job, df, args.out)
+        write_result(args.job, df, args.out, options)
     else:
         df.show(20, truncate=False)
 

@@ -39,6 +39,10 @@ PEER_LOOKBACK_DAYS = 364
 SCHEDULED_LOOKBACK_DAYS = 60
 HIERARCHY_LOOKBACK_DAYS = 37
 
+# First run day of the jobs that look back over a range of daily runs; the range ends at DEFAULT_AS_OF.
+REVISIONS_FROM = dt.date(2026, 8, 1)
+BACKFILL_FROM = dt.date(2026, 8, 15)
+
 # Price intervals without a successor stay open this many days after "today".
 OPEN_PRICE_DAYS = 364
 

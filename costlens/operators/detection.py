@@ -3,9 +3,9 @@
 The peer spread is cost minus leave-one-out peer cost.  Over each series
 (org, site, article, unit) a calendar-day frame of the last ``days`` days plus
 the day itself gives the spread's mean and sample standard deviation; the
-z-score measures how far today's spread sits from them.  Statistics take the
-spread snapped to 1e-9, so a flat series has a standard deviation of exactly
-zero whatever the floating-point summation order.  All rolling frames
+z-score measures how far today's spread sits from them.  Spreads are rounded to
+9 decimals, so equal costs have equal spreads and a flat series has a standard
+deviation of exactly zero, whatever the floating-point summation order.  All rolling frames
 and lags share one window specification, so Spark evaluates them in a single
 Window operator after one shuffle on the series key.
 """
@@ -53,14 +53,14 @@ def detect_peer_spreads(
     w = series_window()
     frame = w.rangeBetween(-days, 0)
     df = baseline.withColumns({
-        "map_spread": F.col("map") - F.col("peer_map"),
-        "asp_spread": F.col("asp") - F.col("map"),
+        "map_spread": snap(F.col("map") - F.col("peer_map")),
+        "asp_spread": snap(F.col("asp") - F.col("map")),
     })
     df = df.withColumns({
-        "spread_ma": F.avg(snap("map_spread")).over(frame),
-        "spread_std": F.stddev_samp(snap("map_spread")).over(frame),
-        "asp_spread_ma": F.avg(snap("asp_spread")).over(frame),
-        "asp_spread_std": F.stddev_samp(snap("asp_spread")).over(frame),
+        "spread_ma": F.avg("map_spread").over(frame),
+        "spread_std": F.stddev_samp("map_spread").over(frame),
+        "asp_spread_ma": F.avg("asp_spread").over(frame),
+        "asp_spread_std": F.stddev_samp("asp_spread").over(frame),
         "lag_map": F.lag("map").over(w),
         "lag_map_spread": F.lag("map_spread").over(w),
     })

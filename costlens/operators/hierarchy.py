@@ -124,6 +124,22 @@ def panel_measures(panel: DataFrame) -> DataFrame:
     )
 
 
+def chosen_levels(column_sets: Sequence[Sequence[str]]) -> dict[str, list[str]]:
+    """Levels for :func:`rollup_levels` from sets of label columns, named by their columns.
+
+    Neither order within a set nor a repeated set matters.  Raises ValueError
+    for an empty set and for a column that is no label.
+    """
+    levels = {}
+    for columns in column_sets:
+        unknown = sorted(set(columns) - set(SERIES_LABELS))
+        if unknown or not columns:
+            raise ValueError(f"a level needs columns out of {', '.join(SERIES_LABELS)}; got {', '.join(unknown) or 'none'}")
+        kept = [c for c in SERIES_LABELS if c in columns]
+        levels[",".join(kept)] = kept
+    return levels
+
+
 def rollup_levels(panel: DataFrame, levels: dict[str, list[str]] = LEVELS) -> DataFrame:
     """Sum stock per level, series and day with grouping sets.
 
@@ -165,14 +181,17 @@ def score_levels(
     days: int = config.ROLLING_DAYS,
     seed: int = config.JITTER_SEED,
     rate: float = config.JITTER_RATE,
+    runs: Sequence[str] = (),
 ) -> DataFrame:
     """Rolling mean, jittered std, z-scores, lags and changes per series.
 
+    `runs` names columns that tell apart several runs over the same series.
+
     The std is taken over jittered values, so a flat series keeps a spread of
     about ``rate`` of its level and tiny moves do not score high.  A missing
     std scores 0.  Statistics take values snapped to 1e-9 (see ``snap``).
     """
-    w = Window.partitionBy("level", "series_key").orderBy(day_number("day"))
+    w = Window.partitionBy(*runs, "level", "series_key").orderBy(day_number("day"))
     frame = w.rangeBetween(-days, 0)
     df = rolled.withColumns({
         "_jmap": snap(jittered("map", "series_key", "day", "map", seed, rate)),
@@ -201,17 +220,15 @@ def attach_postings_and_channels(
 ) -> DataFrame:
     """Site rows get their net manual posting (else 0) and one row per channel.
 
-    Rolled-up rows get posting 0 and a NULL channel.  A site listed under two
-    channels doubles its rows, as the review dashboard expects.
+    Rolled-up rows get posting 0 and a NULL channel.
     """
-    is_site = F.col("level") == "Site"
     post = postings.select(
         F.col("org").alias("_l_org"), F.col("site").alias("_l_site"),
         F.col("article").alias("_l_article"), F.col("day").alias("_l_day"),
         F.col("net_posting").cast("double").alias("_posting"),
     )
     cond = (
-        is_site
+        (F.col("level") == "Site")
         & (scored["org"] == post["_l_org"])
         & (scored["site"] == post["_l_site"])
         & (scored["article"] == post["_l_article"])
@@ -220,15 +237,24 @@ def attach_postings_and_channels(
     df = scored.join(post, cond, "left").withColumn(
         "net_posting", F.coalesce(F.col("_posting"), F.lit(0.0))
     ).drop("_l_org", "_l_site", "_l_article", "_l_day", "_posting")
+    return attach_channels(df, sites)
+
+
+def attach_channels(df: DataFrame, sites: DataFrame) -> DataFrame:
+    """Site rows once per distribution channel of their site; NULL for other levels.
+
+    A site listed under two channels doubles its rows, as the review dashboard
+    expects.
+    """
     chan = site_channels(sites).select(
         F.col("org").alias("_c_org"), F.col("site").alias("_c_site"), "channel"
     )
-    cond = is_site & (df["org"] == chan["_c_org"]) & (df["site"] == chan["_c_site"])
+    cond = (F.col("level") == "Site") & (df["org"] == chan["_c_org"]) & (df["site"] == chan["_c_site"])
     return df.join(chan, cond, "left").drop("_c_org", "_c_site")
 
 
 def significant_series(
-    detected: DataFrame, k: float = config.Z_LIMIT, floor: float = 1.0
+    detected: DataFrame, k: float = config.Z_LIMIT, floor: float = 1.0, runs: Sequence[str] = ()
 ) -> DataFrame:
     """Whole history of each site series with a material anomalous day.
 
@@ -237,9 +263,9 @@ def significant_series(
     kept; the level filter reaches the roll-up, so state and org levels are
     never aggregated or scored for this job.  Both sums are windows over the
     qualifying key, which holds one horizon of days at most, so the detection
-    below runs once.
+    below runs once.  `runs` names columns that tell apart several runs.
     """
-    keys = ["org", "site", "article", "uom"]
+    keys = [*runs, "org", "site", "article", "uom"]
     moved = F.when(F.abs(F.col("map_z_score")) > k, F.col("qty") * F.col("map_diff"))
     per_day = F.abs(F.sum(moved).over(Window.partitionBy(*keys).orderBy("day").rangeBetween(0, 0)))
     return (

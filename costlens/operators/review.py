@@ -41,7 +41,11 @@ def with_review_measures(df: DataFrame) -> DataFrame:
 
 def review_view(significant: DataFrame, attributes: DataFrame, latest: DataFrame) -> DataFrame:
     """Significant series with article status, indent flag and current decision."""
-    attrs = article_flags(attributes)
+    return with_decisions(significant.join(article_flags(attributes), "article", "left"), latest)
+
+
+def with_decisions(df: DataFrame, latest: DataFrame) -> DataFrame:
+    """Rows with the current reviewer decision of their stock line and day, if any."""
     dec = latest.select(
         F.col("soh_date").alias("_d_day"),
         F.col("article").alias("_d_article"),
@@ -51,7 +55,6 @@ def review_view(significant: DataFrame, attributes: DataFrame, latest: DataFrame
         "adjustment_description",
         "comment",
     )
-    df = significant.join(attrs, "article", "left")
     cond = (
         (df["day"] == dec["_d_day"])
         & (df["article"] == dec["_d_article"])
@@ -101,6 +104,18 @@ def decision_coverage(view: DataFrame) -> DataFrame:
     ).withColumn("coverage", ratio("decided", "anomalous"))
 
 
+def queue_rows(
+    view: DataFrame,
+    pattern: str = "%",
+    min_impact: float = config.REVIEW_MIN_IMPACT,
+    k: float = config.Z_LIMIT,
+) -> DataFrame:
+    """Anomalous rows above an impact floor whose ``org|site|article`` is like `pattern`, with the review measures."""
+    key = F.concat(F.col("org"), F.lit("|"), F.col("site"), F.lit("|"), F.col("article"))
+    rows = view.filter(key.like(pattern) & (F.abs(F.col("map_z_score")) >= k))
+    return with_review_measures(rows).filter(F.abs(F.col("movement_impact")) >= min_impact)
+
+
 def review_queue(
     view: DataFrame,
     day: dt.date = config.REVIEW_DAY,
@@ -119,11 +134,7 @@ def review_queue(
     """
     if order not in ("signed", "absolute"):
         raise ValueError(f"order must be 'signed' or 'absolute', not {order!r}")
-    key = F.concat(F.col("org"), F.lit("|"), F.col("site"), F.lit("|"), F.col("article"))
-    rows = view.filter(
-        (F.col("day") == F.lit(day)) & key.like(pattern) & (F.abs(F.col("map_z_score")) >= k)
-    )
-    rows = with_review_measures(rows).filter(F.abs(F.col("movement_impact")) >= min_impact)
+    rows = queue_rows(view.filter(F.col("day") == F.lit(day)), pattern, min_impact, k)
     first = (
         F.asc("movement_impact") if order == "signed" else F.desc(F.abs(F.col("movement_impact")))
     )

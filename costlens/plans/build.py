@@ -35,7 +35,7 @@ def stock_panel(
 ) -> DataFrame:
     """Latest in-scope stock lines of [as_of - lookback, as_of] with article labels."""
     start = config.window_start(as_of, lookback)
-    latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of)
+    latest = peers.scope_filter(latest_snapshot(t.stock()), start, as_of, t.orgs, t.excluded)
     return peers.stock_panel(latest, t.articles())
 
 
@@ -49,7 +49,7 @@ def baseline(
     """Peer baseline over [as_of - lookback, as_of]; `mean_price` suits jobs that read org_asp."""
     start = config.window_start(as_of, lookback)
     panel = stock_panel(t, as_of, lookback)
-    sales = daily_sales(t.sales(), start, as_of)
+    sales = daily_sales(t.sales(), start, as_of, t.orgs)
     return peers.peer_baseline(panel, sales, intervals(t, as_of) if priced else None, mean_price)
 
 
@@ -74,7 +74,7 @@ def hierarchy_panel(
     start = config.window_start(as_of, lookback)
     return hierarchy.enriched_panel(
         latest_snapshot(t.stock()), t.articles(), t.hierarchy(), t.sites(),
-        intervals(t, as_of) if priced else None, start, as_of,
+        intervals(t, as_of) if priced else None, start, as_of, t.orgs, t.excluded,
     )
 
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens import config
-from costlens.operators import detection, drift, followup, investigate, outcomes, peers
+from costlens.operators import detection, drift, followup, investigate, outcomes, peers, revisions
 from costlens.operators.peers import BASELINE_COLUMNS
 from costlens.plans import build
 from costlens.sources.snapshots import latest_snapshot
@@ -31,13 +32,15 @@ def peer_spread_detection(
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.PEER_LOOKBACK_DAYS,
     trim_keys: bool = False,
+    orgs: Sequence[str] = config.ORGS_IN_SCOPE,
+    excluded: Sequence[str] = config.EXCLUDED_ARTICLES,
 ) -> DataFrame:
     """Each site's daily cost scored against its peers and its own recent spread.
 
     ``trim_keys=True`` also strips leading zeros from stock article keys, so
     padded stock lines find their description and price.
     """
-    return build.detected(Tables(spark, data_dir, trim_keys), as_of, lookback).select(
+    return build.detected(Tables(spark, data_dir, trim_keys, orgs, excluded), as_of, lookback).select(
         *detection.DETECTION_COLUMNS
     )
 
@@ -47,9 +50,11 @@ def scored_detection(
     data_dir: str,
     as_of: dt.date = config.DEFAULT_AS_OF,
     lookback: int = config.SCHEDULED_LOOKBACK_DAYS,
+    orgs: Sequence[str] = config.ORGS_IN_SCOPE,
+    excluded: Sequence[str] = config.EXCLUDED_ARTICLES,
 ) -> DataFrame:
     """The daily 60-day run with posting score and expected dollar value."""
-    det = build.detected(Tables(spark, data_dir), as_of, lookback)
+    det = build.detected(Tables(spark, data_dir, orgs=orgs, excluded=excluded), as_of, lookback)
     return detection.posting_score(det).select(*detection.SCORED_COLUMNS)
 
 
@@ -295,3 +300,24 @@ def margin_at_peer_cost(
     t = Tables(spark, data_dir)
     baseline = build.baseline(t, as_of, lookback, priced=False)
     return outcomes.margin_at_peer_cost(baseline, followup.department_of(t.hierarchy()))
+
+
+def flag_revisions(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = config.REVISIONS_FROM,
+    last_day: dt.date = config.DEFAULT_AS_OF,
+    orgs: Sequence[str] = config.ORGS_IN_SCOPE,
+    excluded: Sequence[str] = config.EXCLUDED_ARTICLES,
+) -> DataFrame:
+    """Peer-spread flags that late or restated loads added or withdrew after the daily run.
+
+    Each day of the range is scored twice: with the loads its own run could
+    know, those before the second midnight (UTC) after the day began, and with
+    all loads.  Shows reviewers why a list they worked on no longer holds.
+    """
+    t = Tables(spark, data_dir)
+    first_stock_day = first_day - dt.timedelta(days=config.ROLLING_DAYS)
+    stock = peers.scope_filter(t.stock(), first_stock_day, last_day, orgs, excluded)
+    loads = revisions.loads_by_run_day(stock, first_day, last_day)
+    return revisions.flag_revisions(revisions.scores_then_and_now(revisions.lines_then_and_now(loads, t.articles())))

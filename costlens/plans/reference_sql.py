@@ -100,12 +100,12 @@ baseline AS (
 
 def detection_ctes(start: str) -> str:
     return f"""{baseline_ctes(start)},
-d1 AS (SELECT *, "map" - peer_map AS map_spread, asp - "map" AS asp_spread FROM baseline),
+d1 AS (SELECT *, {snap('"map" - peer_map')} AS map_spread, {snap('asp - "map"')} AS asp_spread FROM baseline),
 d2 AS (
-  SELECT *, avg(floor((map_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS spread_ma,
-         stddev_samp(floor((map_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS spread_std,
-         avg(floor((asp_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS asp_spread_ma,
-         stddev_samp(floor((asp_spread) * 1000000000.0 + 0.5) / 1000000000.0) OVER fr AS asp_spread_std,
+  SELECT *, avg(map_spread) OVER fr AS spread_ma,
+         stddev_samp(map_spread) OVER fr AS spread_std,
+         avg(asp_spread) OVER fr AS asp_spread_ma,
+         stddev_samp(asp_spread) OVER fr AS asp_spread_std,
          lag("map") OVER w AS lag_map, lag(map_spread) OVER w AS lag_map_spread
   FROM d1
   WINDOW w AS (PARTITION BY org, site, article, uom ORDER BY day),
@@ -539,6 +539,25 @@ SELECT level, series_key, day, org, state, site, department, category, sub_categ
        map_perc_diff, map_ma, map_std, map_z_score, asp, asp_z_score, net_posting
 FROM hdetected"""
 
+CHOSEN_LEVEL_DETECTION = f"""WITH {HIERARCHY_CTES},
+departments AS (
+  SELECT 'org,department' AS level, concat_ws('|', org, 'ALL', 'ALL', department, 'ALL', 'ALL', 'ALL', 'ALL', 'ALL') AS series_key,
+         day, org, department, sum(value_d)::DOUBLE AS value, sum(qty_d)::DOUBLE AS qty,
+         sum(value_d)::DOUBLE / NULLIF(sum(qty_d), 0)::DOUBLE AS "map", avg(asp) AS asp
+  FROM hpanel GROUP BY org, department, day),
+jittered AS (SELECT *, {snap(jitter('"map"', 'map'))} AS jmap, {snap(jitter('asp', 'asp'))} AS jasp FROM departments),
+bands AS (
+  SELECT *, avg({snap('"map"')}) OVER fr AS map_ma, stddev_samp(jmap) OVER fr AS map_std,
+         avg({snap('asp')}) OVER fr AS asp_ma, stddev_samp(jasp) OVER fr AS asp_std, lag("map") OVER w AS lag_map
+  FROM jittered
+  WINDOW w AS (PARTITION BY series_key ORDER BY day),
+         fr AS (PARTITION BY series_key ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND CURRENT ROW))
+SELECT level, series_key, day, org, 'ALL' AS state, 'ALL' AS site, department, 'ALL' AS category, 'ALL' AS sub_category,
+       'ALL' AS article, 'ALL' AS description, 'ALL' AS uom, value, qty, "map", lag_map, "map" - lag_map AS map_diff,
+       map_ma, map_std, CASE WHEN coalesce(map_std, 0) = 0 THEN 0.0 ELSE ("map" - map_ma) / map_std END AS map_z_score,
+       asp, CASE WHEN coalesce(asp_std, 0) = 0 THEN 0.0 ELSE (asp - asp_ma) / asp_std END AS asp_z_score
+FROM bands"""
+
 SIGNIFICANT_SERIES = f"""WITH {HIERARCHY_CTES}
 SELECT level, series_key, day, org, site, article, uom, channel, qty, map_diff, map_z_score
 FROM significant"""
@@ -1060,6 +1079,47 @@ SELECT f.soh_date, f.salesorg_id, f.site, f.article, f.decided_at, i.impact, f.p
 FROM found f LEFT JOIN impacts i
   ON i.day = f.soh_date AND i.org = f.salesorg_id AND i.site = f.site AND i.article = f.article"""
 
+FLAG_REVISIONS = f"""WITH runs AS (
+  SELECT unnest(generate_series(DATE '2026-08-01', DATE '2026-08-28', INTERVAL 1 DAY))::DATE AS run_day),
+loads AS (
+  SELECT r.run_day, v.version, s.*
+  FROM runs r JOIN stock_snapshot s ON s.soh_date BETWEEN r.run_day - 7 AND r.run_day
+  CROSS JOIN (VALUES ('then'), ('now')) v(version)
+  WHERE s.salesorg_id IN {ORGS} AND s.article <> 'ZPRD'
+    AND (v.version = 'now' OR s.loaded_at < (r.run_day + 2)::TIMESTAMP)),
+picked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY run_day, version, soh_date, salesorg_id, site, article, article_uom
+    ORDER BY loaded_at DESC, stock_at_map DESC NULLS LAST, stock_on_hand DESC NULLS LAST) AS rn
+  FROM loads),
+lines AS (
+  SELECT run_day, version, soh_date AS day, salesorg_id AS org, site, p.article, coalesce(article_uom, '') AS uom,
+         coalesce(stock_at_map, 0) AS value_d, coalesce(stock_on_hand, 0) AS qty_d
+  FROM picked p JOIN article_dim a ON p.article = a.Article
+  WHERE rn = 1),
+peers AS (
+  SELECT *, sum(value_d) OVER g - value_d AS peer_value, sum(qty_d) OVER g - qty_d AS peer_qty
+  FROM lines WINDOW g AS (PARTITION BY run_day, version, org, uom, article, day)),
+spreads AS (
+  SELECT *, {snap('value_d::DOUBLE / NULLIF(qty_d, 0)::DOUBLE - peer_value::DOUBLE / NULLIF(peer_qty, 0)::DOUBLE')} AS spread
+  FROM peers),
+bands AS (
+  SELECT *, avg(spread) OVER s AS mean, stddev_samp(spread) OVER s AS std
+  FROM spreads WINDOW s AS (PARTITION BY run_day, version, org, site, article, uom)),
+scored AS (
+  SELECT run_day AS day, version, org, site, article, uom, (spread - mean) * qty_d::DOUBLE AS impact,
+         CASE WHEN std = 0 THEN 0.0 ELSE (spread - mean) / std END AS z
+  FROM bands WHERE day = run_day),
+pairs AS (
+  SELECT day, org, site, article, uom,
+         max(z) FILTER (WHERE version = 'then') AS z_then, max(z) FILTER (WHERE version = 'now') AS z_now,
+         max(impact) FILTER (WHERE version = 'then') AS impact_then, max(impact) FILTER (WHERE version = 'now') AS impact_now
+  FROM scored GROUP BY 1, 2, 3, 4, 5)
+SELECT day, org, site, article, uom,
+       CASE WHEN coalesce(abs(z_now) > 2, false) THEN 'appeared' ELSE 'withdrawn' END AS change,
+       z_then, z_now, impact_then, impact_now
+FROM pairs WHERE coalesce(abs(z_then) > 2, false) <> coalesce(abs(z_now) > 2, false)"""
+
 BY_JOB: dict[str, str] = {
     "snapshot_latest": SNAPSHOT_LATEST,
     "snapshot_quarantine": SNAPSHOT_QUARANTINE,
@@ -1135,4 +1195,6 @@ BY_JOB: dict[str, str] = {
     "margin_at_peer_cost": MARGIN_AT_PEER_COST,
     "cutoff_backtest": CUTOFF_BACKTEST,
     "adjustment_settlement": ADJUSTMENT_SETTLEMENT,
+    "flag_revisions": FLAG_REVISIONS,
+    "chosen_level_detection": CHOSEN_LEVEL_DETECTION,
 }

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens import config
-from costlens.operators import review, subjects
+from costlens.operators import backfill, hierarchy, review, subjects
 from costlens.plans import build
 from costlens.session import materialize
+from costlens.sources.snapshots import latest_snapshot
 from costlens.sources.tables import Tables
 
 
@@ -91,6 +92,34 @@ def review_queue(
     return q.select(*QUEUE_COLUMNS)
 
 
+def queue_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: dt.date = config.BACKFILL_FROM,
+    last_day: dt.date = config.DEFAULT_AS_OF,
+    orgs: Sequence[str] = config.ORGS_IN_SCOPE,
+    excluded: Sequence[str] = config.EXCLUDED_ARTICLES,
+    pattern: str = "%",
+    min_impact: float = config.REVIEW_MIN_IMPACT,
+    lookback: int = config.HIERARCHY_LOOKBACK_DAYS,
+) -> DataFrame:
+    """The review queue of every day in a range, each from the run of its own day.
+
+    For days whose run failed, or after a change of orgs or excluded articles.
+    A day's rows don't depend on the range.  All loads and decisions count, also
+    later ones, and no queue is capped.
+    """
+    t = Tables(spark, data_dir)
+    start = first_day - dt.timedelta(days=lookback)
+    panel = hierarchy.enriched_panel(
+        latest_snapshot(t.stock()), t.articles(), t.hierarchy(), t.sites(), None, start, last_day, orgs, excluded
+    )
+    rolled = materialize(hierarchy.rollup_levels(panel, {"Site": hierarchy.LEVELS["Site"]}))
+    windows = backfill.run_windows(rolled, first_day, last_day, lookback, pattern, min_impact)
+    queues = backfill.queues_of_runs(windows, t.sites(), build.current_decisions(t), pattern, min_impact)
+    return queues.select("run_day", *[c for c in QUEUE_COLUMNS if c != "day"])
+
+
 def review_dates(
     spark: SparkSession,
     data_dir: str,

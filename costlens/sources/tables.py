@@ -8,10 +8,12 @@ Catalyst still prunes unused columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens import config
 from costlens.functions.columns import trim_zeros
 
 # Declared schema of every input table, in column order.
@@ -121,11 +123,15 @@ class Tables:
     price, description or posting.  ``trim_keys=True`` strips the zeros from
     stock and ledger article keys as well, before anything else reads them
     (restated loads of a padded and an unpadded key then merge as one key).
+    `orgs` and `excluded` are the scope of the jobs that read these tables: the
+    sales organisations analysed and the articles left out.
     """
 
     spark: SparkSession
     root: str
     trim_keys: bool = False
+    orgs: Sequence[str] = config.ORGS_IN_SCOPE
+    excluded: Sequence[str] = config.EXCLUDED_ARTICLES
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

@@ -1,17 +1,16 @@
 """Structured Streaming jobs over snapshot loads and reviewer submissions.
 
-Snapshot merge (merge on read).  Each micro-batch reduces its loads to the
-latest per snapshot key (an aggregate, so a hot key never gathers in one
-task) and appends those winners to the target, partitioned by stock day.  The
-current table is the latest load per key over the target.  Taking the latest
-is idempotent, so a micro-batch replayed after a failure can repeat rows but
-never change the result; nothing is deleted.  ``compact_snapshot`` writes the
-current table to a new folder when the target has grown.
-
-Daily totals.  After appending, the batch recomputes the totals of the days it
-touched from the merged rows of those days (partition pruning keeps the read
-to those days) and appends them tagged with the batch id; the current total
-of a day is the one from the highest batch.
+Snapshot merge.  Each micro-batch is upserted into the target by snapshot key,
+so the target holds one row per key, the latest load, after every batch.  It is
+partitioned by stock day and only days that a batch changes are written.  The
+merged rows of a batch are completed in a folder of their own, then swapped in.
+If the job stops during the swap, the batch runs again after the restart, finds
+that folder complete and swaps it in once more, so no row is lost.
+
+Daily totals.  After the merge, the batch recomputes the totals of the days it
+touched from the target (partition pruning keeps the read to those days) and
+appends them tagged with the batch id; the current total of a day is the one
+from the highest batch.
 
 Decision log.  Submissions are validated per micro-batch; valid rows go to the
 log and rejected ones to quarantine through file sinks, whose commit log
@@ -24,24 +23,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from costlens.sources import sinks
 from costlens.sources.decisions import DECISION_COLUMNS, validate_decisions
-from costlens.sources.snapshots import SNAPSHOT_COLUMNS, SNAPSHOT_KEY, latest_snapshot
+from costlens.sources.snapshots import SNAPSHOT_COLUMNS
 from costlens.sources.tables import ddl
 
 TOTAL_KEY = ["salesorg_id", "soh_date"]
 
 
 def read_merged_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The current snapshot held by a merge target: the latest load per key."""
-    merged = spark.read.schema(ddl("stock_snapshot")).parquet(target)
-    return latest_snapshot(merged).select(*SNAPSHOT_COLUMNS)
-
-
-def compact_snapshot(spark: SparkSession, target: str, compacted: str) -> None:
-    """Write the current snapshot of `target` to a new folder, one row per key."""
-    read_merged_snapshot(spark, target).write.mode("errorifexists").partitionBy(
-        "soh_date"
-    ).parquet(compacted)
+    """The current snapshot held by a merge target: one row per key."""
+    return spark.read.schema(ddl("stock_snapshot")).parquet(target).select(*SNAPSHOT_COLUMNS)
 
 
 def day_totals(snapshot: DataFrame) -> DataFrame:
@@ -60,26 +52,37 @@ def read_current_totals(spark: SparkSession, totals: str) -> DataFrame:
     return log.groupBy(*TOTAL_KEY).agg(latest).select(*TOTAL_KEY, "w.value", "w.qty", "w.keys")
 
 
-def upsert_batch(target: str, totals: str | None = None):
-    """A foreachBatch function that merges a micro-batch of loads into `target`."""
+def upsert_batch(target: str, totals: str | None = None, staging: str | None = None):
+    """A foreachBatch function that upserts a micro-batch of loads into `target` by snapshot key.
+
+    `staging` is a folder of this stream alone, by default ``<target>_staging``.
+    """
+
+    staging = staging or f"{target}_staging"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        winners = latest_snapshot(batch).select(*SNAPSHOT_COLUMNS)
-        winners.write.mode("append").partitionBy("soh_date").parquet(target)
+        staged = complete_attempt(spark, staging, batch_id)
+        if staged:
+            sinks.swap_days(spark.read.schema(ddl("stock_snapshot")).parquet(staged), target, "soh_date")
+        else:
+            sinks.upsert_snapshot(batch, target, staging, label=str(batch_id))
         if totals is None:
             return
         days = batch.select("soh_date").distinct()
-        touched = spark.read.schema(ddl("stock_snapshot")).parquet(target).join(
-            days, "soh_date", "left_semi"
-        )
-        day_totals(latest_snapshot(touched)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long")
-        ).write.mode("append").parquet(totals)
+        touched = read_merged_snapshot(spark, target).join(days, "soh_date", "left_semi")
+        day_totals(touched).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(totals)
 
     return upsert
 
 
+def complete_attempt(spark: SparkSession, staging: str, batch_id: int) -> str | None:
+    """The folder in which an earlier attempt at a batch completed its merged rows, if there is one."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/{batch_id}-*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def start_snapshot_merge(
     spark: SparkSession,
     source: str,
@@ -95,7 +98,7 @@ def start_snapshot_merge(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     writer = (
         reader.parquet(source)
-        .writeStream.foreachBatch(upsert_batch(target, totals))
+        .writeStream.foreachBatch(upsert_batch(target, totals, f"{checkpoint}/staging"))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -139,8 +142,7 @@ def read_decision_log(spark: SparkSession, log: str) -> DataFrame:
 
 
 __all__ = [
-    "SNAPSHOT_KEY",
-    "compact_snapshot",
+    "complete_attempt",
     "day_totals",
     "read_current_totals",
     "read_decision_log",

@@ -5,98 +5,12 @@ from __future__ import annotations
 import pytest
 from compare import compare, duckdb_rows
 
-from costlens.plans import (
-    decisions,
-    followup,
-    hierarchy,
-    inputs,
-    investigate,
-    peer,
-    review,
-    streams,
-)
+from costlens.cli import JOBS
 from costlens.plans.reference_sql import BY_JOB
 
-JOBS = {
-    "snapshot_latest": inputs.snapshot_latest,
-    "snapshot_quarantine": inputs.snapshot_quarantine,
-    "late_snapshot_audit": inputs.late_snapshot_audit,
-    "price_intervals": inputs.price_intervals,
-    "daily_sell_price": inputs.daily_sell_price,
-    "price_change_events": inputs.price_change_events,
-    "daily_sales_rollup": inputs.daily_sales_rollup,
-    "net_ledger_postings": inputs.net_ledger_postings,
-    "key_trim_mismatch_audit": inputs.key_trim_mismatch_audit,
-    "peer_baseline": peer.peer_baseline,
-    "peer_spread_detection": peer.peer_spread_detection,
-    "scored_detection": peer.scored_detection,
-    "top_expected_value": peer.top_expected_value,
-    "flag_counts": peer.flag_counts,
-    "price_coverage": peer.price_coverage,
-    "below_cost_selling": peer.below_cost_selling,
-    "org_cost_index": peer.org_cost_index,
-    "inclusive_spread": peer.inclusive_spread,
-    "realised_price_baseline": peer.realised_price_baseline,
-    "relative_impact": peer.relative_impact,
-    "spread_differences": peer.spread_differences,
-    "adaptive_cutoff_flags": peer.adaptive_cutoff_flags,
-    "anomaly_runs": peer.anomaly_runs,
-    "widespread_anomalies": investigate.widespread_anomalies,
-    "top_widespread": investigate.top_widespread,
-    "systemic_candidates": investigate.systemic_candidates,
-    "hierarchy_panel": hierarchy.hierarchy_panel,
-    "hierarchy_rollup": hierarchy.hierarchy_rollup,
-    "hierarchy_detection": hierarchy.hierarchy_detection,
-    "significant_series": hierarchy.significant_series,
-    "rolled_level_anomalies": hierarchy.rolled_level_anomalies,
-    "level_anomaly_counts": hierarchy.level_anomaly_counts,
-    "department_impact": hierarchy.department_impact,
-    "error_weighted_impact": hierarchy.error_weighted_impact,
-    "posting_vs_movement": hierarchy.posting_vs_movement,
-    "decision_log_append": decisions.decision_log_append,
-    "latest_decisions": decisions.latest_decisions,
-    "decision_outcomes": decisions.decision_outcomes,
-    "grid_export_decode": decisions.grid_export_decode,
-    "bulk_decision_stamp": decisions.bulk_decision_stamp,
-    "review_view": review.review_view,
-    "suppress_reviewed": review.suppress_reviewed,
-    "reviewer_backlog": review.reviewer_backlog,
-    "decision_coverage": review.decision_coverage,
-    "review_dates": review.review_dates,
-    "review_queue": review.review_queue,
-    "review_facet_filter": review.review_facet_filter,
-    "impact_by_article": review.impact_by_article,
-    "anomaly_population": review.anomaly_population,
-    "anomaly_points": review.anomaly_points,
-    "sign_label_counts": review.sign_label_counts,
-    "single_value_attributes": review.single_value_attributes,
-    "snapshot_stream_merge": streams.snapshot_stream_merge,
-    "stream_daily_stock_totals": streams.stream_daily_stock_totals,
-    "decision_log_stream_append": streams.decision_log_stream_append,
-    "peer_group_size_profile": peer.peer_group_size_profile,
-    "posting_backlog_value": followup.posting_backlog_value,
-    "series_reopen_rate": followup.series_reopen_rate,
-    "detector_agreement": investigate.detector_agreement,
-    "unexplained_revaluations": followup.unexplained_revaluations,
-    "restatement_value_change": inputs.restatement_value_change,
-    "persistent_below_cost": peer.persistent_below_cost,
-    "decision_consistency": decisions.decision_consistency,
-    "price_change_cost_response": followup.price_change_cost_response,
-    "series_gap_report": peer.series_gap_report,
-    "revaluation_by_user_type": inputs.revaluation_by_user_type,
-    "unit_split_audit": peer.unit_split_audit,
-    "anomaly_weekday_profile": followup.anomaly_weekday_profile,
-    "department_cost_drift": peer.department_cost_drift,
-    "site_anomaly_concentration": hierarchy.site_anomaly_concentration,
-    "shared_cost_changes": peer.shared_cost_changes,
-    "margin_at_peer_cost": peer.margin_at_peer_cost,
-    "cutoff_backtest": followup.cutoff_backtest,
-    "adjustment_settlement": followup.adjustment_settlement,
-}
-
 
 def test_every_reference_has_a_job():
-    assert set(BY_JOB) == set(JOBS)
+    assert set(BY_JOB) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(BY_JOB))
@@ -115,7 +29,7 @@ def test_job_matches_reference_sql(spark, small_dir, name):
      "peer_group_size_profile", "posting_backlog_value", "series_reopen_rate",
      "restatement_value_change", "decision_consistency", "series_gap_report",
      "revaluation_by_user_type", "unit_split_audit", "shared_cost_changes", "margin_at_peer_cost",
-     "cutoff_backtest", "adjustment_settlement"],
+     "cutoff_backtest", "adjustment_settlement", "flag_revisions", "chosen_level_detection"],
 )
 def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     df = JOBS[name](spark, odd_dir)

@@ -7,9 +7,10 @@ import tempfile
 import pytest
 from compare import compare
 
+from costlens.sources import sinks
 from costlens.sources.decisions import valid_decisions, validate_decisions
-from costlens.sources.snapshots import latest_snapshot
-from costlens.sources.tables import read_table
+from costlens.sources.snapshots import SNAPSHOT_KEY, latest_snapshot
+from costlens.sources.tables import ddl, read_table
 from costlens.streaming import jobs
 
 
@@ -34,6 +35,7 @@ def test_snapshot_merge_survives_restart(spark, small_dir, folder):
     q = jobs.start_snapshot_merge(spark, f"{src}/*", target, ckpt, totals, max_files_per_trigger=2)
     q.awaitTermination()
     merged = jobs.read_merged_snapshot(spark, target)
+    assert spark.read.parquet(target).groupBy(*SNAPSHOT_KEY).count().filter("count > 1").count() == 0
     expected = latest_snapshot(stock)
     assert compare(merged.columns, rows(merged), expected.columns, rows(expected)) == []
     got_totals = jobs.read_current_totals(spark, totals)
@@ -51,6 +53,21 @@ def test_replayed_batch_changes_nothing(spark, small_dir, folder):
     assert compare(merged.columns, rows(merged), expected.columns, rows(expected)) == []
 
 
+def test_batch_cut_off_in_its_swap_is_completed(spark, small_dir, folder):
+    """The first attempt loses a day of the target after its merged rows were complete."""
+    stock = read_table(spark, small_dir, "stock_snapshot")
+    day = stock.selectExpr("max(soh_date)").first()[0]
+    first, second = stock.randomSplit([0.5, 0.5], seed=5)
+    target, staging = f"{folder}/target", f"{folder}/staging"
+    upsert = jobs.upsert_batch(target, staging=staging)
+    upsert(first, 0)
+    sinks.merged_days(second, target).write.parquet(f"{staging}/1-attempt")
+    spark.createDataFrame([], ddl("stock_snapshot")).drop("soh_date").write.mode("overwrite").parquet(f"{target}/soh_date={day}")
+    upsert(second, 1)
+    merged, expected = jobs.read_merged_snapshot(spark, target), latest_snapshot(stock)
+    assert compare(merged.columns, rows(merged), expected.columns, rows(expected)) == []
+
+
 def test_decision_stream_appends_each_valid_row_once(spark, small_dir, folder):
     raw = read_table(spark, small_dir, "review_decisions")
     first, second = raw.randomSplit([0.6, 0.4], seed=3)
