@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from costlens.operators import diagnostics
+from costlens.operators.unit_root import unit_root
 from costlens.plans import build, decisions, investigate, peer, review
 from costlens.plans import diagnostics as diag_plans
 from costlens.sources.tables import Tables
@@ -152,18 +153,67 @@ def test_stationarity_statistic_matches_numpy(spark, mid_dir, detected):
     for r in got.head(5).itertuples():
         s = detected[(detected["org"] == r.org) & (detected["site"] == r.site)
                      & (detected["article"] == r.article) & (detected["uom"] == r.uom)].sort_values("day")
-        y = np.floor(s["map_spread"].to_numpy(dtype=float) * 1e9 + 0.5) / 1e9
-        ylag, dy = y[:-1], y[1:] - y[:-1]
-        ok = ~(np.isnan(ylag) | np.isnan(dy))
-        x, v = ylag[ok], dy[ok]
-        xc = x - x.mean()
-        slope = (xc * (v - v.mean())).sum() / (xc * xc).sum()
-        resid = v - v.mean() - slope * xc
-        se = math.sqrt((resid * resid).sum() / (len(v) - 2) / (xc * xc).sum())
-        assert r.t_stat == pytest.approx(slope / se, rel=1e-6)
+        y = np.round(s["map_spread"].to_numpy(dtype=float), 9)
+        want = recomputed_test(y[~np.isnan(y)], constant=True)
+        assert (r.n, r.lags) == want[:2] and r.t_stat == pytest.approx(want[2], rel=1e-6)
         assert r.t_stat < r.critical
 
 
+def recomputed_test(y, constant):
+    """Points, lags and t-ratio of an augmented Dickey-Fuller test, one least-squares fit after the other."""
+
+    def fit(lags, skipped):
+        change = np.diff(y)
+        x = np.column_stack([y[skipped:-1], *[change[skipped - k : len(change) - k] for k in range(1, lags + 1)]]
+                            + [np.ones(len(change) - skipped)] * constant)
+        v = change[skipped:]
+        beta = np.linalg.lstsq(x, v, rcond=None)[0]
+        return v, x, beta, ((v - x @ beta) ** 2).sum()
+
+    most = min(math.ceil(12 * (len(y) / 100) ** 0.25), len(y) // 2 - constant - 1)
+    scores = []
+    for lags in range(most + 1):
+        v, x, _, rss = fit(lags, most)
+        scores.append(len(v) * math.log(rss / len(v)) + 2 * x.shape[1])
+    lags = int(np.argmin(scores))
+    v, x, beta, rss = fit(lags, lags)
+    error = math.sqrt(rss / (len(v) - np.linalg.matrix_rank(x)) * np.linalg.pinv(x.T @ x)[0, 0])
+    return len(v), lags, beta[0] / error
+
+
+@pytest.mark.parametrize("constant", [True, False])
+def test_unit_root_statistics_and_lags_match_least_squares(constant):
+    """Made-up autoregressive series: with a root, without one, and with changes that depend on earlier ones."""
+    noise = np.random.default_rng(4).normal(size=(60, 90))
+    series = np.zeros_like(noise)
+    for t in range(3, 90):
+        series[:20, t] = series[:20, t - 1] + noise[:20, t]
+        series[20:40, t] = 0.5 * series[20:40, t - 1] + noise[20:40, t]
+        series[40:, t] = 0.4 * series[40:, t - 1] + 0.5 * series[40:, t - 3] + noise[40:, t]
+    t_stat, gamma, lags, used = unit_root(series, constant)
+    for k, y in enumerate(series):
+        n, chosen, t = recomputed_test(y, constant)
+        assert (used[k], lags[k]) == (n, chosen) and t_stat[k] == pytest.approx(t, rel=1e-8)
+    assert lags[40:].mean() > lags[20:40].mean() and t_stat[20:40].mean() < t_stat[:20].mean() - 2
+    assert np.all(np.isnan(unit_root(np.ones((2, 40)), constant)[0]))
+
+
+def test_cointegrated_pair_is_told_from_unrelated_walks(spark):
+    """Made-up costs: site 1 follows its org's cost, site 2 walks on its own, site 3 equals it."""
+    rng = np.random.default_rng(8)
+    org = 50 + rng.normal(size=120).cumsum()
+    costs = {"1": 2 * org + 3 + rng.normal(size=120), "2": 50 + rng.normal(size=120).cumsum(), "3": org}
+    days = pd.date_range("2026-05-01", periods=120).date
+    rows = [(d, "1060", s, "A1", "EA", float(c), float(o)) for s, x in costs.items() for d, c, o in zip(days, x, org)]
+    rows += [(days[0], "1060", "4", "A1", "EA", None, 1.0)]
+    df = spark.createDataFrame(rows, "day date, org string, site string, article string, uom string, map double, org_map double")
+    got = {r["site"]: r for r in diagnostics.cointegration_screen(df.repartition(3)).collect()}
+    assert got["1"]["levels_cointegrated"] and not got["2"]["levels_cointegrated"]
+    assert got["1"]["diffs_cointegrated"] and got["2"]["diffs_cointegrated"]
+    assert got["3"]["levels_t"] is None and not got["3"]["levels_cointegrated"]
+    assert got["4"]["levels_n"] is None and got["4"]["levels_t"] is None
+
+
 def log_binomial_ll(x, y, a, b):
     eta = a + b * x
     if np.any((eta >= 0) & (y == 0)) or np.any(eta > 0):
@@ -351,13 +401,10 @@ def test_cointegration_levels_statistic_matches_numpy(spark, mid_dir, detected):
         s = s[s["map"].notna() & s["org_map"].notna()].sort_values("day")
         y, x = s["map"].to_numpy(float), s["org_map"].to_numpy(float)
         b = ((x - x.mean()) * (y - y.mean())).sum() / ((x - x.mean()) ** 2).sum()
-        e = np.floor((y - (y.mean() - b * x.mean()) - b * x) * 1e9 + 0.5) / 1e9
-        elag, de = e[:-1], e[1:] - e[:-1]
-        gamma = (elag * de).sum() / (elag * elag).sum()
-        rss = (de * de).sum() - gamma * (elag * de).sum()
-        se = math.sqrt(rss / (len(de) - 1) / (elag * elag).sum())
-        assert r.levels_n == len(de)
-        assert r.levels_t == pytest.approx(gamma / se, rel=1e-6)
+        e = np.round(y - (y.mean() - b * x.mean()) - b * x, 9)
+        n, lags, t = recomputed_test(e, constant=False)
+        assert (r.levels_n, r.levels_lags) == (n, lags)
+        assert r.levels_t == pytest.approx(t, rel=1e-6)
         checked += 1
     assert checked > 0
 
