@@ -5,7 +5,7 @@ aggregate (partial sums per task, then final) joined back to the rows on the
 group key; the leave-one-out peer figures are total minus own row.  By default
 the sums are taken before the list price is attached and the mean list price is
 its own aggregate, left-joined on the group key: a job that never reads it loses
-that join in the optimizer, so the price range join runs once, not twice.  A very
+that join in the optimizer, so prices are attached once, not twice.  A very
 large group is never held by one task: the partial sums shrink it before the
 shuffle, and adaptive execution splits a skewed join partition.  Sums and
 differences are exact decimals, so a group of one has peer quantity exactly 0

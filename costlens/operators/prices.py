@@ -2,8 +2,8 @@
 
 A price holds from its start date until the day before the next start of the
 same article and site.  Days are attached either by exploding each interval
-over the reporting window (the daily price table) or by an as-of join of a
-daily panel to the intervals, which avoids materialising unsold days.
+over the reporting window (the daily price table) or by carrying the last start
+forward over a daily panel, which avoids materialising unsold days.
 """
 
 from __future__ import annotations
@@ -76,23 +76,20 @@ def daily_prices(intervals: DataFrame, start: dt.date, end: dt.date) -> DataFram
 def attach_price(panel: DataFrame, intervals: DataFrame, out: str = "asp") -> DataFrame:
     """Backward as-of join: each panel row gets the price whose interval holds its day.
 
-    An equi-join on (site, article) with the day range as a residual
-    condition; intervals never overlap, so a row matches at most once.
-    Unmatched rows get NULL.
+    Stock days and interval starts of a (site, article) are sorted together
+    once, and the last start is carried forward, so no stock day is paired with
+    more than one interval.  Rows without a price in force get NULL.
     """
-    iv = intervals.select(
-        F.col("article").alias("_p_article"),
-        F.col("site").alias("_p_site"),
-        "valid_from",
-        "valid_to",
-        F.col("price").alias(out),
+    starts = intervals.filter(F.col("site").isNotNull() & F.col("article").isNotNull()).select(
+        "site", "article", F.col("valid_from").alias("day"), F.struct("valid_to", "price").alias("_start")
     )
-    cond = (
-        (panel["site"] == iv["_p_site"])
-        & (panel["article"] == iv["_p_article"])
-        & panel["day"].between(iv["valid_from"], iv["valid_to"])
+    both = panel.withColumn("_stock", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    so_far = Window.partitionBy("site", "article").orderBy("day", F.asc_nulls_first("_stock")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    return panel.join(iv, cond, "left").drop("_p_article", "_p_site", "valid_from", "valid_to")
+    carried = both.withColumn("_start", F.last("_start", ignorenulls=True).over(so_far)).filter("_stock")
+    in_force = F.when(F.col("_start.valid_to") >= F.col("day"), F.col("_start.price"))
+    return carried.withColumn(out, in_force).drop("_stock", "_start")
 
 
 def price_changes(intervals: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Each builder returns a lazy DataFrame; Catalyst sees the whole chain from the
 Parquet scans to the result, so filters on day and org reach the scans and
-unused columns are pruned.  The price range join is the exception: Spark cannot
-know that intervals never overlap, so it keeps the join even when no price is
-read.  Jobs that read none pass ``priced=False``, and their price columns are NULL.
+unused columns are pruned.  Prices are the exception: stock days and price
+starts are sorted together even when no price is read.  Jobs that read none pass ``priced=False``, and their price columns are NULL.
 """
 
 from __future__ import annotations

@@ -103,8 +103,9 @@ def test_site_only_jobs_filter_the_level_before_scoring(spark, small_dir, job):
 
 def test_detection_attaches_prices_once(spark, small_dir):
     lines = plan(peer.peer_spread_detection(spark, small_dir)).splitlines()
-    range_joins = [line for line in lines if "Join" in line and "valid_from" in line]
-    assert len(range_joins) == 1
+    carried = [line for line in lines if "Window [" in line and "last(_start" in line]
+    assert len(carried) == 1
+    assert not [line for line in lines if "Join" in line and "valid_from" in line]
 
 
 @pytest.mark.parametrize(

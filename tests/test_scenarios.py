@@ -238,3 +238,17 @@ def test_decision_consistency_counts_sites_outside_the_majority(spark):
     )
     got = {(r["article"], r["day"]): tuple(r)[3:] for r in decisions.decision_consistency(latest).collect()}
     assert got == {("A1", day(1)): (3, 1, 2, 1 / 3), ("A1", day(2)): (2, 1, 0, 0.5)}
+
+
+def test_price_in_force_is_attached_to_each_stock_day(spark):
+    iv = [("A1", "1", day(2), day(4), 15.0), ("A1", "1", day(5), day(5), None), ("A1", "1", day(6), day(8), 18.0),
+          ("A2", "1", day(1), day(9), 7.0), ("A1", None, day(1), day(9), 1.0)]
+    stock = [(day(k), site, "A1", f"row {k}") for site in ("1", "2") for k in range(1, 11)] + [(day(3), "1", "A1", "again")]
+    panel = spark.createDataFrame(stock, "day date, site string, article string, price string")
+    got = prices.attach_price(panel, spark.createDataFrame(iv, INTERVALS), "asp")
+    assert got.columns == ["day", "site", "article", "price", "asp"]
+    want = {2: 15.0, 3: 15.0, 4: 15.0, 6: 18.0, 7: 18.0, 8: 18.0}
+    rows = got.collect()
+    assert len(rows) == len(stock) and sorted(r["price"] for r in rows) == sorted(r[3] for r in stock)
+    for r in rows:
+        assert r["asp"] == (want.get((r["day"] - day(1)).days + 1) if r["site"] == "1" else None)
