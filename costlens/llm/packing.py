@@ -43,15 +43,23 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
         size = np.array([len(x) for x in docs])
-        owner = np.repeat(np.arange(len(docs)), size)
-        pair, often = np.unique(np.concatenate(docs).astype(np.int64) * len(docs) + owner, return_counts=True)
-        term, self.owner = np.divmod(pair, len(docs))
-        found, self.first, spread = np.unique(term, return_index=True, return_counts=True)
-        rarity = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5))
+        flat = np.concatenate(docs)
+        small = (int(flat.max()) + 1) * len(docs) < 1 << 32  # a pair then fits half the bytes
+        pair = flat.astype(np.uint32 if small else np.uint64)
+        pair *= pair.dtype.type(len(docs))
+        pair += np.repeat(np.arange(len(docs), dtype=pair.dtype), size)
+        pair, often = np.unique(pair, return_counts=True)
+        often = often.astype(np.float32)
+        self.owner = (pair % len(docs)).astype(np.int32)
+        term = pair // len(docs)
+        self.first = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
+        spread = np.diff(self.first, append=len(pair))
+        rarity = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
         self.last = self.first + spread
-        place = np.repeat(np.arange(len(found)), spread)
-        self.weight = rarity[place] * often * (k1 + 1) / (often + k1 * (1 - b + b * size[self.owner] / size.mean()))
-        by_doc = np.lexsort((-self.weight, self.owner))
+        place = np.repeat(np.arange(len(spread), dtype=np.int32), spread)
+        length = (k1 * (1 - b + b * size / size.mean())).astype(np.float32)
+        self.weight = rarity[place] * often * np.float32(k1 + 1) / (often + length[self.owner])
+        by_doc = np.lexsort((-self.weight, self.owner)).astype(np.int32)
         bounds = np.searchsorted(self.owner[by_doc], np.arange(len(docs) + 1))
         self.terms = [place[by_doc[low : min(high, low + QUERY_TERMS)]] for low, high in zip(bounds[:-1], bounds[1:])]
         self.unused = np.ones(len(docs), bool)
