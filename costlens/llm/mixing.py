@@ -157,11 +157,32 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]
     return members.withColumn("rate", rate(fit_rates(members, list(targets.values()))))
 
 
-def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """`docs` with each row as often as its rate, rounded; the columns stay as they are."""
+def mixed_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], drawn: bool = True, seed: int = 5) -> DataFrame:
+    """`docs` with each row as often as its rate says, with all its columns, whatever their names.
+
+    A rate of 1.3 gives one copy, and a second one with a chance of 0.3, so the
+    tokens written meet the targets but for what the draw adds.  The draw
+    depends on `seed`, doc_id and text.  Without `drawn`, rates are rounded:
+    right where a domain is to stay or go as a whole.  Null and empty texts are
+    rated like any other.
+    """
     domains = learn_domains(docs, labelled, tuple(targets))
     members = stored(memberships(docs.select("text"), domains, []), "members")
     steps = fit_rates(members, list(targets.values()))
-    plain = docs.drop("n_tokens", "chances")
-    rated = memberships(plain, domains, plain.columns).withColumn("copies", F.floor(rate(steps) + 0.5).cast("int"))
-    return rated.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(plain.columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pa.RecordBatch.from_struct_array(batch["row"])
+            for first, texts in chunks(row["text"]):
+                words = texts.lowered().words()
+                chances, rates = domains.chances(words.hashes(), words.owner(), texts.n), np.ones(texts.n)
+                for step in steps:
+                    rates = np.maximum(0.0, rates - chances @ step)
+                copies = np.floor(rates + batch["draw"].slice(first, texts.n).to_numpy()).astype(np.int64)
+                taken = batch["row"].slice(first, texts.n).take(pa.array(np.repeat(np.arange(texts.n), copies)))
+                yield pa.RecordBatch.from_arrays([taken], ["row"])
+
+    key = [F.col(x) for x in ("doc_id", "text") if x in docs.columns]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 40)) / float(1 << 40) if drawn else F.lit(0.5)
+    row = F.struct(*[F.col(f"`{x}`") for x in docs.columns]).alias("row")
+    return docs.select(row, draw.alias("draw")).mapInArrow(run, StructType([StructField("row", docs.schema)])).select("row.*")

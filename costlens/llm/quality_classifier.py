@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from costlens.llm.boosted_trees import Trees, fit
 from costlens.llm.statistics import CAPITALS, DIGITS, MARKS, Statistics
@@ -81,7 +80,15 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """The rows of `docs` whose score reaches `threshold`, with the columns they have."""
-    plain = docs.drop("score", "predicted")
-    schema = StructType([*plain.schema.fields, StructField("score", DoubleType()), StructField("predicted", IntegerType())])
-    return plain.mapInArrow(_scored(fit_quality(docs, labels), threshold, plain.columns), schema).where("predicted = 1").select(plain.columns)
+    """The rows of `docs` whose score reaches `threshold`, with all their columns, whatever their names.
+
+    A null text is judged as an empty one.
+    """
+    trees = fit_quality(docs, labels)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in chunks(batch["text"]):
+                yield batch.slice(first, texts.n).filter(pa.array(trees.scores(document_features(texts)) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)

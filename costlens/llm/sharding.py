@@ -14,18 +14,20 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 #: Bytes of text in a bucket, on average.
 BUCKET_BYTES = 16 << 20
+#: Columns added on the way: a record's bucket, the place of the bucket's first record, and a random number.
+BUCKET, FIRST, ORDER = ("shuffle bucket", "shuffle first", "shuffle order")
 
 
 def _shuffled(shards: int, seed: int, rows: int):
     def run(table: pa.Table) -> pa.Table:
-        bucket, first = table["bucket"][0].as_py(), table["first"][0].as_py()
+        bucket, first = table[BUCKET][0].as_py(), table[FIRST][0].as_py()
         # rows arrive in any order; sorting first makes a repeated task give the same result
-        table = table.sort_by([("order", "ascending"), ("doc_id", "ascending")])
+        table = table.sort_by([(ORDER, "ascending"), ("doc_id", "ascending")])
         table = table.take(pa.array(np.random.default_rng([seed, bucket]).permutation(len(table))))
         place = first + np.arange(len(table))
         shard = -(-(place + 1) * shards // rows) - 1
         start = shard * rows // shards
-        out = table.drop_columns(["bucket", "first", "order"])
+        out = table.drop_columns([BUCKET, FIRST, ORDER])
         return out.append_column("shard", pa.array(shard.astype(np.int32))).append_column("slot", pa.array(place - start))
 
     return run
@@ -40,14 +42,13 @@ def write_shards(docs: DataFrame, path: str, shards: int = 40, seed: int = 17) -
     that agree in doc_id and text share a bucket.  Columns named shard or slot
     are replaced; null texts and ids are kept.
     """
-    docs = docs.drop("shard", "slot", "bucket", "first", "order")
+    docs = docs.drop("shard", "slot")
     total = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
     buckets = 1 + (total.bytes or 0) // BUCKET_BYTES + total.rows // 100_000
-    order = F.xxhash64(F.lit(seed), "doc_id", "text")
-    dealt = docs.withColumn("order", order).withColumn("bucket", F.pmod("order", F.lit(buckets)))
-    sizes = dealt.groupBy("bucket").count()
-    sizes = sizes.select("bucket", (F.sum("count").over(Window.orderBy("bucket")) - F.col("count")).alias("first"))
+    dealt = docs.withColumn(ORDER, F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(BUCKET, F.pmod(F.col(ORDER), F.lit(buckets)))
+    sizes = dealt.groupBy(BUCKET).agg(F.count("*").alias("held"))
+    sizes = sizes.select(BUCKET, (F.sum("held").over(Window.orderBy(BUCKET)) - F.col("held")).alias(FIRST))
     schema = StructType([*docs.schema.fields, StructField("shard", IntegerType()), StructField("slot", LongType())])
-    placed = dealt.join(sizes, "bucket").groupBy("bucket").applyInArrow(_shuffled(shards, seed, total.rows), schema)
+    placed = dealt.join(sizes, BUCKET).groupBy(BUCKET).applyInArrow(_shuffled(shards, seed, total.rows), schema)
     placed.write.parquet(path)
     return docs.sparkSession.read.schema(schema).parquet(path)

@@ -209,7 +209,20 @@ def test_mix_meets_its_targets(spark):
     found = mixing_rates(table, table, {"plain": 0.9, "rude": 0.1}).collect()
     total = sum(r.n_tokens * r.rate * np.array(r.chances) for r in found)
     assert total / total.sum() == pytest.approx([0.9, 0.1], abs=1e-3) and min(r.rate for r in found) >= 0
-    assert mixed_documents(table, table, {"plain": 0.9, "rude": 0.1}).groupBy("domain").count().collect() == [("plain", 300)]
+    written = Counter(r.domain for r in mixed_documents(table, table, {"plain": 0.9, "rude": 0.1}).collect())
+    assert written["plain"] == pytest.approx(300, abs=3) and written["rude"] == pytest.approx(33, abs=15)  # three deviations of the draw
+    assert mixed_documents(table, table, {"plain": 0.9, "rude": 0.1}, drawn=False).groupBy("domain").count().collect() == [("plain", 300)]
+
+
+def test_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ["score", "predicted", "n_tokens", "chances", "copies", "row", "draw", "bucket", "first", "order"]
+    made = [(k, prose(k, 80) if k % 2 else None, k % 2, "plain" if k % 2 else None) for k in range(60)]
+    table = spark.createDataFrame(made, "doc_id long, text string, quality int, domain string")
+    wide = table.select("doc_id", "text", *[F.concat(F.lit(x), F.col("doc_id")).alias(x) for x in names])
+    kept = [good_documents(wide, table, threshold=0.0), mixed_documents(wide, table, {"plain": 1.0}), write_shards(wide, str(tmp_path / "shards")).drop("shard", "slot")]
+    for found in kept:
+        assert found.columns == wide.columns
+        assert sorted(found.collect(), key=lambda r: r.doc_id) == wide.orderBy("doc_id").collect()
 
 
 def test_words_that_plain_texts_also_hold_tell_toxic_ones(spark):
