@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the mix asks for them: plain prose stays, toxic text goes."""
     labelled = toxicity_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mixed_documents(docs, labelled, {"plain": 1.0, "toxic": 0.0})
+    return mixed_documents(docs, labelled, {"plain": 1.0, "toxic": 0.0}, drawn=False)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
