@@ -175,7 +175,7 @@ def jaccard_join(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     members = members.select("set_id", "doc_id", "block", F.when(F.col("parts") == 1, alone).otherwise(several).alias("task"))
     edges = members.hint("merge").join(docs, "doc_id").select("task", "block", "set_id", "text").groupBy("task").applyInArrow(_verified(width, percent), "a long, b long")
 
-    found = components(edges)
+    found = components(stored(edges, "edges"))  # stored, so that no task needs two Python workers
     found = found.unionByName(found.select(F.col("component").alias("id"), "component").distinct())
     groups = classes.join(found, classes.set_id == found.id, "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     lowest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
