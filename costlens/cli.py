@@ -75,6 +75,7 @@ JOBS: dict[str, Job] = {
     "hierarchy_panel": hierarchy.hierarchy_panel,
     "hierarchy_rollup": hierarchy.hierarchy_rollup,
     "hierarchy_detection": hierarchy.hierarchy_detection,
+    "hierarchy_change_history": hierarchy.hierarchy_change_history,
     "significant_series": hierarchy.significant_series,
     "rolled_level_anomalies": hierarchy.rolled_level_anomalies,
     "level_anomaly_counts": hierarchy.level_anomaly_counts,
@@ -139,7 +140,7 @@ JOBS: dict[str, Job] = {
 }
 
 # Tables partitioned by hierarchy level.
-BY_LEVEL = {"hierarchy_rollup", "hierarchy_detection", "significant_series", "chosen_level_detection"}
+BY_LEVEL = {"hierarchy_rollup", "hierarchy_detection", "hierarchy_change_history", "significant_series", "chosen_level_detection"}
 
 
 def default(job: Job, name: str) -> object:

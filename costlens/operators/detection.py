@@ -152,7 +152,7 @@ def control_bands(
 HISTORY_LAGS = [
     "value", "qty", "map", "sales", "units", "asp",
     "org_value", "org_qty", "org_map", "org_sales", "org_units", "org_asp",
-    "peer_value", "peer_qty", "peer_map", "peer_price",
+    "peer_value", "peer_qty", "peer_map", "peer_sales", "peer_units", "peer_price",
     "map_spread", "spread_ma", "spread_std", "spread_upper", "spread_lower", "map_spread_z",
     "asp_spread", "asp_spread_ma", "asp_spread_std", "asp_spread_upper", "asp_spread_lower",
     "asp_spread_z", "map_dollar_impact",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import ratio
+from costlens.session import materialize
 
 #: Bins per unit of the value, in which the middle of a group is looked for first.
 BINS = 10_000
@@ -19,7 +20,7 @@ def exact_medians(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     values of the one or two bins that hold the middle are put in order.
     """
     counts = df.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
-    counts = counts.withColumn("_bin", F.floor(F.col("_value") * BINS))
+    counts = materialize(counts.withColumn("_bin", F.floor(F.col("_value") * BINS)))  # read twice
     group = Window.partitionBy(*keys)
     bins = counts.groupBy(*keys, "_bin").agg(F.sum("_n").alias("_in_bin")).withColumns({
         "rows": F.sum("_in_bin").over(group),

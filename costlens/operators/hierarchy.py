@@ -54,6 +54,12 @@ DETECTION_COLUMNS = [
     "map_z_score", "asp", "asp_z_score", "net_posting",
 ]
 
+# What the investigation table holds beyond the detection.
+HISTORY_COLUMNS = [
+    *DETECTION_COLUMNS, "lag_asp", "asp_ma", "asp_std", "value_diff", "qty_diff", "asp_diff",
+    "asp_perc_diff",
+]
+
 
 def enriched_panel(
     latest: DataFrame,
@@ -212,6 +218,10 @@ def score_levels(
         "asp_z_score": zscore_zero_std("asp", "asp_ma", "asp_std"),
         "map_diff": F.col("map") - F.col("lag_map"),
         "map_perc_diff": ratio("map", "lag_map") - 1,
+        "value_diff": F.col("value") - F.col("lag_value"),
+        "qty_diff": F.col("qty") - F.col("lag_qty"),
+        "asp_diff": F.col("asp") - F.col("lag_asp"),
+        "asp_perc_diff": ratio("asp", "lag_asp") - 1,
     })
 
 

@@ -80,14 +80,17 @@ def posting_vs_movement(detected: DataFrame, postings: DataFrame) -> DataFrame:
     ).withColumn("gap", F.col("net_posting") - F.coalesce(F.col("movement_impact"), F.lit(0.0)))
 
 
+HISTORY_COLUMNS = [
+    "day", "channel", "value", "qty", "map", "map_ma", "map_std", "map_z_score", "asp", "asp_z_score",
+    "net_posting",
+]
+
+
 def level_history(detected: DataFrame, subject: DataFrame) -> DataFrame:
     """The subject series' scored history by day, then channel with NULL first."""
     return (
         restrict(detected, subject, ["series_key"])
-        .select(
-            "day", "channel", "value", "qty", "map", "map_ma", "map_std", "map_z_score",
-            "asp", "asp_z_score", "net_posting",
-        )
+        .select(*HISTORY_COLUMNS)
         .orderBy(F.asc("day"), F.asc_nulls_first("channel"))
     )
 

@@ -141,6 +141,8 @@ def peer_baseline(
         dbl("peer_value_d").alias("peer_value"),
         dbl("peer_qty_d").alias("peer_qty"),
         ratio("peer_value_d", "peer_qty_d").alias("peer_map"),
+        dbl("peer_sales_d").alias("peer_sales"),
+        dbl("peer_units_d").alias("peer_units"),
         ratio("peer_sales_d", "peer_units_d").alias("peer_price"),
     )
 

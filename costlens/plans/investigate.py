@@ -19,16 +19,22 @@ from costlens.session import materialize
 from costlens.sources.tables import Tables
 
 DAY_DDL = "day date"
+SCORES = ["map_spread_z", "map_dollar_impact"]
 
 
 def detection_subject(
     detected: DataFrame, keys: list[str], ddl: str, values: dict, cond=None
-) -> DataFrame:
-    """The report subject: the given values, and for those left out the busiest key among the rows that agree."""
+) -> tuple[DataFrame, DataFrame]:
+    """The detection and the report's subject: the given values, and for those left out the
+    busiest key among the rows that agree.
+
+    A subject that has to be found reads the detection once more than the
+    report does, so the detection is then written once and both read the copy.
+    """
     if all(v is not None for v in values.values()):
-        return subjects.named(detected.sparkSession, values, ddl)
-    detected = subjects.given(detected, values)
-    return subjects.busiest(detected, keys, investigate.is_anomalous() if cond is None else cond)
+        return detected, subjects.named(detected.sparkSession, values, ddl)
+    detected = materialize(subjects.given(detected, values))
+    return detected, subjects.busiest(detected, keys, investigate.is_anomalous() if cond is None else cond)
 
 
 def widespread_anomalies(
@@ -84,8 +90,9 @@ def site_breakdown(
 ) -> DataFrame:
     """Anomalous sites of one org, article and day, largest stock first."""
     det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article, "day": day})
-    subject = detection_subject(
-        det, ["org", "article", "day"], "org string, article string, day date",
+    det, subject = detection_subject(
+        det.filter(investigate.is_anomalous()).select("org", "article", "day", "site", "qty", *SCORES),
+        ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
     )
     df = investigate.site_breakdown(det, subject)
@@ -103,8 +110,9 @@ def ranked_site_ends(
 ) -> DataFrame:
     """First and last n sites of the site breakdown."""
     det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article, "day": day})
-    subject = detection_subject(
-        det, ["org", "article", "day"], "org string, article string, day date",
+    det, subject = detection_subject(
+        det.filter(investigate.is_anomalous()).select("org", "article", "day", "site", "qty", *SCORES),
+        ["org", "article", "day"], "org string, article string, day date",
         {"org": org, "article": article, "day": day},
     )
     breakdown = materialize(investigate.site_breakdown(det, subject))
@@ -120,8 +128,9 @@ def signed_breadth(
 ) -> DataFrame:
     """Daily balance of sites above versus below their peers, with total impact."""
     det = subjects.given(build.detected(Tables(spark, data_dir), as_of, priced=False), {"org": org, "article": article})
-    subject = detection_subject(
-        det, ["org", "article"], "org string, article string", {"org": org, "article": article}
+    det, subject = detection_subject(
+        det.select("org", "article", "description", "day", *SCORES),
+        ["org", "article"], "org string, article string", {"org": org, "article": article},
     )
     return investigate.signed_breadth(det, subject)
 
@@ -138,7 +147,10 @@ def series_history(
     if article is not None:  # leading zeros do not count
         det = det.filter(trim_zeros("article") == article.lstrip("0"))
     values = {"site": site, "article": article if site is not None else None}
-    subject = detection_subject(det, ["site", "article"], "site string, article string", values)
+    det = det.select(
+        "site", "article", "day", "org", "uom", "map", "peer_map", "map_spread", "spread_ma", "spread_std", *SCORES
+    )
+    det, subject = detection_subject(det, ["site", "article"], "site string, article string", values)
     return investigate.series_history(det, subject)
 
 
@@ -155,7 +167,10 @@ def top_cost_jumps(
     Left unset, the day is the one with the most such jumps.
     """
     det = build.detected(Tables(spark, data_dir), as_of, priced=False)
-    subject = detection_subject(det, ["day"], DAY_DDL, {"day": day}, investigate.cost_jump(ratio))
+    jumps = det.filter(investigate.cost_jump(ratio)).select(
+        "day", "org", "site", "article", "uom", "map", "lag_map", "org_sales", *SCORES
+    )
+    det, subject = detection_subject(jumps, ["day"], DAY_DDL, {"day": day}, investigate.cost_jump(ratio))
     return investigate.top_cost_jumps(det, subject, ratio, n)
 
 

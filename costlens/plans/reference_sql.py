@@ -539,6 +539,16 @@ SELECT level, series_key, day, org, state, site, department, category, sub_categ
        map_perc_diff, map_ma, map_std, map_z_score, asp, asp_z_score, net_posting
 FROM hdetected"""
 
+HIERARCHY_CHANGE_HISTORY = f"""WITH {HIERARCHY_CTES},
+before AS (
+  SELECT series_key, day, lag(asp) OVER (PARTITION BY series_key ORDER BY day) AS lag_asp FROM rolled)
+SELECT level, series_key, day, org, state, site, department, category, sub_category, article,
+       description, uom, channel, value, qty, lag_value, lag_qty, "map", lag_map, map_diff,
+       map_perc_diff, map_ma, map_std, map_z_score, asp, asp_z_score, net_posting, lag_asp, asp_ma, asp_std,
+       value - lag_value AS value_diff, qty - lag_qty AS qty_diff, asp - lag_asp AS asp_diff,
+       asp / NULLIF(lag_asp, 0) - 1 AS asp_perc_diff
+FROM hdetected JOIN before USING (series_key, day)"""
+
 CHOSEN_LEVEL_DETECTION = f"""WITH {HIERARCHY_CTES},
 departments AS (
   SELECT 'org,department' AS level, concat_ws('|', org, 'ALL', 'ALL', department, 'ALL', 'ALL', 'ALL', 'ALL', 'ALL') AS series_key,
@@ -1150,6 +1160,7 @@ BY_JOB: dict[str, str] = {
     "hierarchy_panel": HIERARCHY_PANEL,
     "hierarchy_rollup": HIERARCHY_ROLLUP,
     "hierarchy_detection": HIERARCHY_DETECTION,
+    "hierarchy_change_history": HIERARCHY_CHANGE_HISTORY,
     "significant_series": SIGNIFICANT_SERIES,
     "rolled_level_anomalies": ROLLED_LEVEL_ANOMALIES,
     "level_anomaly_counts": LEVEL_ANOMALY_COUNTS,

@@ -62,7 +62,7 @@ def materialize(df: DataFrame) -> DataFrame:
     For a derived table that a job reads several times (the review view of a
     drill-down, a capped queue, model training rows): it is computed once,
     its lineage is cut, and a lost executor re-reads the files instead of
-    recomputing the pipeline.  When the session names no shared folder, the
+    recomputing the pipeline.  The copy is deleted when the session's JVM ends.  When the session names no shared folder, the
     plan is returned as it is: every reader recomputes it, which gives the
     same rows, only slower.
     """
@@ -70,5 +70,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if configured_dir(spark) is None:
         return df
     path = f"{shared_dir(spark)}/costlens/materialized/{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

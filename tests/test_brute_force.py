@@ -287,7 +287,7 @@ def test_record_schema_round_trips_the_log_columns(spark, mid_dir):
 def test_spread_history_lags_match_pandas_shift(spark, mid_dir):
     hist = peer.peer_spread_history(spark, mid_dir).toPandas().sort_values(KEYS + ["day"])
     g = hist.groupby(KEYS, dropna=False)
-    for col in ["value", "org_map", "map_spread_z", "spread_upper"]:
+    for col in ["value", "org_map", "peer_sales", "peer_units", "map_spread_z", "spread_upper"]:
         want = g[col].shift(1)
         got = hist[f"lag_{col}"]
         both = want.notna() | got.notna()

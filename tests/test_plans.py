@@ -122,3 +122,15 @@ def test_significant_series_scores_once(spark, small_dir):
     text = plan(hierarchy.significant_series(spark, small_dir))
     scored = [line for line in text.splitlines() if "Window [" in line and "stddev_samp" in line]
     assert len(scored) == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [investigate.site_breakdown, investigate.signed_breadth, investigate.series_history,
+     investigate.top_cost_jumps, hierarchy.hierarchy_level_history, peer.department_cost_drift],
+    ids=lambda j: j.__name__,
+)
+def test_reports_that_read_twice_read_a_copy(spark, small_dir, job):
+    text = formatted(job(spark, small_dir))
+    assert "costlens/materialized" in text
+    assert "stock_snapshot" not in text
