@@ -5,7 +5,8 @@ is.  So a text is cut into *stretches*, runs of string starts that share that
 k-gram, and stretches meet in shards by it.  Each shard holds every distinct
 stretch once, with its number of copies, and finds repeated strings with a
 suffix array.  A k-gram with more stretches than a shard may hold is spread over
-several; their sorted string digests are then merged by binary search.
+several.  Each of those sends its distinct strings as sorted runs of digests, which
+are merged by binary search; the shards then mark what others hold as well.
 """
 
 from __future__ import annotations
@@ -25,6 +26,11 @@ from costlens.llm.text import StringHash, Texts, chunks
 GRAM = 32
 #: Bytes of distinct stretches in a shard, on average and (for one k-gram) at most.
 SHARD_BYTES = 2 << 20
+#: Digests of spread strings that are merged together, on average.
+RUN_DIGESTS = 2_000_000
+
+RUNS = "gram long, body long, first long, last long"
+FOUND = pa.schema([*((name, pa.int64()) for name in ("gram", "body", "first", "last", "part", "range")), ("digests", pa.binary())])
 
 
 def stretches(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
@@ -62,8 +68,19 @@ def _stretched(length: int):
     return run
 
 
-def _repeated(length: int):
-    """Runs of repeated starts in each stretch; for spread k-grams also a digest of each distinct string."""
+def _edges(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First positions and ends of the runs of marked positions."""
+    edge = np.diff(np.concatenate([[0], marked.astype(np.int8), [0]]))
+    return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+
+
+def _repeated(length: int, ranges: int):
+    """Runs of repeated starts in each stretch of a shard.
+
+    A shard of a spread k-gram also returns the digests of all starts, one row
+    for each stretch, and those of its distinct strings, one sorted row for each
+    of `ranges` ranges of digests.
+    """
 
     def run(table: pa.Table) -> pa.Table:
         bodies = table["bytes"].combine_chunks().cast(pa.large_binary())
@@ -77,29 +94,55 @@ def _repeated(length: int):
         kind = np.cumsum(common_prefixes(data, order, length) < length)
         copies = table["copies"].to_numpy()[owner[order]] * whole[order]
         often = np.bincount(kind, copies)[kind] > 1
-        found = np.zeros(len(data) + 2, np.int8)
-        found[1 + order] = often & whole[order]
-        edge = np.diff(found)  # a run ends before its stretch does, as the last starts there are no whole strings
-        first, last = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
-        wide = np.flatnonzero(table["parts"].to_numpy() > 1)
-        spread = order[whole[order] & np.isin(owner[order], wide)]
-        digest = StringHash(data)(spread, spread + length).view(np.int64)
-        start = np.concatenate([first, spread])
-        body = owner[start]
-        return pa.table({
-            "gram": table["gram"].take(pa.array(body)), "body": table["body"].take(pa.array(body)), "first": start - at[body],
-            "last": np.concatenate([last, spread + 1]) - at[body], "digest": pa.array(np.concatenate([np.zeros(len(first), np.int64), digest]), mask=np.arange(len(start)) < len(first)),
-        })
+        found = np.zeros(len(data), bool)
+        found[order] = often & whole[order]
+        first, last = _edges(found)  # a run ends before its stretch does, as the last starts there are no whole strings
+        body = owner[first]
+        shard = table["shard"][0].as_py()
+        grams, names = table["gram"].to_numpy(), table["body"].to_numpy()
+        out = [pa.table({"gram": grams[body], "body": names[body], "first": first - at[body], "last": last - at[body]})]
+        if shard["of"] is not None:
+            starts = np.flatnonzero(whole)
+            digest = StringHash(data)(starts, starts + length).view(np.int64)
+            cuts = np.searchsorted(starts, at)
+            held = [digest[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+            out.append(pa.table({"gram": grams, "body": names, "part": np.full(len(held), shard["part"]), "digests": pa.array(held, pa.binary())}))
+            distinct = np.unique(digest)
+            place = np.mod(distinct, ranges)
+            by = np.argsort(place, kind="stable")
+            cuts = np.searchsorted(place[by], np.arange(ranges + 1))
+            used = np.flatnonzero(np.diff(cuts))
+            held = [distinct[by[cuts[k] : cuts[k + 1]]].tobytes() for k in used]
+            out.append(pa.table({"gram": np.full(len(held), shard["of"]), "part": np.full(len(held), shard["part"]), "range": used, "digests": pa.array(held, pa.binary())}))
+        return pa.concat_tables([FOUND.empty_table(), *out], promote_options="default")
 
     return run
 
 
 def _merged(table: pa.Table) -> pa.Table:
-    """Strings of one range of digests, from all shards: those that binary search finds more than once."""
-    digest = table["digest"].to_numpy()
-    held = np.sort(digest)
-    again = np.searchsorted(held, digest, "right") - np.searchsorted(held, digest, "left") > 1
-    return table.filter(pa.array(again)).select(["gram", "body", "first", "last"])
+    """Sorted digests of one range from all shards: for each shard, those that others hold too."""
+    runs = [np.frombuffer(x, np.int64) for x in table["digests"].to_pylist()]
+    held = np.sort(np.concatenate(runs))
+    again = np.unique(held[1:][held[1:] == held[:-1]])
+    if not len(again):
+        return table.slice(0, 0).select(["gram", "part", "digests"])
+    shared = [x[again[np.minimum(np.searchsorted(again, x), len(again) - 1)] == x].tobytes() for x in runs]
+    return table.select(["gram", "part"]).append_column("digests", pa.array(shared, pa.binary()))
+
+
+def _marked(stretches: pa.Table, shared: pa.Table) -> pa.Table:
+    """Runs of starts in the stretches of one shard whose digests other shards hold too."""
+    again = np.unique(np.frombuffer(b"".join(shared["digests"].to_pylist()), np.int64))
+    out: dict[str, list] = {"gram": [], "body": [], "first": [], "last": []}
+    if len(again):
+        for gram, body, held in zip(*(stretches[c].to_pylist() for c in ("gram", "body", "digests"))):
+            digest = np.frombuffer(held, np.int64)
+            first, last = _edges(again[np.minimum(np.searchsorted(again, digest), len(again) - 1)] == digest)
+            out["gram"] += [gram] * len(first)
+            out["body"] += [body] * len(first)
+            out["first"] += first.tolist()
+            out["last"] += last.tolist()
+    return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
 
 
 def _cut(length: int):
@@ -136,17 +179,19 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
     distinct = every.groupBy("gram", "body").agg(F.count("*").alias("copies"), F.min(F.struct("doc", "start", "starts")).alias("of"))
     totals = distinct.groupBy("gram").agg(F.sum("copies").alias("total"), F.sum(F.col("of.starts") + length - 1).alias("size")).where("total > 1")
     wanted = stored(distinct.join(totals, "gram").select("gram", "body", "copies", "of.*", F.ceil(F.col("size") / shard_bytes).alias("parts")), "repeated")
-    total = wanted.agg(F.sum(F.col("starts") + length - 1)).first()[0] or 0
+    sizes = wanted.agg(F.sum(F.col("starts") + length - 1).alias("bytes"), F.sum(F.when(F.col("parts") > 1, F.col("starts"))).alias("spread")).first()
+    total, ranges = sizes.bytes or 0, 1 + (sizes.spread or 0) // RUN_DIGESTS
 
     asked = wanted.groupBy("doc").agg(F.collect_list(F.struct("gram", "body", "copies", "start", "starts", "parts")).alias("asked"))  # no more than a text has stretches
     texts = docs.join(asked.hint("merge"), "doc").dropDuplicates(["doc"]).select("text", F.explode("asked").alias("s")).select("s.*", F.substring(F.col("text").cast("binary"), F.col("s.start").cast("int") + 1, (F.col("s.starts") + length - 1).cast("int")).alias("bytes"))
     alone = F.struct(F.lit(None).cast("long").alias("of"), F.pmod(F.xxhash64("gram"), F.lit(1 + total // shard_bytes)).alias("part"))
     spread = F.struct(F.col("gram").alias("of"), F.pmod(F.xxhash64("body"), "parts").alias("part"))
     found = texts.withColumn("shard", F.when(F.col("parts") == 1, alone).otherwise(spread)).drop("start", "starts").groupBy("shard")
-    found = stored(found.applyInArrow(_repeated(length), "gram long, body long, first long, last long, digest long"), "repeats")
-    digests = found.where("digest is not null")
-    merged = digests.groupBy(F.pmod("digest", F.lit(1 + digests.count() // 1_000_000))).applyInArrow(_merged, "gram long, body long, first long, last long")
-    repeats = found.where("digest is null").drop("digest").unionByName(merged)
+    found = stored(found.applyInArrow(_repeated(length, ranges), f"{RUNS}, part long, range long, digests binary"), "repeats")
+    shared = found.where("range is not null").select("gram", "part", "range", "digests").groupBy("range").applyInArrow(_merged, "gram long, part long, digests binary")
+    spread_out = found.where("range is null and digests is not null").select("gram", "body", "part", "digests")
+    marked = spread_out.groupBy("gram", "part").cogroup(shared.groupBy("gram", "part")).applyInArrow(_marked, RUNS)
+    repeats = found.where("digests is null").select("gram", "body", "first", "last").unionByName(marked)
 
     runs = every.join(repeats, ["gram", "body"]).groupBy("doc").agg(F.collect_set(F.struct((F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("runs"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
