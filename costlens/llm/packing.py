@@ -1,64 +1,107 @@
 """Pack whole documents into token sequences of one length, related documents together.
 
-Each shard holds a BM25 inverted index of its documents.  A sequence starts
-with a document and is filled with the unused documents that its terms retrieve.
+Terms are weighed by BM25 with the statistics of all documents.  All documents are put
+in the order of their heaviest terms, so that those about the same thing meet at any
+size of the corpus; a frequent first term is split by the next ones.  Shards are cut
+from this order, and each holds an inverted index.  A sequence starts with a document and is filled with
+the unused documents that its terms retrieve.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.llm.storage import stored
 from costlens.llm.text import chunks
 from costlens.llm.tokens import Encoder
 
-#: Bytes of text in a shard, on average.
-SHARD_BYTES = 8 << 20
+#: Bytes of text for each task that packs, on average, and tokens after which it closes a shard.
+TASK_BYTES = 8 << 20
+SHARD_TOKENS = 4_000_000
 #: Terms of a document that search for its neighbours: those of most weight.
 QUERY_TERMS = 12
 
 
-def _encoded(ranks: bytes, end_id: int):
+def _encoded(ranks: bytes, end_id: int, kind: type):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks)
         for batch in batches:
             for first, texts in chunks(batch["text"]):
                 ids, at = encoder.encode(texts)
-                ids = np.insert(ids, at[1:], end_id).astype(np.uint16 if len(encoder._size) <= 1 << 16 else np.uint32)
+                ids = np.insert(ids, at[1:], end_id).astype(kind)
                 at = (at + np.arange(len(at))) * ids.itemsize
                 held = pa.Array.from_buffers(pa.binary(), texts.n, [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, texts.n), batch["shard"].slice(first, texts.n), held, pa.array(np.full(texts.n, ids.itemsize, np.int32))], ["doc_id", "shard", "ids", "width"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, texts.n), held], ["doc_id", "ids"])
 
     return run
 
 
+def distinct(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct terms of each document: term, document and count, by term and then document."""
+    flat = np.concatenate(docs)
+    small = (int(flat.max()) + 1) * len(docs) < 1 << 32  # a pair then fits half the bytes
+    pair = flat.astype(np.uint32 if small else np.uint64)
+    pair *= pair.dtype.type(len(docs))
+    pair += np.repeat(np.arange(len(docs), dtype=pair.dtype), [len(x) for x in docs])
+    pair, often = np.unique(pair, return_counts=True)
+    return pair // len(docs), (pair % len(docs)).astype(np.int32), often.astype(np.float32)
+
+
+@dataclass
+class Bm25:
+    """Term weights by the document counts and the mean length of a whole corpus."""
+
+    rarity: np.ndarray
+    mean: float
+    k1: float = 1.2
+    b: float = 0.75
+
+    @classmethod
+    def of(cls, found_in: np.ndarray, n_docs: int, mean: float) -> Bm25:
+        """From the number of documents that hold each term."""
+        return cls(np.log(1 + (n_docs - found_in + 0.5) / (found_in + 0.5)).astype(np.float32), mean)
+
+    def weight(self, term: np.ndarray, often: np.ndarray, size: np.ndarray) -> np.ndarray:
+        length = (self.k1 * (1 - self.b + self.b * size / self.mean)).astype(np.float32)
+        return self.rarity[term] * often * np.float32(self.k1 + 1) / (often + length)
+
+    def places(self, docs: list[np.ndarray]) -> np.ndarray:
+        """Each document's three heaviest terms, heaviest first, as one number."""
+        term, owner, often = distinct(docs)
+        size = np.array([len(x) for x in docs])
+        light = 1 / self.weight(term, often, size[owner])
+        by = np.argsort(owner, kind="stable")
+        left = (light.view(np.uint32)[by].astype(np.uint64) << np.uint64(32)) | term[by].astype(np.uint64)  # positive floats order like their bits
+        first = np.searchsorted(owner[by], np.arange(len(docs)))
+        count = np.diff(first, append=len(by))
+        place, none = np.zeros(len(docs), np.int64), np.iinfo(np.uint64).max
+        for _ in range(3):
+            best = np.minimum.reduceat(left, first)
+            place = (place << 20) | np.where(best == none, 0, best & np.uint64(0xFFFFF)).astype(np.int64)
+            left[left == np.repeat(best, count)] = none
+        return place
+
+
 class Index:
     """BM25 over token ids; documents leave it when they are used."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, docs: list[np.ndarray], scores: Bm25):
         size = np.array([len(x) for x in docs])
-        flat = np.concatenate(docs)
-        small = (int(flat.max()) + 1) * len(docs) < 1 << 32  # a pair then fits half the bytes
-        pair = flat.astype(np.uint32 if small else np.uint64)
-        pair *= pair.dtype.type(len(docs))
-        pair += np.repeat(np.arange(len(docs), dtype=pair.dtype), size)
-        pair, often = np.unique(pair, return_counts=True)
-        often = often.astype(np.float32)
-        self.owner = (pair % len(docs)).astype(np.int32)
-        term = pair // len(docs)
+        term, self.owner, often = distinct(docs)
         self.first = np.flatnonzero(np.append(True, term[1:] != term[:-1]))
-        spread = np.diff(self.first, append=len(pair))
-        rarity = np.log(1 + (len(docs) - spread + 0.5) / (spread + 0.5)).astype(np.float32)
+        spread = np.diff(self.first, append=len(term))
         self.last = self.first + spread
+        self.weight = scores.weight(term, often, size[self.owner])
         place = np.repeat(np.arange(len(spread), dtype=np.int32), spread)
-        length = (k1 * (1 - b + b * size / size.mean())).astype(np.float32)
-        self.weight = rarity[place] * often * np.float32(k1 + 1) / (often + length[self.owner])
         by_doc = np.lexsort((-self.weight, self.owner)).astype(np.int32)
         bounds = np.searchsorted(self.owner[by_doc], np.arange(len(docs) + 1))
         self.terms = [place[by_doc[low : min(high, low + QUERY_TERMS)]] for low, high in zip(bounds[:-1], bounds[1:])]
@@ -72,12 +115,12 @@ class Index:
         return found[np.argsort(-score[found], kind="stable")]
 
 
-def packed(docs: list[np.ndarray], length: int) -> list[tuple[int, int, int, int, int]]:
+def packed(docs: list[np.ndarray], length: int, scores: Bm25) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, tokens, sequence, offset) that fill every sequence but the last.
 
     A document that does not fit is cut, and its rest seeds the next sequence.
     """
-    index, pieces = Index(docs), []
+    index, pieces = Index(docs, scores), []
     sequence = offset = fresh = 0
     queue: list[int] = []
     doc, start = -1, 0
@@ -103,18 +146,55 @@ def packed(docs: list[np.ndarray], length: int) -> list[tuple[int, int, int, int
     return pieces
 
 
-def _packed(length: int):
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-        kind = np.uint16 if table["width"][0].as_py() == 2 else np.uint32
-        docs = [np.frombuffer(x, kind) for x in table["ids"].to_pylist()]
-        doc, start, size, sequence, offset = (np.array(x, np.int64) for x in zip(*packed(docs, length)))
+def _held(batch: pa.RecordBatch, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(x, kind) for x in batch["ids"].to_pylist()]
+
+
+def _counted(kind: type):
+    """Documents of a task that hold each term."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros(0, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                more = np.bincount(distinct(_held(batch, kind))[0].astype(np.int64), minlength=len(found))
+                more[: len(found)] += found
+                found = more
+        term = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(term), pa.array(found[term])], ["term", "docs"])
+
+    return run
+
+
+def _placed(kind: type, scores: Bm25):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield batch.append_column("place", pa.array(scores.places(_held(batch, kind))))
+
+    return run
+
+
+def _packed(length: int, kind: type, scores: Bm25):
+    def shard(ids: list[int | None], docs: list[np.ndarray], before: int) -> pa.RecordBatch:
+        doc, start, size, sequence, offset = (np.array(x, np.int64) for x in zip(*packed(docs, length, scores)))
         held = [docs[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(doc.tolist(), start.tolist(), size.tolist())]
         tokens = np.array([len(x) for x in docs], np.int64)[doc]
-        return pa.table({
-            "doc_id": table["doc_id"].take(pa.array(doc)), "start": start, "length": size, "ids": pa.array(held, pa.binary()), "doc_tokens": tokens,
-            "sequence_id": (table["shard"][0].as_py() << 32) + sequence, "offset": offset,
-        })
+        columns = {"doc_id": pa.array(ids, pa.int64()).take(pa.array(doc)), "start": start, "length": size, "ids": pa.array(held, pa.binary()), "doc_tokens": tokens, "sequence_id": before + sequence, "offset": offset}
+        return pa.RecordBatch.from_pydict(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, ids, docs, tokens = TaskContext.get().partitionId() << 32, [], [], 0
+        for batch in batches:
+            for doc_id, doc in zip(batch["doc_id"].to_pylist(), _held(batch, kind)):
+                ids.append(doc_id)
+                docs.append(doc)
+                tokens += len(doc)
+                if tokens >= SHARD_TOKENS:
+                    yield shard(ids, docs, before)
+                    before, ids, docs, tokens = before - (-tokens // length), [], [], 0
+        if docs:
+            yield shard(ids, docs, before)
 
     return run
 
@@ -125,13 +205,23 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, vocabul
     A document's tokens are its ids and `end_id`; each lies in exactly one
     piece.  ids holds little-endian unsigned 32-bit numbers.  Sequences are
     full but for one in each shard.  A null or empty text is `end_id` alone;
-    rows that repeat a doc_id are packed separately.  `vocabulary` is the path
-    of a ``.tiktoken`` file that the driver can read, by default
-    ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    rows that repeat a doc_id are packed separately, and a text of any length
+    is packed whole.  `vocabulary` is the path of a ``.tiktoken`` file that the
+    driver can read, by default ``byte_bpe_50k.tiktoken`` in the folder that
+    TOKENIZER_DIR names.  Document counts of terms pass through the driver, one
+    number for each entry of the vocabulary, which may have up to a million.
     """
     ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
-    total = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
-    shards = 1 + (total.bytes or 0) // SHARD_BYTES + total.rows // 20_000
-    dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).alias("shard"))
-    encoded = dealt.mapInArrow(_encoded(ranks, end_id), "doc_id long, shard long, ids binary, width int")
-    return encoded.groupBy("shard").applyInArrow(_packed(length), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
+    terms = 1 + max(end_id, *(int(line.split()[1]) for line in ranks.splitlines()))
+    kind = np.uint16 if terms <= 1 << 16 else np.uint32
+    encoded = stored(docs.select("doc_id", "text").mapInArrow(_encoded(ranks, end_id, kind), "doc_id long, ids binary"), "tokens")
+    total = encoded.agg(F.count("*").alias("rows"), F.sum(F.octet_length("ids")).alias("bytes")).first()
+    found_in = np.zeros(terms)
+    for term, n in encoded.select("ids").mapInArrow(_counted(kind), "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
+        found_in[term] = n
+    scores = Bm25.of(found_in, total.rows, max(total.bytes or 0, 1) / np.dtype(kind).itemsize / max(total.rows, 1))
+    placed = stored(encoded.mapInArrow(_placed(kind, scores), "doc_id long, ids binary, place long").withColumn("tie", F.xxhash64("doc_id", "ids")), "placed")
+    tasks = 1 + 2 * (total.bytes or 0) // TASK_BYTES + total.rows // 20_000
+    order = ["place", "tie", "doc_id"]
+    ordered = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+    return ordered.mapInArrow(_packed(length, kind, scores), "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")

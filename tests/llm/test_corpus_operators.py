@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import mix_domains
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
-from costlens.llm.packing import pack_documents
+from costlens.llm.packing import Bm25, distinct, pack_documents
 from costlens.llm.passage_dedup import HASHES, compact_windows, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
@@ -240,6 +240,19 @@ def test_pipeline_mix_drops_toxic_documents_at_every_share(spark, tmp_path, toxi
     assert sorted(r.doc_id for r in mix_domains(spark, table, str(tmp_path)).collect()) == list(range(toxic, 1000))
 
 
+def test_documents_are_placed_by_their_heaviest_terms():
+    pick = np.random.default_rng(3)
+    docs = [np.append(pick.integers(2, 60, n), 1).astype(np.uint16) for n in (0, 1, 2, 40, 300)]
+    found_in = np.bincount(distinct(docs)[0].astype(int), minlength=60)
+    assert found_in.tolist() == [sum(t in d for d in docs) for t in range(60)]
+    scores = Bm25.of(found_in, len(docs), np.mean([len(d) for d in docs]))
+    for doc, place in zip(docs, scores.places(docs).tolist()):
+        weight = {t: float(scores.weight(np.array([t]), np.float32([n]), np.array([len(doc)]))[0]) for t, n in Counter(doc.tolist()).items()}
+        heaviest = [place >> 40, place >> 20 & 0xFFFFF, place & 0xFFFFF][: len(weight)]
+        assert [weight[t] for t in heaviest] == pytest.approx(sorted(weight.values(), reverse=True)[:3])
+        assert len(set(heaviest)) == len(heaviest)
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
