@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.storage import stored
+from costlens.llm.storage import stored, stored_meanwhile
 from costlens.llm.text import chunks
 from costlens.llm.tokens import Encoder
 
@@ -214,13 +214,14 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, vocabul
     ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
     terms = 1 + max(end_id, *(int(line.split()[1]) for line in ranks.splitlines()))
     kind = np.uint16 if terms <= 1 << 16 else np.uint32
-    encoded = stored(docs.select("doc_id", "text").mapInArrow(_encoded(ranks, end_id, kind), "doc_id long, ids binary"), "tokens")
-    total = encoded.agg(F.count("*").alias("rows"), F.sum(F.octet_length("ids")).alias("bytes")).first()
-    found_in = np.zeros(terms)
-    for term, n in encoded.select("ids").mapInArrow(_counted(kind), "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
-        found_in[term] = n
-    scores = Bm25.of(found_in, total.rows, max(total.bytes or 0, 1) / np.dtype(kind).itemsize / max(total.rows, 1))
-    placed = stored(encoded.mapInArrow(_placed(kind, scores), "doc_id long, ids binary, place long").withColumn("tie", F.xxhash64("doc_id", "ids")), "placed")
+    tokens = docs.select("doc_id", "text").mapInArrow(_encoded(ranks, end_id, kind), "doc_id long, ids binary")
+    with stored_meanwhile(tokens, "tokens") as encoded:
+        total = encoded.agg(F.count("*").alias("rows"), F.sum(F.octet_length("ids")).alias("bytes")).first()
+        found_in = np.zeros(terms)
+        for term, n in encoded.select("ids").mapInArrow(_counted(kind), "term long, docs long").groupBy("term").agg(F.sum("docs")).collect():
+            found_in[term] = n
+        scores = Bm25.of(found_in, total.rows, max(total.bytes or 0, 1) / np.dtype(kind).itemsize / max(total.rows, 1))
+        placed = stored(encoded.mapInArrow(_placed(kind, scores), "doc_id long, ids binary, place long").withColumn("tie", F.xxhash64("doc_id", "ids")), "placed")
     tasks = 1 + 2 * (total.bytes or 0) // TASK_BYTES + total.rows // 20_000
     order = ["place", "tie", "doc_id"]
     ordered = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("doc_id", "ids")
