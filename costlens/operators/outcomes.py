@@ -70,13 +70,14 @@ def cutoff_backtest(
 ) -> DataFrame:
     """Per org and z-score cut-off: how well flags predict a manual revaluation within `days` days.
 
-    Only days whose whole follow-up lies before `as_of` count.  Postings are
-    spread over the days they correct, so that rows meet them by equal keys.
+    Only days whose whole follow-up lies before `as_of` count.  Rows meet the
+    posting days of their org, site and article as one sorted-merge row, so the
+    ledger is never held in one place, however long it is.
     """
-    before = F.sequence(F.date_sub("day", days), F.col("day"))
-    corrected = postings.filter(F.col("net_posting") != 0).select(*SITE_KEY, F.explode(before).alias("day")).distinct()
+    posted = postings.filter(F.col("net_posting") != 0).groupBy(*SITE_KEY).agg(F.collect_set("day").alias("posted"))
+    hit = F.exists("posted", lambda d: d.between(F.col("day"), F.date_add("day", days)))
     rows = detected.filter(F.col("map_spread_z").isNotNull() & (F.col("day") <= F.lit(as_of - dt.timedelta(days=days))))
-    rows = rows.select(*SITE_KEY, "day", F.abs("map_spread_z").alias("z")).join(corrected.withColumn("hit", F.lit(True)), [*SITE_KEY, "day"], "left")
+    rows = rows.select(*SITE_KEY, "day", F.abs("map_spread_z").alias("z")).join(posted.hint("merge"), SITE_KEY, "left").withColumn("hit", hit)
     sides = [
         F.struct(
             F.lit(float(c)).alias("cutoff"), count_if(F.col("z") > c).alias("flagged"),
