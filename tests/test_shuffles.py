@@ -31,3 +31,10 @@ def test_backtest_never_gathers_the_ledger(spark, small_dir):
     got = outcomes.cutoff_backtest(detected, postings, dt.date(2026, 6, 30), [2.0])
     assert [tuple(r) for r in got.collect()] == [("1060", 2.0, 3, 1, 2, 1, 0.5, 1.0)]
     assert not any("BroadcastHashJoin [org" in line for line in plan(followup.cutoff_backtest(spark, small_dir)))
+
+
+def test_hierarchy_series_are_shuffled_once(spark):
+    labels = ", ".join(f"{c} string" for c in hierarchy.SERIES_LABELS)
+    panel = spark.createDataFrame([], f"day date, {labels}, value_d decimal(18,2), qty_d decimal(18,3), asp double")
+    scored = hierarchy.score_levels(hierarchy.rollup_levels(panel))
+    assert sum("Exchange" in line for line in plan(scored)) == 1
