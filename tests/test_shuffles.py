@@ -38,3 +38,7 @@ def test_hierarchy_series_are_shuffled_once(spark):
     panel = spark.createDataFrame([], f"day date, {labels}, value_d decimal(18,2), qty_d decimal(18,3), asp double")
     scored = hierarchy.score_levels(hierarchy.rollup_levels(panel))
     assert sum("Exchange" in line for line in plan(scored)) == 1
+
+
+def test_peer_history_reads_the_stock_once(spark, small_dir):
+    assert stock_scans(peer.peer_spread_history(spark, small_dir)) == 1
