@@ -42,3 +42,7 @@ def test_hierarchy_series_are_shuffled_once(spark):
 
 def test_peer_history_reads_the_stock_once(spark, small_dir):
     assert stock_scans(peer.peer_spread_history(spark, small_dir)) == 1
+
+
+def test_peer_baseline_reads_the_stock_once(spark, small_dir):
+    assert stock_scans(peer.peer_baseline(spark, small_dir)) == 1
