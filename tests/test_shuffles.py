@@ -46,3 +46,7 @@ def test_peer_history_reads_the_stock_once(spark, small_dir):
 
 def test_peer_baseline_reads_the_stock_once(spark, small_dir):
     assert stock_scans(peer.peer_baseline(spark, small_dir)) == 1
+
+
+def test_peer_detection_reads_the_stock_once(spark, small_dir):
+    assert stock_scans(peer.peer_spread_detection(spark, small_dir)) == 1
