@@ -50,3 +50,10 @@ def test_peer_baseline_reads_the_stock_once(spark, small_dir):
 
 def test_peer_detection_reads_the_stock_once(spark, small_dir):
     assert stock_scans(peer.peer_spread_detection(spark, small_dir)) == 1
+
+
+def test_group_sizes_compare_loads_only_after_they_are_dealt_out(spark, small_dir):
+    lines = plan(peer.peer_group_size_profile(spark, small_dir))
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "soh_date" in line)
+    dealt = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
+    assert not any("Sort" in line or "Aggregate" in line for line in lines[dealt:scan])
