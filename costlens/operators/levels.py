@@ -22,12 +22,14 @@ def rolled_level_anomalies(detected: DataFrame, k: float = config.Z_LIMIT) -> Da
 
 
 def level_anomaly_counts(detected: DataFrame, k: float = config.Z_LIMIT) -> DataFrame:
-    """Per day, level and org: distinct series, and those above k and below -k."""
+    """Per day, level and org: distinct series, and those above k and below -k.
+
+    The rows of a series are merged first, where they lie, so only counts are shuffled.
+    """
     z = F.col("map_z_score")
-    return detected.groupBy("day", "level", "org").agg(
-        F.count_distinct("series_key").alias("series"),
-        F.count_distinct(F.when(z > k, F.col("series_key"))).alias("high"),
-        F.count_distinct(F.when(z < -k, F.col("series_key"))).alias("low"),
+    per_series = detected.groupBy("day", "level", "org", "series_key").agg(F.max(z > k).alias("high"), F.max(z < -k).alias("low"))
+    return per_series.groupBy("day", "level", "org").agg(
+        F.count("series_key").alias("series"), F.count_if("high").alias("high"), F.count_if("low").alias("low")
     )
 
 

@@ -57,3 +57,7 @@ def test_group_sizes_compare_loads_only_after_they_are_dealt_out(spark, small_di
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "soh_date" in line)
     dealt = max(i for i, line in enumerate(lines[:scan]) if "Exchange" in line)
     assert not any("Sort" in line or "Aggregate" in line for line in lines[dealt:scan])
+
+
+def test_level_counts_do_not_repeat_series(spark, small_dir):
+    assert not any("Expand" in line for line in plan(hierarchy_jobs.level_anomaly_counts(spark, small_dir)))
