@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens import config
@@ -46,10 +46,10 @@ def lines_then_and_now(loads: DataFrame, articles: DataFrame) -> DataFrame:
     Lines of an article and org whose loads were all known are left out.  A
     line without a known load has NULL measures then.
     """
-    late = loads.filter(~F.col("known")).select("run_day", "salesorg_id", "article").distinct()
+    late = F.max(~F.col("known")).over(Window.partitionBy("run_day", "salesorg_id", "article"))
     load = F.struct("loaded_at", "stock_at_map", "stock_on_hand")
     picked = (
-        loads.join(late, ["run_day", "salesorg_id", "article"], "left_semi")
+        loads.withColumn("late", late).filter("late")
         .groupBy("run_day", *SNAPSHOT_KEY)
         .agg(F.max(F.when(F.col("known"), load)).alias("then"), F.max(load).alias("now"))
     )
@@ -71,8 +71,9 @@ def scores_then_and_now(lines: DataFrame) -> DataFrame:
     peers are the rest of the org, the band is the mean and sample standard
     deviation of the spread over the rolling frame.
     """
-    sums = [F.sum(f"{m}_{v}").alias(f"org_{m}_{v}") for v in VERSIONS for m in ("value", "qty")]
-    df = lines.join(lines.groupBy(*GROUP).agg(*sums), GROUP)
+    group = Window.partitionBy(*GROUP)
+    sums = {f"org_{m}_{v}": F.sum(f"{m}_{v}").over(group) for v in VERSIONS for m in ("value", "qty")}
+    df = lines.withColumns(sums)
     for v in VERSIONS:
         peers = ratio(F.col(f"org_value_{v}") - F.col(f"value_{v}"), F.col(f"org_qty_{v}") - F.col(f"qty_{v}"))
         df = df.withColumn(f"spread_{v}", snap(ratio(f"value_{v}", f"qty_{v}") - peers))

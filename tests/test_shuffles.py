@@ -61,3 +61,7 @@ def test_group_sizes_compare_loads_only_after_they_are_dealt_out(spark, small_di
 
 def test_level_counts_do_not_repeat_series(spark, small_dir):
     assert not any("Expand" in line for line in plan(hierarchy_jobs.level_anomaly_counts(spark, small_dir)))
+
+
+def test_flag_revisions_read_the_stock_once(spark, small_dir):
+    assert stock_scans(peer.flag_revisions(spark, small_dir)) == 1
