@@ -20,7 +20,7 @@ from corpus_pipeline import mix_domains
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import Bm25, distinct, pack_documents
-from costlens.llm.passage_dedup import HASHES, compact_windows, repeated_passages, shared_passages
+from costlens.llm.passage_dedup import HASHES, compact_windows, passage_groups, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -171,6 +171,18 @@ def test_passages_are_found_among_texts_that_share_a_phrase(spark):
     assert sorted({(min(r.doc_id, r.other_doc_id), max(r.doc_id, r.other_doc_id)) for r in found}) == [(k, k + 1) for k in range(0, len(texts), 82)]
 
 
+def test_texts_are_linked_though_each_repeats_another_there(spark):
+    texts = []
+    for k in range(60):  # a chain: each text is near the next one only, as changes add up
+        chain = [prose(500 + k, 60).split()]
+        for place in (15, 30, 45):
+            chain.append([f"new{k}" if at == place else w for at, w in enumerate(chain[-1])])
+        texts += [" ".join([prose(9000 + 10 * k + n, 30), *words, prose(19000 + 10 * k + n, 30)]) for n, words in enumerate(chain)]
+    found = passage_groups(spark.createDataFrame([*enumerate(texts), (900, None), (None, texts[0])], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k // 4 * 4 for k in range(len(texts))} | {900: 900, None: None}
+    assert all((r.n_passages > 0) == (r.doc_id in range(len(texts))) for r in found)
+
+
 def test_similar_passages_rarely_miss_each_other():
     assert sum(math.comb(HASHES, k) * 0.8**k * 0.2 ** (HASHES - k) for k in range(2)) < 1e-4
 
