@@ -37,6 +37,13 @@ def test_peer_baseline_reads_the_stock_once(spark, small_dir):
     assert stock_scans(peer.peer_baseline(spark, small_dir)) == 1
 
 
+def test_peer_totals_meet_their_rows_where_they_lie(spark, small_dir):
+    lines = plan(peer.peer_spread_detection(spark, small_dir))
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [org" in line)
+    assert not any("Exchange hashpartitioning(org" in line for line in lines[join:])
+    assert not any("Exchange hashpartitioning(org" in line for line in lines[:join])  # series stay together after prices
+
+
 def test_group_sizes_compare_loads_only_after_they_are_dealt_out(spark, small_dir):
     lines = plan(peer.peer_group_size_profile(spark, small_dir))
     scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "soh_date" in line)
