@@ -58,3 +58,10 @@ def test_level_counts_do_not_repeat_series(spark, small_dir):
 
 def test_flag_revisions_read_the_stock_once(spark, small_dir):
     assert stock_scans(peer.flag_revisions(spark, small_dir)) == 1
+
+
+def test_series_travel_without_their_long_key(spark, small_dir):
+    lines = plan(hierarchy_jobs.hierarchy_detection(spark, small_dir))
+    dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(level" in line]
+    assert len(dealt) == 1
+    assert not any("AS series_key" in line or "hashpartitioning(level" in line and "series_key" in line for line in lines[dealt[0] :])
