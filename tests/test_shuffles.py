@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from costlens.operators import outcomes
 from costlens.plans import hierarchy as hierarchy_jobs
-from costlens.plans import followup, peer
+from costlens.plans import build, followup, peer
 
 
 def plan(df) -> list[str]:
@@ -65,3 +65,10 @@ def test_series_travel_without_their_long_key(spark, small_dir):
     dealt = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(level" in line]
     assert len(dealt) == 1
     assert not any("AS series_key" in line or "hashpartitioning(level" in line and "series_key" in line for line in lines[dealt[0] :])
+
+
+def test_more_loads_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(build, "TASK_LOADS", 50)
+    lines = plan(peer.peer_group_size_profile(spark, small_dir))
+    loads = spark.read.parquet(f"{small_dir}/stock_snapshot.parquet").count()
+    assert any(f", {loads // 50}), REPARTITION_BY_NUM" in line for line in lines)
