@@ -5,12 +5,15 @@ from __future__ import annotations
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm.collocations import collocations
+from costlens.llm.collocations import FILTER_BITS, _pairs, _summed, collocations
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -58,3 +61,15 @@ def test_no_texts_and_no_phrases(spark):
     docs = spark.createDataFrame(rows(), "text string, lang string")
     assert collocations(docs.limit(0)).count() == 0
     assert collocations(docs.limit(3)).count() == 0
+
+
+def test_a_task_counts_long_batches_in_little_memory():
+    text = " ".join(f"word{k % 997}" for k in range(1000))
+    batch = pa.RecordBatch.from_pydict({"text": [text] * 2000, "lang": ["en"] * 2000})
+    count = _summed(_pairs(np.full(FILTER_BITS // 8, 255, np.uint8)), ["pair"])
+    tracemalloc.start()
+    found = sum(sum(x["n"].to_pylist()) for x in count(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 2000 * 999
+    assert peak < 150e6, peak
