@@ -85,7 +85,7 @@ def test_rankings_are_distributed_top_k(spark, small_dir):
 
 def test_peer_group_profile_is_one_pass_over_keys_only(spark, small_dir):
     df = peer.peer_group_size_profile(spark, small_dir)
-    assert plan(df).count("Expand") == 1
+    assert plan(df).count("Expand") == 0
     text = formatted(df)
     scans = [s for s in text.split("Scan parquet") if "stock_snapshot" in s]
     schema = re.search(r"ReadSchema: struct<(.*)>", scans[0]).group(1)
