@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from costlens.operators import outcomes
 from costlens.plans import hierarchy as hierarchy_jobs
 from costlens.plans import build, followup, peer
@@ -72,3 +74,26 @@ def test_more_loads_are_dealt_to_more_tasks(spark, small_dir, monkeypatch):
     lines = plan(peer.peer_group_size_profile(spark, small_dir))
     loads = spark.read.parquet(f"{small_dir}/stock_snapshot.parquet").count()
     assert any(f", {loads // 50}), REPARTITION_BY_NUM" in line for line in lines)
+
+
+@pytest.fixture
+def large_masters(spark):
+    """Masters are too large to be copied to every task."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_stock_lines_meet_their_totals_without_a_shuffle_by_article(spark, small_dir, large_masters):
+    lines = plan(peer.peer_spread_detection(spark, small_dir))
+    join = next(i for i, line in enumerate(lines) if "SortMergeJoin [org" in line)
+    scan = next(i for i, line in enumerate(lines) if i > join and "FileScan" in line)
+    assert sum("Exchange" in line for line in lines[join:scan]) == 1
+
+
+def test_group_sizes_are_counted_where_loads_were_dealt_to(spark, small_dir, large_masters):
+    lines = plan(peer.peer_group_size_profile(spark, small_dir))
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line)
+    assert sum("Exchange" in line for line in lines[:scan]) == 2  # the loads, and the finished counts
