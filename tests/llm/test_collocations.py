@@ -73,3 +73,20 @@ def test_a_task_counts_long_batches_in_little_memory():
     tracemalloc.stop()
     assert found == 2000 * 999
     assert peak < 150e6, peak
+
+
+def test_a_task_holds_few_counts_of_a_long_batch():
+    """However many keys a batch has, a task sums a bounded number of them before it hands them on."""
+    keys, held = iter(range(100)), []
+
+    def count(texts, langs):
+        held.append(tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before)
+        return {"key": np.arange(100_000) + 100_000 * next(keys), "n": np.ones(100_000, np.int64)}
+
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * (1 << 20)] * 40, "lang": ["en"] * 40})
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes()
+    found = sum(x.num_rows for x in _summed(count, ["key"])(iter([batch])))
+    tracemalloc.stop()
+    assert (found, len(held)) == (4_000_000, 40)
+    assert max(held) < 30e6, held
