@@ -10,11 +10,15 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from corpus_pipeline import mix_domains
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
@@ -27,6 +31,8 @@ from costlens.llm.quality_rules import quality_rules
 from costlens.llm.sharding import write_shards
 from costlens.llm.suffix_array import common_prefixes, suffix_array
 from costlens.llm.suffix_dedup import remove_repeats
+from costlens.llm.text import chunks
+from costlens.llm.tokens import Encoder
 from costlens.llm.vector_join import vector_groups
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -265,8 +271,28 @@ def test_documents_are_placed_by_their_heaviest_terms():
         assert len(set(heaviest)) == len(heaviest)
 
 
+def test_known_words_take_little_memory(monkeypatch):
+    """Ids of words seen before, forgotten or new equal those of the vocabulary; each held word takes a few bytes."""
+    encoder = Encoder(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken").read_bytes())
+    tokenizer = Tokenizer.from_file(os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.json")
+
+    def encoded(texts: list[str]) -> None:
+        _, held = next(chunks(pa.array(texts), 1 << 30))
+        ids, at = encoder.encode(held)
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:])] == [tokenizer.encode(x, add_special_tokens=False).ids for x in texts]
+
+    encoded(["", " ", "a", "a\u00a0b  c\n\nd "])
+    tracemalloc.start()
+    encoded([" ".join(f"w{k}" for k in range(n, n + 30_000)) for n in (0, 20_000)])
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 50 * 50_000, held
+    monkeypatch.setattr("costlens.llm.tokens.MOST_HELD", 100)
+    encoded(["w1 w2  w3\tnew w1", "w2 w1"])
+    encoded(["new w1 w99", ""])
+
+
 def test_packing_round_trip(docs):
-    from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = Counter((i, tuple(plain.encode(t or "", add_special_tokens=False).ids + [1])) for i, t in rows())
