@@ -24,7 +24,7 @@ from corpus_pipeline import mix_domains
 from costlens.llm.jaccard_join import jaccard_join, one_of_each_group
 from costlens.llm.mixing import mixed_documents, mixing_rates
 from costlens.llm.packing import Bm25, distinct, pack_documents
-from costlens.llm.passage_dedup import HASHES, compact_windows, passage_groups, repeated_passages, shared_passages
+from costlens.llm.passage_dedup import HASHES, compact_windows, dense_run, passage_groups, repeated_passages, shared_passages
 from costlens.llm.personal_data import masked, personal_data
 from costlens.llm.quality_classifier import good_documents, quality_scores
 from costlens.llm.quality_rules import quality_rules
@@ -167,6 +167,21 @@ def test_passages_with_one_changed_word_are_shared():
             assert found[4] >= 0.8 and min(found[1] - found[0], found[3] - found[2]) >= 46, (words, place)
 
 
+def test_remains_too_short_for_a_passage_are_not_searched(monkeypatch):
+    """What is left beside a shared passage is only searched if a passage fits in it."""
+    searched = []
+
+    def run(hit, share, least):
+        searched.append(len(hit))
+        return dense_run(hit, share, least)
+
+    monkeypatch.setattr("costlens.llm.passage_dedup.dense_run", run)
+    a = np.arange(200)
+    b = np.concatenate([np.arange(1000, 1030), a[20:180], np.arange(2000, 2030)])
+    assert shared_passages(a, b, 46, 0.8) == [(20, 180, 30, 190, 1.0)]
+    assert min(searched) >= 46
+
+
 def test_passages_are_found_among_texts_that_share_a_phrase(spark):
     texts = []
     for k in range(8):  # two texts hold a whole passage, and many hold a phrase of it
