@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm.collocations import FILTER_BITS, _pairs, _summed, collocations
+from costlens.llm.collocations import FILTER_BITS, _counted, _pairs, _spelled, _summed, collocations, phrase_counts
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -90,3 +90,10 @@ def test_a_task_holds_few_counts_of_a_long_batch():
     tracemalloc.stop()
     assert (found, len(held)) == (4_000_000, 40)
     assert max(held) < 30e6, held
+
+
+def test_windows_are_shuffled_once(spark):
+    docs = spark.createDataFrame(rows(), "text string, lang string")
+    words = _counted(docs, _spelled, {"lang": "string", "word": "string", "key": "long"})
+    plan = phrase_counts(docs, words, 5)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1, plan
