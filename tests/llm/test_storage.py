@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import time
 
-from costlens.llm.storage import CLEANUP, stored
+from pyspark.sql import functions as F
+
+from costlens.llm.storage import CLEANUP, stored, stored_by
 
 
 def shuffle_files(spark) -> set[str]:
@@ -21,3 +23,11 @@ def test_shuffle_files_go_when_the_table_is_stored(spark):
     assert not shuffle_files(spark) - before
     assert spark.conf.get(CLEANUP) == setting
     assert numbers.count() == 1000
+
+
+def test_a_table_stored_by_its_key_is_joined_without_a_shuffle(spark):
+    with stored_by(spark.range(100).selectExpr("id", "2 * id as twice"), "id", "numbers") as table:
+        joined = table.join(table.selectExpr("id as other", "twice as same").hint("merge"), F.col("id") == F.col("other"))
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.where("twice = same").count() == 100
+    assert not [x for x in spark.catalog.listTables() if x.name.startswith("numbers_")]
